@@ -47,16 +47,17 @@ def _bucketed(dv: DataFrame, keys: list[str], order_col: str, n_buckets: int) ->
 
 
 def running_totals(dv: DataFrame, keys: list[str], order_col: str, weights: list[str],
-                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                   bucket_rows: int = BUCKET_ROWS, tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """Inclusive running sums of ``weights`` in ``order_col`` order within ``keys``.
 
-    ``dv`` must hold one row per (keys, order_col) value.  Adds ``cum_<w>``
-    for every weight column and ``tot_<w>`` with the key total.
+    ``dv`` should hold one row per (keys, order_col, *tiebreak) value; rows
+    equal on all of them get distinct, arbitrary running positions.  Adds
+    ``cum_<w>`` for every weight column and ``tot_<w>`` with the key total.
     """
     n_buckets = _bucket_count(dv, keys, bucket_rows)
     if n_buckets == 1:
         # Every key has at most bucket_rows distinct values: one window per key is bounded.
-        wr = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        wr = Window.partitionBy(*keys).orderBy(order_col, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
         wt = Window.partitionBy(*keys)
         return dv.select("*", *[F.sum(w).over(wr).alias(f"cum_{w}") for w in weights],
                          *[F.sum(w).over(wt).alias(f"tot_{w}") for w in weights])
@@ -71,7 +72,7 @@ def running_totals(dv: DataFrame, keys: list[str], order_col: str, weights: list
     )
     # Bucket offsets: (keys x buckets) rows, bounded by the bucket count.
     joined = b.join(F.broadcast(offsets), on=[*keys, "_bucket"], how="inner")
-    wr = Window.partitionBy(*keys, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    wr = Window.partitionBy(*keys, "_bucket").orderBy(order_col, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
         *[c for c in b.columns if c != "_bucket"],
         *[(F.sum(w).over(wr) + F.col(f"_off_{w}")).alias(f"cum_{w}") for w in weights],
@@ -126,3 +127,12 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     frac = F.col("_pos") - F.col("_lo")
     val = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
     return out.select(*keys, "p", "n", val.alias("value"))
+
+
+def positions(df: DataFrame, keys: list[str], order_col: str, tiebreak: tuple[str, ...] = (),
+              bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Add ``_pos`` (0-based position in order within keys) and ``_n`` (rows of the key)."""
+    one = df.withColumn("_one", F.lit(1))
+    rt = running_totals(one, keys, order_col, ["_one"], bucket_rows, tiebreak)
+    return rt.withColumn("_pos", (F.col("cum__one") - 1).cast("bigint")).withColumn(
+        "_n", F.col("tot__one").cast("bigint")).drop("_one", "cum__one", "tot__one")
