@@ -611,18 +611,32 @@ def _ranking_parts(spark, d):
     return importance_jobs.ranking_split(s, allf)
 
 
+IMPORTANCE_SCHEMA = "feature string, importance double, rank double"
+PERMUTATION_SCHEMA = "feature string, importance_mean double, importance_std double"
+RANKING_SCHEMA = ("feature string, category string, rf_importance double, xgb_importance double, "
+                  "perm_importance_mean double, rf_importance_norm double, xgb_importance_norm double, "
+                  "perm_importance_norm double, rf_rank double, xgb_rank double, perm_rank double, avg_rank double, "
+                  "combined_score double")
+
+
 def impurity_importance(spark, d):
     train, _, feats, _ = _ranking_parts(spark, d)
+    if not feats:  # the complete-case rule left no complete feature
+        return spark.createDataFrame([], IMPORTANCE_SCHEMA)
     return importance_jobs.model_importance(train, feats, budget(IMPORTANCE_FOREST))
 
 
 def gain_importance(spark, d):
     train, _, feats, _ = _ranking_parts(spark, d)
+    if not feats:
+        return spark.createDataFrame([], IMPORTANCE_SCHEMA)
     return importance_jobs.model_importance(train, feats, budget(IMPORTANCE_BOOSTER))
 
 
 def permutation_importance(spark, d):
     train, test, feats, labels = _ranking_parts(spark, d)
+    if not feats:
+        return spark.createDataFrame([], PERMUTATION_SCHEMA)
     from ashgrid.operators.learners import fit_classifier
 
     model = fit_classifier(train, budget(IMPORTANCE_FOREST), n_classes=len(labels))
@@ -633,6 +647,8 @@ def feature_importance_ranking(spark, d):
     from ashgrid.operators.learners import fit_classifier
 
     train, test, feats, labels = _ranking_parts(spark, d)
+    if not feats:
+        return spark.createDataFrame([], RANKING_SCHEMA)
     forest = fit_classifier(train, budget(IMPORTANCE_FOREST), n_classes=len(labels))
     rf = importance_jobs.importance_table(forest.feature_importances(), feats, spark)
     gain = importance_jobs.model_importance(train, feats, budget(IMPORTANCE_BOOSTER))

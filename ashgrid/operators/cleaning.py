@@ -199,3 +199,17 @@ def trimmed_values(main: DataFrame, features: list[str], classes=("moderate", "h
     return (lf.join(F.broadcast(bounds), "feature")
             .where((F.col("value") >= F.col("lower")) & (F.col("value") <= F.col("upper")))
             .select("label", "feature", "value"))
+
+
+def _impute_median_sql() -> str:
+    from ashgrid.presets import POINT_COVARIATES
+
+    unions = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, quantile_cont(\"{c}\", 0.5) FILTER (WHERE NOT isnan(\"{c}\")) AS median, "
+        f"count(*) FILTER (WHERE \"{c}\" IS NULL OR isnan(\"{c}\")) AS n_filled FROM burn_points"
+        for c in POINT_COVARIATES)
+    return f"SELECT feature, median, CAST(n_filled AS BIGINT) AS n_filled FROM ({unions})"
+
+
+# Interpolated median of the non-missing values and the missing count per covariate.
+IMPUTE_MEDIAN_SQL = _impute_median_sql()

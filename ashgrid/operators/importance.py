@@ -112,27 +112,6 @@ def imputation_needs(consensus: DataFrame, missing: DataFrame, k: int = 30) -> D
     return top.join(F.broadcast(m), "feature").select("run_id", "feature", "rank", "missing_count", "missing_pct")
 
 
-# DuckDB check of the consensus score and rank.
-CONSENSUS_SCORE_SQL = """
-WITH w AS (
-  SELECT run_id, feature,
-    max(CASE WHEN method = 'random_forest' THEN importance END) AS rf,
-    max(CASE WHEN method = 'boosted_trees' THEN importance END) AS xgb,
-    max(CASE WHEN method = 'permutation' THEN importance END) AS perm,
-    count(DISTINCT CASE WHEN method IN ('random_forest', 'boosted_trees', 'permutation') THEN method END) AS m
-  FROM importance_scores GROUP BY 1, 2),
-j AS (SELECT * FROM w WHERE m = 3),
-n AS (SELECT run_id, feature,
-    CASE WHEN max(rf) OVER (PARTITION BY run_id) <> 0 THEN rf / max(rf) OVER (PARTITION BY run_id) END AS rf_importance_norm,
-    CASE WHEN max(xgb) OVER (PARTITION BY run_id) <> 0 THEN xgb / max(xgb) OVER (PARTITION BY run_id) END AS xgb_importance_norm,
-    CASE WHEN max(perm) OVER (PARTITION BY run_id) <> 0 THEN perm / max(perm) OVER (PARTITION BY run_id) END AS perm_importance_norm
-  FROM j),
-c AS (SELECT *, (coalesce(rf_importance_norm, 0) + coalesce(xgb_importance_norm, 0) + coalesce(perm_importance_norm, 0)) / 3.0 AS combined_score FROM n)
-SELECT run_id, feature, rf_importance_norm, xgb_importance_norm, perm_importance_norm, combined_score,
-  CAST(row_number() OVER (PARTITION BY run_id ORDER BY combined_score DESC, feature) AS INTEGER) AS rank
-FROM c
-"""
-
 # DuckDB check of the tie-averaged ranks.
 AVERAGE_RANK_SQL = """
 WITH w AS (
@@ -151,3 +130,76 @@ r AS (SELECT run_id, feature,
 SELECT run_id, feature, CAST(rf_rank AS DOUBLE) AS rf_rank, CAST(xgb_rank AS DOUBLE) AS xgb_rank,
   CAST(perm_rank AS DOUBLE) AS perm_rank, CAST((rf_rank + xgb_rank + perm_rank) / 3.0 AS DOUBLE) AS avg_rank FROM r
 """
+
+
+def _category_case(col: str) -> str:
+    from ashgrid.presets import DEFAULT_CATEGORY, FEATURE_CATEGORY_RULES
+
+    parts = []
+    for category, kind, patterns in FEATURE_CATEGORY_RULES:
+        if kind == "is":
+            cond = f"{col} IN (" + ", ".join(f"'{p}'" for p in patterns) + ")"
+        elif kind == "starts":
+            cond = " OR ".join(f"starts_with(lower({col}), '{p}')" for p in patterns)
+        else:
+            cond = " OR ".join(f"contains(lower({col}), '{p}')" for p in patterns)
+        parts.append(f"WHEN {cond} THEN '{category}'")
+    return "CASE " + " ".join(parts) + f" ELSE '{DEFAULT_CATEGORY}' END"
+
+
+# Category of every display-name row by the ordered name rules.
+CATEGORIZE_FEATURES_SQL = f"SELECT feature, {_category_case('feature')} AS category FROM feature_names"
+
+_WIDE = """w AS (
+  SELECT run_id, feature,
+    max(CASE WHEN method = 'random_forest' THEN importance END) AS rf_importance,
+    max(CASE WHEN method = 'boosted_trees' THEN importance END) AS xgb_importance,
+    max(CASE WHEN method = 'permutation' THEN importance END) AS perm_importance_mean,
+    max(CASE WHEN method = 'permutation' THEN importance_std END) AS perm_importance_std,
+    count(DISTINCT CASE WHEN method IN ('random_forest', 'boosted_trees', 'permutation') THEN method END) AS m
+  FROM importance_scores GROUP BY 1, 2),
+j AS (SELECT * FROM w WHERE m = 3)"""
+
+# Wide rows of features scored by all three methods.
+JOIN_IMPORTANCES_SQL = f"""
+WITH {_WIDE}
+SELECT run_id, feature, rf_importance, xgb_importance, perm_importance_mean, perm_importance_std FROM j
+"""
+
+_CONSENSUS = f"""{_WIDE},
+n AS (SELECT run_id, feature,
+    CASE WHEN max(rf_importance) OVER (PARTITION BY run_id) <> 0 THEN rf_importance / max(rf_importance) OVER (PARTITION BY run_id) END AS rf_importance_norm,
+    CASE WHEN max(xgb_importance) OVER (PARTITION BY run_id) <> 0 THEN xgb_importance / max(xgb_importance) OVER (PARTITION BY run_id) END AS xgb_importance_norm,
+    CASE WHEN max(perm_importance_mean) OVER (PARTITION BY run_id) <> 0 THEN perm_importance_mean / max(perm_importance_mean) OVER (PARTITION BY run_id) END AS perm_importance_norm
+  FROM j),
+c AS (SELECT *, (coalesce(rf_importance_norm, 0) + coalesce(xgb_importance_norm, 0) + coalesce(perm_importance_norm, 0)) / 3.0 AS combined_score FROM n),
+cs AS (SELECT run_id, feature, {_category_case('feature')} AS category, rf_importance_norm, xgb_importance_norm, perm_importance_norm, combined_score,
+  CAST(row_number() OVER (PARTITION BY run_id ORDER BY combined_score DESC, feature COLLATE C) AS INTEGER) AS rank FROM c)"""
+
+# Consensus score, rank and category per run and feature.
+CONSENSUS_SCORE_SQL = f"WITH {_CONSENSUS} SELECT * FROM cs"
+
+# Category summary of the consensus scores (half-even, 4 decimals).
+CATEGORY_SUMMARY_SQL = f"""WITH {_CONSENSUS}
+SELECT run_id, category, round_even(avg(combined_score), 4) AS mean_score, round_even(max(combined_score), 4) AS max_score,
+  CAST(count(*) AS BIGINT) AS n_features, round_even(avg(rank), 4) AS mean_rank FROM cs GROUP BY run_id, category"""
+
+# The five best features of each category.
+TOP_K_PER_CATEGORY_SQL = f"""WITH {_CONSENSUS},
+t AS (SELECT run_id, category, CAST(row_number() OVER (PARTITION BY run_id, category ORDER BY combined_score DESC, feature COLLATE C) AS INTEGER) AS position,
+  feature, combined_score FROM cs)
+SELECT * FROM t WHERE position <= 5"""
+
+# Nested feature sets of 15, 30 and 50 by consensus rank.
+NESTED_FEATURE_SETS_SQL = f"""WITH {_CONSENSUS},
+s(set_name, size) AS (VALUES ('minimal', 15), ('recommended', 30), ('extended', 50))
+SELECT cs.run_id, s.set_name, cs.feature, cs.rank FROM cs JOIN s ON cs.rank <= s.size"""
+
+# Top 50 features per run in rank order.
+WRITE_FEATURE_LIST_SQL = f"WITH {_CONSENSUS} SELECT run_id, rank, feature FROM cs WHERE rank <= 50"
+
+# Display names defaulting to the feature name.
+JOIN_DISPLAY_NAMES_SQL = """
+SELECT f.feature, coalesce(n.display_name, f.feature) AS display_name, n.unit
+FROM (SELECT DISTINCT feature FROM importance_scores) f LEFT JOIN feature_names n ON n.feature = f.feature
+"""

@@ -334,3 +334,30 @@ x AS (SELECT run_id,
       FROM e WHERE t IS NOT NULL)
 SELECT run_id, CAST(count(*) AS BIGINT) AS n, avg(loss) AS loss, avg(plain_loss) AS plain_loss FROM x GROUP BY run_id
 """
+
+# Where the true moderate points of each run go, in percent.
+ERROR_BREAKDOWN_SQL = """
+WITH d AS (SELECT DISTINCT run_id, point_id, model, sbs, predicted FROM predictions WHERE sbs = 'moderate')
+SELECT run_id, min(model) AS model, CAST(count(*) AS BIGINT) AS n_true,
+  count(*) FILTER (WHERE predicted = 'unburned') * 100.0 / count(*) AS to_unburned_pct,
+  count(*) FILTER (WHERE predicted = 'low') * 100.0 / count(*) AS to_low_pct,
+  count(*) FILTER (WHERE predicted = 'moderate') * 100.0 / count(*) AS to_moderate_pct,
+  count(*) FILTER (WHERE predicted = 'high') * 100.0 / count(*) AS to_high_pct
+FROM d GROUP BY run_id
+"""
+
+# First-maximum class of the logged probabilities.
+ARGMAX_CLASS_SQL = """
+WITH p AS (SELECT pred_id, predicted, list_position(probability, list_max(probability)) - 1 AS code FROM predictions WHERE probability IS NOT NULL)
+SELECT pred_id, CAST(code AS INTEGER) AS code, ['unburned', 'low', 'moderate', 'high'][code + 1] AS decoded,
+  coalesce(['unburned', 'low', 'moderate', 'high'][code + 1] = predicted, false) AS agrees FROM p
+"""
+
+# Fires per kappa tier (strict bounds 0.3, 0.5, 0.65), zeros included.
+SCORE_TIERS_SQL = f"""
+WITH g AS ({PER_GROUP_METRICS_SQL}),
+t AS (SELECT run_id, CASE WHEN kappa < 0.3 THEN 0 WHEN kappa < 0.5 THEN 1 WHEN kappa < 0.65 THEN 2 ELSE 3 END AS tier FROM g WHERE kappa IS NOT NULL),
+grid AS (SELECT r.run_id, x.tier FROM (SELECT DISTINCT run_id FROM g) r, (VALUES (0), (1), (2), (3)) x(tier))
+SELECT grid.run_id, CAST(grid.tier AS INTEGER) AS tier, CAST(count(t.tier) AS BIGINT) AS n_fires
+FROM grid LEFT JOIN t ON t.run_id = grid.run_id AND t.tier = grid.tier GROUP BY grid.run_id, grid.tier
+"""

@@ -160,3 +160,41 @@ def pixel_table(tiles: DataFrame, bands=MODEL_FEATURES) -> DataFrame:
     return px.select("tile_id", F.col("pixel").cast("int"), (F.col("pixel") / F.col("w")).cast("int").alias("row"),
                      (F.col("pixel") % F.col("w")).cast("int").alias("col"),
                      F.array(*[F.col("_p")[f"b{i}"] for i in range(len(bands))]).alias("features"))
+
+
+# ---------------------------------------------------------------- DuckDB checks
+_LAB = "CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END"
+
+# Totals over all patch records.
+DATASET_TOTALS_SQL = f"""
+WITH s AS (SELECT count(DISTINCT shard) AS n_shards, count(*) AS n_records, count(DISTINCT fire_year) AS n_fires,
+  count(*) FILTER (WHERE {_LAB} = 'high') AS n_high, count(*) FILTER (WHERE {_LAB} = 'low') AS n_low,
+  count(*) FILTER (WHERE {_LAB} = 'moderate') AS n_moderate, count(*) FILTER (WHERE {_LAB} = 'unburned') AS n_unburned,
+  count(*) FILTER (WHERE source = 'original') AS n_original, count(*) FILTER (WHERE source = 'upsampled_buffer') AS n_upsampled
+  FROM patches)
+SELECT CAST(n_shards AS BIGINT) AS n_shards, CAST(n_records AS BIGINT) AS n_records, CAST(n_fires AS BIGINT) AS n_fires,
+  CAST(n_high AS BIGINT) AS n_high, CAST(n_low AS BIGINT) AS n_low, CAST(n_moderate AS BIGINT) AS n_moderate,
+  CAST(n_unburned AS BIGINT) AS n_unburned, CAST(n_original AS BIGINT) AS n_original, CAST(n_upsampled AS BIGINT) AS n_upsampled,
+  n_high * 100.0 / n_records AS pct_high, n_low * 100.0 / n_records AS pct_low, n_moderate * 100.0 / n_records AS pct_moderate,
+  n_unburned * 100.0 / n_records AS pct_unburned, n_original * 100.0 / n_records AS pct_original,
+  n_upsampled * 100.0 / n_records AS pct_upsampled
+FROM s
+"""
+
+_BANDS_OK = " AND ".join(f"coalesce(len({b}) = 1089, false)" for b in PATCH_BANDS)
+_INDEX_OK = " AND ".join(f"coalesce(len({b}) = 1089, false)" for b in PATCH_INDEX_BANDS)
+_INDEX_PRESENT = " AND ".join(f"{b} IS NOT NULL" for b in PATCH_INDEX_BANDS)
+
+# Per-shard validation summary.
+RECORD_SHARD_VALIDATION_SQL = f"""
+SELECT shard, regexp_extract(shard, '^patches_(?:cov_)?(.+?)_p[0-9]+_[0-9]+\\.tfrecord$', 1) AS fire,
+  CAST(count(*) AS BIGINT) AS total,
+  CAST(count(*) FILTER (WHERE sbs IS NOT NULL AND source IS NOT NULL AND fire_year IS NOT NULL AND {_BANDS_OK}
+        AND (NOT starts_with(shard, 'patches_cov_') OR ({_INDEX_OK}))) AS BIGINT) AS n_valid,
+  CAST(count(*) FILTER (WHERE {_LAB} = 'high') AS BIGINT) AS high, CAST(count(*) FILTER (WHERE {_LAB} = 'low') AS BIGINT) AS low,
+  CAST(count(*) FILTER (WHERE {_LAB} = 'moderate') AS BIGINT) AS moderate, CAST(count(*) FILTER (WHERE {_LAB} = 'unburned') AS BIGINT) AS unburned,
+  CAST(count(*) FILTER (WHERE source = 'original') AS BIGINT) AS original,
+  CAST(count(*) FILTER (WHERE source = 'upsampled_buffer') AS BIGINT) AS upsampled,
+  bool_and({_INDEX_PRESENT}) AS has_patch_indices
+FROM patches GROUP BY shard
+"""

@@ -106,3 +106,60 @@ def fold_class_weights(samples: DataFrame, fold_col: str, label_col: str = "labe
     w = Window.partitionBy(fold_col)
     return cells.select(fold_col, label_col,
                         (F.sum("n_class").over(w) / (F.count(F.lit(1)).over(w) * F.col("n_class"))).alias("weight"))
+
+
+# ---------------------------------------------------------------- DuckDB checks
+_KEPT = """(SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label, fire_year, 'main' AS part FROM burn_points
+  UNION ALL SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END, fire_year, 'supplement' FROM buffer_points)"""
+
+# Count and percentage per class of the fixed class list.
+CLASS_DISTRIBUTION_SQL = f"""
+WITH r AS (SELECT * FROM {_KEPT} WHERE label IN ('unburned', 'low', 'moderate', 'high')),
+c(label) AS (VALUES ('unburned'), ('low'), ('moderate'), ('high')),
+n AS (SELECT c.label, count(r.label) AS n FROM c LEFT JOIN r ON r.label = c.label GROUP BY c.label)
+SELECT label, CAST(n AS BIGINT) AS n, CASE WHEN sum(n) OVER () > 0 THEN n * 100.0 / sum(n) OVER () END AS pct FROM n
+"""
+
+# Class counts of the main rows against both tables.
+DISTRIBUTION_SHIFT_SQL = f"""
+WITH r AS (SELECT * FROM {_KEPT} WHERE label IN ('unburned', 'low', 'moderate', 'high')),
+c(label) AS (VALUES ('unburned'), ('low'), ('moderate'), ('high'))
+SELECT c.label, CAST(count(r.label) FILTER (WHERE r.part = 'main') AS BIGINT) AS original,
+  CAST(count(r.label) AS BIGINT) AS combined,
+  CAST(count(r.label) - count(r.label) FILTER (WHERE r.part = 'main') AS BIGINT) AS added
+FROM c LEFT JOIN r ON r.label = c.label GROUP BY c.label
+"""
+
+# Fire x class counts with totals.
+GROUP_CLASS_CROSSTAB_SQL = f"""
+WITH r AS (SELECT * FROM {_KEPT} WHERE label IN ('unburned', 'low', 'moderate', 'high'))
+SELECT fire_year AS fire,
+  CAST(count(*) FILTER (WHERE label = 'unburned') AS BIGINT) AS unburned, CAST(count(*) FILTER (WHERE label = 'low') AS BIGINT) AS low,
+  CAST(count(*) FILTER (WHERE label = 'moderate') AS BIGINT) AS moderate, CAST(count(*) FILTER (WHERE label = 'high') AS BIGINT) AS high,
+  CAST(count(*) AS BIGINT) AS total
+FROM r GROUP BY fire_year
+"""
+
+# Balanced weights over all kept samples.
+BALANCED_WEIGHTS_SQL = f"""
+WITH r AS (SELECT * FROM {_KEPT} WHERE label IN ('unburned', 'low', 'moderate', 'high')),
+c AS (SELECT label, count(*) AS n_class FROM r GROUP BY label)
+SELECT 'all' AS scope, label, CAST(n_class AS BIGINT) AS n_class, sum(n_class) OVER () / (count(*) OVER () * n_class) AS weight FROM c
+"""
+
+
+def _missing_sql() -> str:
+    from ashgrid.presets import POINT_COVARIATES
+
+    unions = " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL OR isnan(\"{c}\")) AS m, count(*) AS n FROM burn_points"
+        for c in POINT_COVARIATES)
+    return f"""
+WITH s AS ({unions})
+SELECT "column", CAST(m AS BIGINT) AS missing_count, round_even(m * 100.0 / n, 2) AS missing_pct,
+  CAST(row_number() OVER (ORDER BY m DESC, "column" COLLATE C) AS INTEGER) AS rank FROM s
+"""
+
+
+# Missing count, percentage (half-even, 2 decimals) and rank per covariate.
+MISSING_PROFILE_SQL = _missing_sql()

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
 from ashgrid.functions.labels import decode_label, label_code, normalize_label, strict_label
-from ashgrid.presets import CLASSES, EXCLUDED_FEATURE_NAMES, TAGGED_UNION_DROP
+from ashgrid.presets import CLASSES, EXCLUDED_FEATURE_NAMES, POINT_COVARIATES, SUPPLEMENT_MISSING, TAGGED_UNION_DROP
 from ashgrid.sources.tables import covariate_columns, shared_covariates
 
 
@@ -175,3 +175,66 @@ def discover_features_table(spark, df: DataFrame, id_col: str = "point_id") -> D
 def main_covariates(df: DataFrame) -> list[str]:
     """Every floating-point column except the coordinates, in table order."""
     return covariate_columns(df)
+
+
+# ---------------------------------------------------------------- DuckDB checks
+
+_SHARED = [c for c in POINT_COVARIATES if c not in SUPPLEMENT_MISSING]
+_SHARED_CAST = ", ".join(f'TRY_CAST("{c}" AS DOUBLE) AS "{c}"' for c in _SHARED)
+_SHARED_NAMES = ", ".join(f'"{c}"' for c in _SHARED)
+_CLASS_LIST = "['unburned', 'low', 'moderate', 'high']"
+
+# Labelled samples of both point tables on their shared covariates.
+LOAD_SAMPLES_SQL = f"""
+WITH r AS (
+  SELECT point_id AS id, 'burn_points' AS origin, fire_year, CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label, {_SHARED_CAST} FROM burn_points
+  UNION ALL
+  SELECT buffer_id AS id, 'buffer_points' AS origin, fire_year, CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label, {_SHARED_CAST} FROM buffer_points)
+SELECT id, origin, fire_year, label, CAST(list_position({_CLASS_LIST}, label) - 1 AS INTEGER) AS label_code, {_SHARED_NAMES}
+FROM r WHERE label IN ('unburned', 'low', 'moderate', 'high')
+"""
+
+# Main and supplement rows tagged by origin, labels as stored.
+UNION_TAGGED_SQL = f"""
+SELECT point_id AS id, fire_year, sbs, 'original' AS data_source, {_SHARED_CAST} FROM burn_points
+UNION ALL
+SELECT buffer_id AS id, fire_year, sbs, 'upsampled' AS data_source, {_SHARED_CAST} FROM buffer_points
+"""
+
+# Lower-cased, aliased labels and whether they are classes.
+NORMALIZE_LABELS_SQL = """
+WITH r AS (SELECT point_id AS id, sbs FROM burn_points UNION ALL SELECT buffer_id AS id, sbs FROM buffer_points)
+SELECT id, sbs, CASE WHEN lower(sbs) = 'mod' THEN 'moderate' ELSE lower(sbs) END AS label,
+  coalesce((CASE WHEN lower(sbs) = 'mod' THEN 'moderate' ELSE lower(sbs) END) IN ('unburned', 'low', 'moderate', 'high'), false) AS valid
+FROM r
+"""
+
+# Kept rows per label under the strict and the lenient rule.
+FILTER_LABELS_SQL = """
+WITH r AS (SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label FROM burn_points
+           UNION ALL SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END FROM buffer_points),
+c AS (SELECT label, CAST(count(*) AS BIGINT) AS n FROM r GROUP BY label)
+SELECT 'strict' AS mode, label, n FROM c WHERE label IN ('unburned', 'low', 'moderate', 'high')
+UNION ALL SELECT 'lenient' AS mode, label, n FROM c WHERE label IS NOT NULL
+"""
+
+# Ordinal codes and their decoding for the main points.
+ENCODE_ORDINAL_SQL = f"""
+WITH r AS (SELECT point_id, CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label FROM burn_points)
+SELECT point_id, label, CAST(list_position({_CLASS_LIST}, label) - 1 AS INTEGER) AS label_code, label AS decoded
+FROM r WHERE label IN ('unburned', 'low', 'moderate', 'high')
+"""
+
+# Codes numbered over the observed labels in byte order.
+ENCODE_ALPHABETICAL_SQL = """
+WITH r AS (SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label FROM burn_points
+           UNION ALL SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END FROM buffer_points),
+c AS (SELECT label, count(*) AS n FROM r WHERE label IN ('unburned', 'low', 'moderate', 'high') GROUP BY label)
+SELECT label, CAST(row_number() OVER (ORDER BY label COLLATE C) - 1 AS INTEGER) AS code, CAST(n AS BIGINT) AS n FROM c
+"""
+
+# Moderate and high main points with a binary target.
+BINARY_CONTRAST_SQL = """
+WITH r AS (SELECT point_id, fire_year, CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label FROM burn_points)
+SELECT point_id, fire_year, label, CAST(label = 'high' AS INTEGER) AS target FROM r WHERE label IN ('moderate', 'high')
+"""

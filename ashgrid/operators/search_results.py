@@ -134,3 +134,13 @@ SELECT sweep, config_label, mean_kappa, mean_high_recall, combined_score,
   CAST(CASE WHEN combined_score >= 0.60 THEN 3 WHEN combined_score >= 0.55 THEN 2 WHEN combined_score >= 0.50 THEN 1 ELSE 0 END AS INTEGER) AS tier
 FROM c
 """
+
+# The ten best configurations per sweep by mean kappa (ties share a rank) and their change from the baseline.
+RANK_CONFIGURATIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (sweep, config_label, fold) * FROM fold_scores),
+s AS (SELECT sweep, config_label, avg(kappa) AS mean_kappa, stddev_pop(kappa) AS std_kappa FROM d GROUP BY 1, 2 HAVING count(kappa) > 0),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY sweep ORDER BY mean_kappa DESC) AS INTEGER) AS rank FROM s),
+b AS (SELECT sweep, mean_kappa AS base FROM s WHERE config_label = 'RF_balanced_Top30')
+SELECT r.sweep, r.config_label, r.mean_kappa, r.std_kappa, r.rank, r.mean_kappa - b.base AS delta
+FROM r LEFT JOIN b ON b.sweep = r.sweep WHERE r.rank <= 10
+"""

@@ -191,15 +191,20 @@ def separation_summary(report: DataFrame, k: int = 3, poor_overlap: float = 0.5)
                       (F.col("mean_overlap") > poor_overlap).alias("poor_separation"))
 
 
-# DuckDB check of Cohen's d between moderate and high per covariate (float32 values, finite only).
-def cohens_d_sql(features: list[str]) -> str:
-    cols = ", ".join(f"CAST(CAST(\"{c}\" AS FLOAT) AS DOUBLE) AS \"{c}\"" for c in features)
-    names = ", ".join(f'"{c}"' for c in features)
-    return f"""
-WITH r AS (SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label, {cols} FROM burn_points),
+def _values_cte() -> str:
+    from ashgrid.presets import POINT_COVARIATES
+
+    cols = ", ".join(f'CAST(CAST("{c}" AS FLOAT) AS DOUBLE) AS "{c}"' for c in POINT_COVARIATES)
+    names = ", ".join(f'"{c}"' for c in POINT_COVARIATES)
+    return f"""r AS (SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label, {cols} FROM burn_points),
 k AS (SELECT * FROM r WHERE label IN ('moderate', 'high')),
 l AS (UNPIVOT k ON {names} INTO NAME feature VALUE value),
-v AS (SELECT * FROM l WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)),
+v AS (SELECT * FROM l WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value))"""
+
+
+# Cohen's d between moderate and high per covariate (float32 values, finite only).
+COHENS_D_SQL = f"""
+WITH {_values_cte()},
 s AS (SELECT feature,
         avg(value) FILTER (WHERE label = 'moderate') AS mean_a, avg(value) FILTER (WHERE label = 'high') AS mean_b,
         stddev_pop(value) FILTER (WHERE label = 'moderate') AS sd_a, stddev_pop(value) FILTER (WHERE label = 'high') AS sd_b,
@@ -209,19 +214,17 @@ SELECT feature, mean_a, mean_b, sd_a, sd_b, abs(mean_a - mean_b) / (sqrt((sd_a *
 FROM s WHERE n_a > 0 AND n_b > 0
 """
 
-
-# DuckDB check of the exact two-sample KS statistic per covariate.
-def ks_stat_sql(features: list[str]) -> str:
-    cols = ", ".join(f"CAST(CAST(\"{c}\" AS FLOAT) AS DOUBLE) AS \"{c}\"" for c in features)
-    names = ", ".join(f'"{c}"' for c in features)
-    return f"""
-WITH r AS (SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label, {cols} FROM burn_points),
-k AS (SELECT * FROM r WHERE label IN ('moderate', 'high')),
-l AS (UNPIVOT k ON {names} INTO NAME feature VALUE value),
-v AS (SELECT * FROM l WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)),
+# Exact two-sample KS statistic and asymptotic Kolmogorov p-value per covariate.
+KS_TWO_SAMPLE_SQL = f"""
+WITH {_values_cte()},
 dv AS (SELECT feature, value, count(*) FILTER (WHERE label = 'moderate') AS ca, count(*) FILTER (WHERE label = 'high') AS cb FROM v GROUP BY 1, 2),
 c AS (SELECT feature, sum(ca) OVER w AS cum_a, sum(cb) OVER w AS cum_b, sum(ca) OVER (PARTITION BY feature) AS n_a, sum(cb) OVER (PARTITION BY feature) AS n_b
-      FROM dv WINDOW w AS (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-SELECT feature, CAST(max(n_a) AS BIGINT) AS n_a, CAST(max(n_b) AS BIGINT) AS n_b, max(abs(cum_a / n_a - cum_b / n_b)) AS ks_stat
-FROM c WHERE n_a > 0 AND n_b > 0 GROUP BY feature
+      FROM dv WINDOW w AS (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+s AS (SELECT feature, max(n_a) AS n_a, max(n_b) AS n_b, max(abs(cum_a / n_a - cum_b / n_b)) AS ks_stat
+      FROM c WHERE n_a > 0 AND n_b > 0 GROUP BY feature),
+p AS (SELECT *, sqrt(n_a * n_b / (n_a + n_b)) * ks_stat AS lam FROM s)
+SELECT feature, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, ks_stat,
+  CASE WHEN lam < 0.2 THEN 1.0 ELSE least(greatest(2 * list_sum(list_transform(range(1, 101),
+    lambda k: CASE WHEN k % 2 = 1 THEN 1.0 ELSE -1.0 END * exp(-2.0 * k * k * lam * lam))), 0.0), 1.0) END AS ks_p
+FROM p
 """

@@ -161,3 +161,14 @@ def downsample_input(main: DataFrame, supplement: DataFrame, classes=CLASSES) ->
     return (u.select("id", "fire_year", lab.alias("label"),
                      F.coalesce(F.col("source") == "upsampled_buffer", F.lit(False)).alias("synthetic"))
             .where(F.col("label").isin(list(classes))))
+
+
+# Fold membership of leave-one-fire-out validation (min_samples 1).
+LEAVE_GROUP_OUT_FOLDS_SQL = """
+WITH s AS (
+  SELECT point_id AS id, fire_year FROM burn_points WHERE (CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END) IN ('unburned', 'low', 'moderate', 'high')
+  UNION ALL
+  SELECT buffer_id, fire_year FROM buffer_points WHERE (CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END) IN ('unburned', 'low', 'moderate', 'high')),
+f AS (SELECT DISTINCT fire_year AS fold FROM s WHERE fire_year IS NOT NULL)
+SELECT f.fold, s.id, CASE WHEN s.fire_year = f.fold THEN 'test' ELSE 'train' END AS role FROM f, s
+"""

@@ -39,6 +39,8 @@ def ranking_split(samples: DataFrame, features: list[str], seed: int = SEED, min
     """
     rows, kept = complete_case_rows(samples, features, min_rows)
     coded, labels = alphabetical_codes(rows)
+    if not kept:
+        return None, None, [], labels
     mm = model_matrix(coded, kept, impute=False)
     mm = apply_standardization(mm, standardize_stats(mm, kept))
     split = materialize(stratified_split(mm, seed=seed))

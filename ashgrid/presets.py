@@ -26,6 +26,17 @@ MODEL_FEATURES: tuple[str, ...] = (
     "dmndwi", "wc_bio18", "wc_bio17", "wc_bio02", "vd_5", "planc_32",
 )
 
+# Covariates of the main point table in table order; the supplement lacks the
+# last two terrain names listed in SUPPLEMENT_MISSING.
+POINT_COVARIATES: tuple[str, ...] = (
+    "blue_band", "green_band", "red_band", "nir_band", "swir1_band", "swir2_band", "ndvi", "ndbi", "mndwi",
+    "nbr", "bsi", "dndvi", "dndbi", "dmndwi", "dnbr", "dbsi", "meanelev_32", "minelev_4", "stddevelev_32",
+    "maxc_2", "planc_32", "rdgh_6", "vd_5", "pisrdif_2021_11_22", "pisrdif_2021_12_22", "slope_4", "aspct_4",
+    "tpi_8", "twi_2", "rlp_6", "genelev_16", "hs_3", "sth_8", "profc_16",
+    *[f"wc_bio{i:02d}" for i in range(1, 20)],
+)
+SUPPLEMENT_MISSING: tuple[str, ...] = ("rlp_6", "genelev_16")
+
 # Names never treated as features, compared lower-cased.
 EXCLUDED_FEATURE_NAMES: tuple[str, ...] = (
     "sbs", "fire_year", "fire", "source", "data_source", "point_x", "point_y",
