@@ -54,3 +54,12 @@ def label_code(c, classes=CLASSES) -> Column:
 def decode_label(code, classes=CLASSES) -> Column:
     """Class name of a 0-based code."""
     return F.element_at(class_array(classes), _col(code).cast("int") + F.lit(1))
+
+
+def accepted_raw_labels(classes=CLASSES, aliases: dict[str, str] = LABEL_ALIASES) -> list[str]:
+    """Stored values that the exact rule keeps: the classes and aliases of a class.
+
+    ``col.isin(accepted_raw_labels())`` is equivalent to the exact label rule
+    but is a plain IN filter, which Parquet scans can evaluate themselves.
+    """
+    return list(classes) + [raw for raw, target in aliases.items() if target in classes and raw not in classes]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ashgrid.functions.labels import strict_label
+from ashgrid.functions.labels import accepted_raw_labels, strict_label
 from ashgrid.functions.numeric import finite_or_null, is_missing, missing_to_null, to_float32, zero_nonfinite
 from ashgrid.operators.ranks import exact_percentiles
 from ashgrid.presets import MODEL_FEATURES
@@ -168,7 +168,7 @@ def trim_percentiles(main: DataFrame, features: list[str], per_class: bool = Fal
                      classes=("moderate", "high"), lower_p: float = 0.01, upper_p: float = 0.99) -> DataFrame:
     """Bounds at the 1st and 99th percentiles and the values kept between them (inclusive)."""
     lab = strict_label("sbs", classes)
-    rows = main.select(lab.alias("label"), *[_q(c) for c in features]).where(F.col("label").isNotNull())
+    rows = main.where(F.col("sbs").isin(accepted_raw_labels(classes))).select(lab.alias("label"), *[_q(c) for c in features]).where(F.col("label").isNotNull())
     lf = long_form(rows, ["label"], features, lambda c: finite_or_null(to_float32(c))).where(F.col("value").isNotNull())
     if per_class:
         lf = lf.withColumn("scope", F.col("label"))
@@ -190,7 +190,7 @@ def trimmed_values(main: DataFrame, features: list[str], classes=("moderate", "h
                    lower_p: float = 0.01, upper_p: float = 0.99) -> DataFrame:
     """Long (label, feature, value) rows kept by the pooled percentile trim."""
     lab = strict_label("sbs", classes)
-    rows = main.select(lab.alias("label"), *[_q(c) for c in features]).where(F.col("label").isNotNull())
+    rows = main.where(F.col("sbs").isin(accepted_raw_labels(classes))).select(lab.alias("label"), *[_q(c) for c in features]).where(F.col("label").isNotNull())
     lf = long_form(rows, ["label"], features, lambda c: finite_or_null(to_float32(c))).where(F.col("value").isNotNull())
     pct = exact_percentiles(lf, ["feature"], "value", [lower_p, upper_p])
     bounds = pct.groupBy("feature").agg(

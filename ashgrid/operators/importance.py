@@ -76,7 +76,7 @@ def category_summary(consensus: DataFrame) -> DataFrame:
     agg = consensus.groupBy("run_id", "category").agg(
         F.bround(F.avg("combined_score"), 4).alias("mean_score"), F.bround(F.max("combined_score"), 4).alias("max_score"),
         F.count(F.lit(1)).cast("bigint").alias("n_features"), F.bround(F.avg("rank"), 4).alias("mean_rank"))
-    return agg.orderBy("run_id", F.desc("mean_score"))
+    return agg
 
 
 def top_k_per_category(consensus: DataFrame, k: int = 5) -> DataFrame:

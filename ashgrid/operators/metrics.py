@@ -43,7 +43,7 @@ def confusion_cells(pred: DataFrame, by: list[str], label_col: str = "sbs", pred
 
 def confusion_matrix(pred: DataFrame, by=("run_id",), classes=CLASSES) -> DataFrame:
     cells = confusion_cells(dedup_predictions(pred), list(by), classes=classes)
-    return cells.orderBy(*by, "_ti", "_pi").drop("_ti", "_pi")
+    return cells.drop("_ti", "_pi")
 
 
 def confusion_normalized(pred: DataFrame, by=("run_id",), classes=CLASSES) -> DataFrame:
@@ -109,7 +109,7 @@ def pooled_scores(pred: DataFrame, by=("run_id",)) -> DataFrame:
 def class_metrics(pred: DataFrame, by=("run_id",)) -> DataFrame:
     by = list(by)
     cells = confusion_cells(dedup_predictions(pred), by)
-    return class_scores_from_cells(cells, by).orderBy(*by, "_ti").drop("_ti")
+    return class_scores_from_cells(cells, by).drop("_ti")
 
 
 def classification_report(pred: DataFrame, by=("run_id",)) -> DataFrame:
@@ -131,7 +131,7 @@ def classification_report(pred: DataFrame, by=("run_id",)) -> DataFrame:
                          F.lit("accuracy").alias("row"), F.lit(6).alias("_o"))
     per = cls.select(*by, "precision", "recall", "f1", "support", F.col("label").alias("row"), F.col("_ti").alias("_o"))
     allrows = per.unionByName(macro).unionByName(weighted).unionByName(acc)
-    return allrows.orderBy(*by, "_o").select(*by, "row", "precision", "recall", "f1", "support")
+    return allrows.select(*by, "row", "precision", "recall", "f1", "support")
 
 
 def group_metrics_from_cells(cells: DataFrame, by: list[str], classes=CLASSES) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
-from ashgrid.functions.labels import decode_label, label_code, normalize_label, strict_label
+from ashgrid.functions.labels import accepted_raw_labels, decode_label, label_code, normalize_label, strict_label
 from ashgrid.presets import CLASSES, EXCLUDED_FEATURE_NAMES, POINT_COVARIATES, SUPPLEMENT_MISSING, TAGGED_UNION_DROP
 from ashgrid.sources.tables import covariate_columns, shared_covariates
 
@@ -41,7 +41,8 @@ def load_samples(main: DataFrame, supplement: DataFrame, main_id: str = "point_i
     def part(df, id_col, origin):
         lab = strict_label(label_col, classes)
         return (
-            df.select(
+            df.where(_q(label_col).isin(accepted_raw_labels(classes)))
+            .select(
                 _q(id_col).cast("bigint").alias("id"),
                 F.lit(origin).alias("origin"),
                 _q(group_col).cast("string").alias("fire_year"),
@@ -135,7 +136,8 @@ def filtered_rows(df: DataFrame, mode: str, classes=CLASSES) -> DataFrame:
 
 def encode_ordinal(main: DataFrame, classes=CLASSES) -> DataFrame:
     lab = strict_label("sbs", classes)
-    rows = main.select(F.col("point_id"), lab.alias("label")).where(F.col("label").isNotNull())
+    rows = (main.where(F.col("sbs").isin(accepted_raw_labels(classes)))
+            .select(F.col("point_id"), lab.alias("label")).where(F.col("label").isNotNull()))
     code = label_code("label", classes)
     return rows.select("point_id", "label", code.alias("label_code"), decode_label(code, classes).alias("decoded"))
 
@@ -151,7 +153,8 @@ def encode_alphabetical(samples: DataFrame, label_col: str = "label") -> DataFra
 def binary_contrast(main: DataFrame, negative: str = "moderate", positive: str = "high") -> DataFrame:
     lab = strict_label("sbs", (negative, positive))
     return (
-        main.select("point_id", "fire_year", lab.alias("label"))
+        main.where(F.col("sbs").isin(accepted_raw_labels((negative, positive))))
+        .select("point_id", "fire_year", lab.alias("label"))
         .where(F.col("label").isNotNull())
         .withColumn("target", (F.col("label") == F.lit(positive)).cast("int"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ashgrid.functions.labels import strict_label
+from ashgrid.functions.labels import accepted_raw_labels, strict_label
 from ashgrid.functions.numeric import finite_or_null, to_float32
 from ashgrid.operators.cleaning import long_form, trimmed_values
 from ashgrid.operators.ranks import running_totals
@@ -25,7 +25,7 @@ BINS = 49
 def separation_values(main: DataFrame, features: list[str], pair=PAIR) -> DataFrame:
     """Long (label, feature, value) rows of the two classes; finite float32 values only."""
     lab = strict_label("sbs", pair)
-    rows = main.select(lab.alias("label"), *[F.col(f"`{c}`") for c in features]).where(F.col("label").isNotNull())
+    rows = main.where(F.col("sbs").isin(accepted_raw_labels(pair))).select(lab.alias("label"), *[F.col(f"`{c}`") for c in features]).where(F.col("label").isNotNull())
     lf = long_form(rows, ["label"], features, lambda c: finite_or_null(to_float32(c)))
     return lf.where(F.col("value").isNotNull())
 

@@ -23,7 +23,7 @@ from ashgrid.operators.metrics import confusion_cells, scores_from_cells
 from ashgrid.operators.ranks import positions
 from ashgrid.operators.search_results import composite
 from ashgrid.operators.splits import stratified_kfold
-from ashgrid.plans.validation import cross_validate, holdout_split, labelled, materialize
+from ashgrid.plans.validation import cell_scores, cross_validate, holdout_split, labelled, materialize, training_counts
 from ashgrid.presets import FULL_FOREST_GRID, QUICK_FOREST_GRID, SEED, ModelPreset
 
 SEARCH_SCHEMA = StructType([
@@ -43,20 +43,25 @@ def model_search(samples: DataFrame, presets: dict[str, ModelPreset], feature_se
     """
     spark = samples.sparkSession
     folds = materialize(stratified_kfold(samples.select("id", "label"), k=k, seed=seed).select("id", "fold"))
-    rows = []
+    def one(item):
+        set_name, feats, mm, n, name, preset = item
+        label = f"{name}_{set_name}"
+        try:
+            _, fs = cross_validate(mm, preset, k=k, seed=seed, parallelism=parallelism, folds=folds)
+            got = {r["fold"]: (r["kappa"], r["high_recall"]) for r in fs.collect()}
+            ks = [got[i][0] for i in range(k) if i in got]
+            hs = [got[i][1] for i in range(k) if i in got]
+            return (label, name, set_name, len(feats), n, ks, hs, None)
+        except Exception as exc:  # a failed configuration is reported, not fatal
+            return (label, name, set_name, len(feats), n, None, None, f"{type(exc).__name__}: {exc}"[:500])
+
+    items = []
     for set_name, feats in feature_sets.items():
         mm = materialize(model_matrix(samples, feats, medians=medians))
         n = mm.count()
-        for name, preset in presets.items():
-            label = f"{name}_{set_name}"
-            try:
-                _, fs = cross_validate(mm, preset, k=k, seed=seed, parallelism=parallelism, folds=folds)
-                got = {r["fold"]: (r["kappa"], r["high_recall"]) for r in fs.collect()}
-                ks = [got[i][0] for i in range(k) if i in got]
-                hs = [got[i][1] for i in range(k) if i in got]
-                rows.append((label, name, set_name, len(feats), n, ks, hs, None))
-            except Exception as exc:  # a failed configuration is reported, not fatal
-                rows.append((label, name, set_name, len(feats), n, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+        items += [(set_name, feats, mm, n, name, preset) for name, preset in presets.items()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(one, items))
     df = spark.createDataFrame(rows, SEARCH_SCHEMA)
     return summarize_search(df)
 
@@ -132,16 +137,25 @@ def search_forest(matrix: DataFrame, configs: list[dict], cv: int = 5, seed: int
     folds = materialize(stratified_kfold(train, k=cv, seed=seed).select("id", "fold"))
     data = materialize(train.join(folds, "id"))
 
+    counts = training_counts(data, "fold", list(range(cv)))
+    n_features = len(data.select("features").first()[0])
+
     def score(i_cfg):
         i, cfg = i_cfg
         preset = forest_preset(cfg, tree_fraction)
-        tests, trains = [], []
+        parts = []
         for f in range(cv):
             tr = data.where(F.col("fold") != f)
             te = data.where(F.col("fold") == f)
-            model = fit_classifier(tr, preset, seed=seed, n_classes=nk)
-            tests.append(_kappa_of(labelled(model.predict(te), classes), classes))
-            trains.append(_kappa_of(labelled(model.predict(tr), classes), classes))
+            model = fit_classifier(tr, preset, seed=seed, n_classes=nk, counts=counts[f], n_features=n_features)
+            parts.append(model.predict(te).select(F.lit(f).alias("_f"), F.lit("test").alias("_kind"), "label_code", "prediction_code"))
+            parts.append(model.predict(tr).select(F.lit(f).alias("_f"), F.lit("train").alias("_kind"), "label_code", "prediction_code"))
+        allp = parts[0]
+        for p in parts[1:]:
+            allp = allp.unionByName(p)
+        sc = cell_scores(allp, ["_f", "_kind"], n_classes=nk)
+        tests = [sc.get((f, "test"), {}).get("kappa") for f in range(cv)]
+        trains = [sc.get((f, "train"), {}).get("kappa") for f in range(cv)]
         return (f"cfg_{i:04d}", {k: "None" if v is None else str(v) for k, v in cfg.items()}, tests, trains)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -180,20 +194,28 @@ def learning_curve(matrix: DataFrame, preset: ModelPreset, cv: int = 5, fraction
     folds = materialize(stratified_kfold(matrix.select("id", "label"), k=cv, seed=seed).select("id", "fold"))
     data = materialize(matrix.select("id", "label", "label_code", "features").join(folds, "id"))
 
-    def one(args):
-        f, frac = args
+    def one(f):
         tr = data.where(F.col("fold") != f)
-        ranked = positions(tr.withColumn("_h", seeded_bigint("id", f"curve-{f}", seed)), [], "_h", ("id",))
+        ranked = materialize(positions(tr.withColumn("_h", seeded_bigint("id", f"curve-{f}", seed)), [], "_h", ("id",)))
         n = ranked.select("_n").first()[0]
-        size = max(1, math.ceil(frac * n - 1e-9))
-        sub = ranked.where(F.col("_pos") < size).drop("_h", "_pos", "_n")
-        model = fit_classifier(sub, preset, seed=seed)
         te = data.where(F.col("fold") == f)
-        return (float(frac), f, size, _kappa_of(labelled(model.predict(sub))), _kappa_of(labelled(model.predict(te))))
+        parts, sizes = [], {}
+        for frac in fractions:
+            size = max(1, math.ceil(frac * n - 1e-9))
+            sizes[frac] = size
+            sub = ranked.where(F.col("_pos") < size).drop("_h", "_pos", "_n")
+            model = fit_classifier(sub, preset, seed=seed)
+            parts.append(model.predict(sub).select(F.lit(frac).alias("_fr"), F.lit("train").alias("_kind"), "label_code", "prediction_code"))
+            parts.append(model.predict(te).select(F.lit(frac).alias("_fr"), F.lit("val").alias("_kind"), "label_code", "prediction_code"))
+        allp = parts[0]
+        for p in parts[1:]:
+            allp = allp.unionByName(p)
+        sc = cell_scores(allp, ["_fr", "_kind"])
+        return [(float(fr), f, sizes[fr], sc.get((fr, "train"), {}).get("kappa"), sc.get((fr, "val"), {}).get("kappa"))
+                for fr in fractions]
 
-    jobs = [(f, frac) for f in range(cv) for frac in fractions]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(one, jobs))
+        rows = [r for part in pool.map(one, range(cv)) for r in part]
     df = spark.createDataFrame(rows, "fraction double, fold int, size long, train_kappa double, val_kappa double")
     return df.groupBy("fraction").agg(
         F.avg("size").alias("train_size"), F.avg("train_kappa").alias("train_mean"),

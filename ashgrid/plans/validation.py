@@ -28,6 +28,33 @@ from ashgrid.session import checkpoint_dir
 PRED_COLS = ["id", "fire_year", "fold", "label_code", "probability", "prediction_code"]
 
 
+def cell_scores(pred: DataFrame, keys: list[str], n_classes: int = len(CLASSES), high: int = 3,
+                label_col: str = "label_code", pred_col: str = "prediction_code") -> dict:
+    """Kappa, accuracy, high-class recall and n per key from one count job.
+
+    Only the confusion counts (keys x K x K cells) reach the driver; the
+    metrics follow from them exactly as in the metric operators.
+    """
+    cells = pred.groupBy(*keys, label_col, pred_col).count().collect()
+    by: dict = {}
+    for r in cells:
+        k = tuple(r[c] for c in keys)
+        m = by.setdefault(k, [[0] * n_classes for _ in range(n_classes)])
+        if r[label_col] is not None and r[pred_col] is not None:
+            m[int(r[label_col])][int(r[pred_col])] += r["count"]
+    out = {}
+    for k, m in by.items():
+        n = sum(map(sum, m))
+        rows = [sum(x) for x in m]
+        cols = [sum(m[i][j] for i in range(n_classes)) for j in range(n_classes)]
+        po = sum(m[i][i] for i in range(n_classes)) / n if n else None
+        pe = sum(rows[i] * cols[i] for i in range(n_classes)) / (float(n) * n) if n else None
+        kappa = (po - pe) / (1 - pe) if n and pe < 1 else None
+        hr = m[high][high] / rows[high] if high < n_classes and rows[high] else 0.0
+        out[k] = {"kappa": kappa, "accuracy": po, "high_recall": hr, "n": n}
+    return out
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a reliable checkpoint in the shared folder and continue from it."""
     checkpoint_dir(df.sparkSession)
@@ -41,17 +68,30 @@ def labelled(pred: DataFrame, classes=CLASSES) -> DataFrame:
 
 
 def fit_predict(train: DataFrame, test: DataFrame, preset: ModelPreset, fold_value, seed: int = SEED,
-                grow_to: int | None = None, n_features: int | None = None) -> DataFrame:
+                grow_to: int | None = None, n_features: int | None = None, counts: dict | None = None) -> DataFrame:
     """Fit on ``train`` (optionally growing the high class first) and score ``test``."""
     if grow_to is not None:
         grown = smote(train.select("id", "label_code", "features"), target=grow_to, seed=seed)
         train = grown.select("label_code", "features")
-    counts = class_counts(train)
+        counts = None
+    if counts is None:
+        counts = class_counts(train)
     model = fit_classifier(train, preset, counts=counts, seed=seed, n_features=n_features)
     pred = model.predict(test.select("id", "fire_year", "label_code", "features"))
     return pred.select("id", "fire_year", F.lit(fold_value).alias("fold"), "label_code", "probability", "prediction_code")
 
 
+def training_counts(data: DataFrame, fold_col: str, folds: list, null_trains: bool = False) -> dict:
+    """Class counts of every fold's training part: totals minus the fold's own rows (one job)."""
+    per = data.groupBy(fold_col, "label_code").count().collect()
+    total: dict = {}
+    own: dict = {}
+    for r in per:
+        total[r["label_code"]] = total.get(r["label_code"], 0) + r["count"]
+        own.setdefault(r[fold_col], {})[r["label_code"]] = r["count"]
+    return {f: {c: total[c] - own.get(f, {}).get(c, 0) for c in total} for f in folds}
+
+
 def _run_folds(jobs, parallelism: int) -> DataFrame:
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(lambda f: materialize(f()), jobs))
@@ -81,11 +121,12 @@ def leave_group_out(matrix: DataFrame, preset: ModelPreset, group_col: str = "fi
     matrix = materialize(matrix.select("id", F.col(group_col).alias("fire_year"), "label_code", "features"))
     folds = group_folds(matrix, "fire_year", min_samples)
     n_features = len(matrix.select("features").first()[0])
+    counts = training_counts(matrix, "fire_year", folds)
 
     def job(f):
         train = matrix.where(F.col("fire_year").isNull() | (F.col("fire_year") != f))
         test = matrix.where(F.col("fire_year") == f)
-        return lambda: fit_predict(train, test, preset, f, seed, grow_to, n_features)
+        return lambda: fit_predict(train, test, preset, f, seed, grow_to, n_features, counts[f])
 
     pred = labelled(_run_folds([job(f) for f in folds], parallelism))
     return summarize(pred, group_key="fire_year")
@@ -111,22 +152,22 @@ def cross_validate(matrix: DataFrame, preset: ModelPreset, k: int = 10, seed: in
     assigned = folds if folds is not None else materialize(stratified_kfold(base, k=k, seed=seed).select("id", "fold"))
     data = materialize(base.join(assigned, "id"))
     n_features = len(data.select("features").first()[0])
+    counts = training_counts(data, "fold", list(range(k)))
 
     def job(i):
         train = data.where(F.col("fold") != i)
         test = data.where(F.col("fold") == i)
-        return lambda: fit_predict(train, test, preset, i, seed, None, n_features)
+        return lambda: fit_predict(train, test, preset, i, seed, None, n_features, counts[i])
 
-    pred = labelled(_run_folds([job(i) for i in range(k)], parallelism))
+    pred = labelled(materialize(_run_folds([job(i) for i in range(k)], parallelism)))
     return pred, fold_scores(pred)
 
 
-def fold_scores(pred: DataFrame, high: str = "high") -> DataFrame:
-    """Kappa and recall of the high class per fold."""
-    cells = confusion_cells(pred, ["fold"], label_col="label", pred_col="prediction")
-    s = scores_from_cells(cells, ["fold"])
-    r = class_scores_from_cells(cells, ["fold"]).where(F.col("label") == high).select("fold", F.col("recall").alias("high_recall"))
-    return s.join(r, "fold").select("fold", "kappa", "high_recall", "accuracy", "n")
+def fold_scores(pred: DataFrame, fold_col: str = "fold") -> DataFrame:
+    """Kappa, high-class recall, accuracy and n per fold (from one count job)."""
+    scores = cell_scores(pred, [fold_col])
+    rows = [(k[0], v["kappa"], v["high_recall"], v["accuracy"], v["n"]) for k, v in sorted(scores.items())]
+    return pred.sparkSession.createDataFrame(rows, f"{fold_col} int, kappa double, high_recall double, accuracy double, n long")
 
 
 def holdout_split(matrix: DataFrame, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -145,13 +186,12 @@ def holdout_comparison(matrix: DataFrame, presets: dict[str, ModelPreset], cv_fo
     train = materialize(split.where(F.col("part") == "train").drop("part"))
     test = split.where(F.col("part") == "test").drop("part")
     cv_assign = materialize(stratified_kfold(train, k=cv_folds, seed=seed).select("id", "fold"))
-    rows, cells_all = [], []
-    for name, preset in presets.items():
+    def one(item):
+        name, preset = item
         _, fs = cross_validate(train, preset, k=cv_folds, seed=seed, parallelism=parallelism, folds=cv_assign)
         cv_kappa = fs.agg(F.avg("kappa").alias("cv_kappa"))
-        pred = labelled(fit_predict(train, test, preset, 0, seed))
+        pred = materialize(labelled(fit_predict(train, test, preset, 0, seed)))
         cells = confusion_cells(pred.withColumn("config", F.lit(name)), ["config"], label_col="label", pred_col="prediction")
-        cells_all.append(cells.drop("_ti", "_pi"))
         s = scores_from_cells(cells, ["config"])
         c = class_scores_from_cells(cells, ["config"])
         wide = c.groupBy("config").agg(*[
@@ -161,12 +201,18 @@ def holdout_comparison(matrix: DataFrame, presets: dict[str, ModelPreset], cv_fo
             *[F.try_divide(F.sum(F.when(F.col("prediction") == k, F.col("n"))) * 100.0, F.sum("n")).alias(f"_to_{k}")
               for k in ("low", "high", "moderate")])
         row = s.join(wide, "config").join(mod, "config").join(cv_kappa.withColumn("config", F.lit(name)), "config")
-        rows.append(row.select(
+        row = row.select(
             "config", "cv_kappa", F.col("kappa").alias("test_kappa"), F.col("accuracy").alias("test_accuracy"),
             *[f"{k}_{m}" for k in CLASSES for m in ("precision", "recall", "f1")],
             F.coalesce("_to_low", F.lit(0.0)).alias("moderate_to_low_pct"),
             F.coalesce("_to_high", F.lit(0.0)).alias("moderate_to_high_pct"),
-            F.coalesce("_to_moderate", F.lit(0.0)).alias("moderate_correct_pct")))
+            F.coalesce("_to_moderate", F.lit(0.0)).alias("moderate_correct_pct"))
+        return materialize(row), cells.drop("_ti", "_pi")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(presets)))) as pool:
+        done = list(pool.map(one, list(presets.items())))
+    rows = [r for r, _ in done]
+    cells_all = [c for _, c in done]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

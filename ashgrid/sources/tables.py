@@ -37,3 +37,36 @@ def shared_covariates(main: DataFrame, supplement: DataFrame, exclude=COORDINATE
     """
     other = set(supplement.columns)
     return [c for c in covariate_columns(main, exclude) if c in other]
+
+
+# Text columns of exported sample tables; every other column is a covariate.
+SAMPLE_TEXT_COLUMNS = ("system:index", "system_index", "SBS", "sbs", "Fire_year", "fire_year", "fire", "Source",
+                       "source", "survey_source", "data_source", ".geo", "geo")
+
+
+def read_sample_csv(spark: SparkSession, path: str, text_columns=SAMPLE_TEXT_COLUMNS) -> DataFrame:
+    """A header CSV export of sample points, with covariates as doubles.
+
+    Quoted fields may hold JSON text with doubled quotes (``escape='"'``).
+    Covariates are read as text and converted with ``try_cast``, so values
+    such as ``inf``, ``nan`` or ``NA`` never turn a whole column into text:
+    infinities and NaN are kept, anything else that is not a number becomes
+    NULL.  Column names are kept exactly (dots and colons included).
+    """
+    from pyspark.sql import functions as F
+
+    raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+           .option("multiLine", False).option("inferSchema", False).csv(path))
+    keep = set(text_columns)
+    cols = []
+    for name in raw.columns:
+        ref = F.col(f"`{name}`")
+        if name in keep:
+            cols.append(ref.alias(name))
+        else:
+            text = F.lower(F.trim(ref))
+            special = (F.when(text.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
+                       .when(text.isin("-inf", "-infinity"), F.lit(float("-inf")))
+                       .when(text == "nan", F.lit(float("nan"))))
+            cols.append(F.coalesce(special, F.expr(f"try_cast(`{name}` as double)")).alias(name))
+    return raw.select(*cols)
