@@ -17,9 +17,22 @@ from ashgrid.functions.labels import decode_label
 from ashgrid.presets import CLASSES, cost_matrix
 
 
+def first_logged(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """One row per key: the row with the smallest ``order_col`` (the first one logged).
+
+    A grouped ``min_by`` aggregates partially before the shuffle, so a key
+    logged many times never gathers its copies in one task.
+    """
+    if order_col not in df.columns:
+        return df.dropDuplicates(keys)
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order_col)).alias("_r"))
+    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
 def dedup_predictions(pred: DataFrame, keys=("run_id", "point_id")) -> DataFrame:
-    """One row per (run, point): a retried writer logs the same content twice."""
-    return pred.dropDuplicates(list(keys))
+    """One row per (run, point): a retried writer logs a point again; the first log counts."""
+    return first_logged(pred, list(keys), "pred_id")
 
 
 def _class_pairs(classes=CLASSES):
@@ -260,7 +273,7 @@ def argmax_class(pred: DataFrame, classes=CLASSES) -> DataFrame:
 
 # DuckDB check of the confusion matrix: dense cells per run over deduplicated points.
 CONFUSION_MATRIX_SQL = """
-WITH d AS (SELECT DISTINCT run_id, point_id, sbs, predicted FROM predictions),
+WITH d AS (SELECT run_id, point_id, sbs, predicted FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1)),
 c(k, i) AS (VALUES ('unburned', 0), ('low', 1), ('moderate', 2), ('high', 3)),
 g AS (SELECT r.run_id, t.k AS label, p.k AS prediction FROM (SELECT DISTINCT run_id FROM d) r, c t, c p)
 SELECT g.run_id, g.label, g.prediction, CAST(count(d.point_id) AS BIGINT) AS n
@@ -270,7 +283,7 @@ GROUP BY g.run_id, g.label, g.prediction
 
 # DuckDB check of pooled accuracy and kappa per run.
 POOLED_SCORES_SQL = """
-WITH d AS (SELECT DISTINCT run_id, point_id, model, sbs, predicted FROM predictions),
+WITH d AS (SELECT run_id, point_id, model, sbs, predicted FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1)),
 t AS (SELECT run_id, min(model) AS model, count(*) AS n, sum(CASE WHEN sbs = predicted THEN 1 ELSE 0 END) AS correct FROM d GROUP BY run_id),
 r AS (SELECT run_id, sbs AS k, count(*) AS rk FROM d GROUP BY 1, 2),
 c AS (SELECT run_id, predicted AS k, count(*) AS ck FROM d GROUP BY 1, 2),
@@ -283,7 +296,7 @@ FROM t LEFT JOIN pe ON t.run_id = pe.run_id
 
 # DuckDB check of per-class precision, recall, F1 and support per run.
 CLASS_METRICS_SQL = """
-WITH d AS (SELECT DISTINCT run_id, point_id, sbs, predicted FROM predictions),
+WITH d AS (SELECT run_id, point_id, sbs, predicted FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1)),
 c(label) AS (VALUES ('unburned'), ('low'), ('moderate'), ('high')),
 g AS (SELECT r.run_id, c.label FROM (SELECT DISTINCT run_id FROM d) r, c),
 m AS (SELECT g.run_id, g.label,
@@ -302,7 +315,7 @@ FROM s
 
 # DuckDB check of per-fire metrics per run (all fires, holdout off).
 PER_GROUP_METRICS_SQL = """
-WITH d AS (SELECT DISTINCT run_id, point_id, fire_year AS fire, sbs, predicted FROM predictions WHERE fire_year IS NOT NULL),
+WITH d AS (SELECT DISTINCT run_id, point_id, fire_year AS fire, sbs, predicted FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1) WHERE fire_year IS NOT NULL),
 t AS (SELECT run_id, fire, count(*) AS n, sum(CASE WHEN sbs = predicted THEN 1 ELSE 0 END) AS correct,
         count(DISTINCT sbs) AS n_classes,
         coalesce(sum(CASE WHEN sbs = 'unburned' AND predicted = 'unburned' THEN 1 END) / nullif(sum(CASE WHEN sbs = 'unburned' THEN 1 END), 0), 0) AS recall_unburned,
@@ -324,7 +337,7 @@ FROM j
 
 # DuckDB check of the cost-weighted loss per run (cost 1.5 for moderate->low, 0.8 for moderate->high).
 COST_WEIGHTED_LOSS_SQL = """
-WITH d AS (SELECT DISTINCT ON (run_id, point_id) run_id, point_id, sbs, probability FROM predictions WHERE probability IS NOT NULL),
+WITH d AS (SELECT run_id, point_id, sbs, probability FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1) WHERE probability IS NOT NULL),
 e AS (SELECT run_id, sbs, probability,
         list_position(['unburned', 'low', 'moderate', 'high'], sbs) AS t FROM d),
 x AS (SELECT run_id,
@@ -337,7 +350,7 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS n, avg(loss) AS loss, avg(plain_loss)
 
 # Where the true moderate points of each run go, in percent.
 ERROR_BREAKDOWN_SQL = """
-WITH d AS (SELECT DISTINCT run_id, point_id, model, sbs, predicted FROM predictions WHERE sbs = 'moderate')
+WITH d AS (SELECT run_id, point_id, model, sbs, predicted FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1) WHERE sbs = 'moderate')
 SELECT run_id, min(model) AS model, CAST(count(*) AS BIGINT) AS n_true,
   count(*) FILTER (WHERE predicted = 'unburned') * 100.0 / count(*) AS to_unburned_pct,
   count(*) FILTER (WHERE predicted = 'low') * 100.0 / count(*) AS to_low_pct,

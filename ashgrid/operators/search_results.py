@@ -18,7 +18,10 @@ CONFIG = ["sweep", "config_label"]
 
 
 def dedup_folds(scores: DataFrame) -> DataFrame:
-    return scores.dropDuplicates(["sweep", "config_label", "fold"])
+    """One row per (sweep, configuration, fold): the first one logged."""
+    from ashgrid.operators.metrics import first_logged
+
+    return first_logged(scores, ["sweep", "config_label", "fold"], "score_id")
 
 
 def _ordered(values: str):
@@ -110,7 +113,7 @@ def rank_configurations(scores: DataFrame, baseline: str = "RF_balanced_Top30",
 
 # DuckDB check of the fold summary (means, population stds, extremes, fold-ordered lists).
 FOLD_SUMMARY_SQL = """
-WITH d AS (SELECT DISTINCT ON (sweep, config_label, fold) * FROM fold_scores)
+WITH d AS (SELECT * FROM fold_scores QUALIFY row_number() OVER (PARTITION BY sweep, config_label, fold ORDER BY score_id) = 1)
 SELECT sweep, config_label, min(model) AS model, min(dataset) AS dataset, min(feature_set) AS feature_set,
   CAST(count(kappa) AS BIGINT) AS n_folds, avg(kappa) AS mean_kappa, stddev_pop(kappa) AS std_kappa,
   min(kappa) AS min_kappa, max(kappa) AS max_kappa,
@@ -124,7 +127,7 @@ FROM d GROUP BY sweep, config_label HAVING count(kappa) > 0
 
 # DuckDB check of the leaderboard ranks and tiers.
 LEADERBOARD_SQL = """
-WITH d AS (SELECT DISTINCT ON (sweep, config_label, fold) * FROM fold_scores),
+WITH d AS (SELECT * FROM fold_scores QUALIFY row_number() OVER (PARTITION BY sweep, config_label, fold ORDER BY score_id) = 1),
 s AS (SELECT sweep, config_label, avg(kappa) AS mean_kappa, avg(CASE WHEN kappa IS NOT NULL THEN high_recall END) AS mean_high_recall
       FROM d GROUP BY 1, 2 HAVING count(kappa) > 0),
 c AS (SELECT *, 0.7 * mean_kappa + 0.3 * mean_high_recall AS combined_score FROM s)
@@ -137,7 +140,7 @@ FROM c
 
 # The ten best configurations per sweep by mean kappa (ties share a rank) and their change from the baseline.
 RANK_CONFIGURATIONS_SQL = """
-WITH d AS (SELECT DISTINCT ON (sweep, config_label, fold) * FROM fold_scores),
+WITH d AS (SELECT * FROM fold_scores QUALIFY row_number() OVER (PARTITION BY sweep, config_label, fold ORDER BY score_id) = 1),
 s AS (SELECT sweep, config_label, avg(kappa) AS mean_kappa, stddev_pop(kappa) AS std_kappa FROM d GROUP BY 1, 2 HAVING count(kappa) > 0),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY sweep ORDER BY mean_kappa DESC) AS INTEGER) AS rank FROM s),
 b AS (SELECT sweep, mean_kappa AS base FROM s WHERE config_label = 'RF_balanced_Top30')

@@ -17,6 +17,8 @@ def _norm(v):
         return None if np.isnan(v) else round(float(v), 9)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -54,3 +56,9 @@ def assert_same(spark_df, expected: pd.DataFrame, tol: float = 1e-7):
                         assert p == q, (ra, rb)
             else:
                 assert x == y, (ra, rb)
+
+
+def duck_frame(con, sql: str) -> pd.DataFrame:
+    """DuckDB result as plain Python values (NULLs inside lists stay None)."""
+    rel = con.sql(sql)
+    return pd.DataFrame(rel.fetchall(), columns=rel.columns)

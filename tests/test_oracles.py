@@ -4,7 +4,7 @@ import pytest
 
 from ashgrid import jobs
 from ashgrid.operators import cleaning, importance, metrics, patches, profile, samples, search_results, separation, splits
-from tests.helpers import assert_same
+from tests.helpers import assert_same, duck_frame
 
 CASES = {
     "load_samples": (jobs.load_samples, samples.LOAD_SAMPLES_SQL),
@@ -51,4 +51,4 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(name, spark, sf001, duck):
     job, sql = CASES[name]
-    assert_same(job(spark, sf001), duck.sql(sql).df())
+    assert_same(job(spark, sf001), duck_frame(duck, sql))
