@@ -190,7 +190,10 @@ def _sep_values(spark, d):
 
 
 def class_separation_report(spark, d):
-    report = validation.materialize(separation.class_separation_report(_sep_values(spark, d)))
+    # The long table feeds four statistics: scan and unpivot it once.
+    values = _sep_values(spark, d).persist()
+    report = validation.materialize(separation.class_separation_report(values))
+    values.unpersist()
     out = _out(spark, "class_separation_report")
     write_csv(report, f"{out}/separation", order_by=["rank"])
     write_csv(separation.separation_summary(report), f"{out}/summary")

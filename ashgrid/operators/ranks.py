@@ -87,20 +87,19 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     NULL values are ignored (convert NaN to NULL first).  Returns one row per
     key present and probability: keys..., ``p``, ``n``, ``value``.
     """
-    dv = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    if _bucket_count(dv, keys, bucket_rows) == 1:
-        # Bounded distinct values per key: the frequency-weighted exact percentile
-        # keeps at most bucket_rows (value, count) pairs per key in memory.
+    present = df.where(F.col(value).isNotNull())
+    largest = present.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= bucket_rows:
+        # At most bucket_rows values per key (checked): the exact percentile
+        # aggregate holds at most that many (value, count) pairs per key.
         plist = ", ".join(repr(float(p)) for p in probs)
-        agg = dv.groupBy(*keys).agg(
-            F.sum("_cnt").alias("n"),
-            F.expr(f"percentile(`{value}`, array({plist}), _cnt)").alias("_vals"))
+        agg = present.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.expr(f"percentile(`{value}`, array({plist}))").alias("_vals"))
         return agg.select(*keys, F.posexplode("_vals").alias("_i", "value"), "n").select(
             *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
             "n", "value")
+    dv = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
     rt = running_totals(dv, keys, value, ["_cnt"], bucket_rows)
     # Positions (0-based) covered by each distinct value: [cum - cnt, cum).
     rt = rt.select(*keys, value, (F.col("cum__cnt") - F.col("_cnt")).alias("_start"),

@@ -146,8 +146,8 @@ def matched_downsample(rows: DataFrame, group_col: str = "fire_year", seed: int
     # Originals sort before synthetic rows, then by seeded hash.
     order = F.col("synthetic").cast("long") * F.lit(1 << 61) + seeded_bigint("id", "downsample", seed)
     ranked = positions(maj.withColumn("_ord", order), ["_g"], "_ord", ("id",))
-    # One row per group: a small table.
-    kept = ranked.join(F.broadcast(counts), "_g").where(F.col("_pos") < F.col("_quota"))
+    # One row per group; the planner broadcasts it when it is small.
+    kept = ranked.join(counts, "_g").where(F.col("_pos") < F.col("_quota"))
     out_cols = ["id", group_col, "label", "synthetic"]
     return r.where(F.col("label") != majority).select(*out_cols).unionByName(kept.select(*out_cols))
 

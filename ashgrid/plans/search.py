@@ -47,7 +47,8 @@ def model_search(samples: DataFrame, presets: dict[str, ModelPreset], feature_se
         set_name, feats, mm, n, name, preset = item
         label = f"{name}_{set_name}"
         try:
-            _, fs = cross_validate(mm, preset, k=k, seed=seed, parallelism=parallelism, folds=folds)
+            _, fs = cross_validate(mm, preset, k=k, seed=seed, parallelism=parallelism, folds=folds,
+                                   keep_predictions=False)
             got = {r["fold"]: (r["kappa"], r["high_recall"]) for r in fs.collect()}
             ks = [got[i][0] for i in range(k) if i in got]
             hs = [got[i][1] for i in range(k) if i in got]

@@ -92,9 +92,10 @@ def training_counts(data: DataFrame, fold_col: str, folds: list, null_trains: bo
     return {f: {c: total[c] - own.get(f, {}).get(c, 0) for c in total} for f in folds}
 
 
-def _run_folds(jobs, parallelism: int) -> DataFrame:
+def _run_folds(jobs, parallelism: int, keep: bool = True) -> DataFrame:
+    """Run the fold jobs concurrently; with ``keep`` each fold's predictions are checkpointed."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(lambda f: materialize(f()), jobs))
+        parts = list(pool.map(lambda f: materialize(f()) if keep else f(), jobs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -143,10 +144,13 @@ def summarize(pred: DataFrame, group_key: str = "fire_year") -> ValidationResult
 
 
 def cross_validate(matrix: DataFrame, preset: ModelPreset, k: int = 10, seed: int = SEED, parallelism: int = 4,
-                   folds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   folds: DataFrame | None = None, keep_predictions: bool = True) -> tuple[DataFrame, DataFrame]:
     """Stratified k-fold out-of-fold predictions and per-fold kappa and high recall.
 
-    ``folds`` may carry a precomputed (id, fold) assignment shared by many models.
+    ``folds`` may carry a precomputed (id, fold) assignment shared by many
+    models.  Without ``keep_predictions`` (searches that only need scores)
+    fold predictions are not checkpointed: scoring them re-runs the fitted
+    models' transforms, never the fits.
     """
     base = matrix.select("id", "fire_year", "label", "label_code", "features")
     assigned = folds if folds is not None else materialize(stratified_kfold(base, k=k, seed=seed).select("id", "fold"))
@@ -159,7 +163,8 @@ def cross_validate(matrix: DataFrame, preset: ModelPreset, k: int = 10, seed: in
         test = data.where(F.col("fold") == i)
         return lambda: fit_predict(train, test, preset, i, seed, None, n_features, counts[i])
 
-    pred = labelled(materialize(_run_folds([job(i) for i in range(k)], parallelism)))
+    pred = _run_folds([job(i) for i in range(k)], parallelism, keep_predictions)
+    pred = labelled(materialize(pred) if keep_predictions else pred)
     return pred, fold_scores(pred)
 
 
@@ -188,7 +193,8 @@ def holdout_comparison(matrix: DataFrame, presets: dict[str, ModelPreset], cv_fo
     cv_assign = materialize(stratified_kfold(train, k=cv_folds, seed=seed).select("id", "fold"))
     def one(item):
         name, preset = item
-        _, fs = cross_validate(train, preset, k=cv_folds, seed=seed, parallelism=parallelism, folds=cv_assign)
+        _, fs = cross_validate(train, preset, k=cv_folds, seed=seed, parallelism=parallelism, folds=cv_assign,
+                               keep_predictions=False)
         cv_kappa = fs.agg(F.avg("kappa").alias("cv_kappa"))
         pred = materialize(labelled(fit_predict(train, test, preset, 0, seed)))
         cells = confusion_cells(pred.withColumn("config", F.lit(name)), ["config"], label_col="label", pred_col="prediction")
