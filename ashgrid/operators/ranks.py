@@ -92,10 +92,13 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     if largest <= bucket_rows:
         # At most bucket_rows values per key (checked): the exact percentile
         # aggregate holds at most that many (value, count) pairs per key.
+        # Distinct values with multiplicities first: the shuffle spreads the
+        # work over many tasks even when the scan has few partitions.
         plist = ", ".join(repr(float(p)) for p in probs)
-        agg = present.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.expr(f"percentile(`{value}`, array({plist}))").alias("_vals"))
+        dv = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+        agg = dv.groupBy(*keys).agg(
+            F.sum("_cnt").alias("n"),
+            F.expr(f"percentile(`{value}`, array({plist}), _cnt)").alias("_vals"))
         return agg.select(*keys, F.posexplode("_vals").alias("_i", "value"), "n").select(
             *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
             "n", "value")
