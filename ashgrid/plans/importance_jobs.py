@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ashgrid.functions.hashing import seeded_bigint
 from ashgrid.operators.cleaning import (
-    apply_standardization, column_medians, complete_case_rows, medians_dict, model_matrix, standardize_stats,
+    apply_standardization, complete_case_rows, model_matrix, standardize_stats,
 )
 from ashgrid.operators.importance import average_rank, consensus_score
 from ashgrid.operators.learners import fit_classifier

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ashgrid.operators.learners import FittedClassifier, fit_classifier, scaled_preset
 from ashgrid.presets import DEPLOYED_PRESET, MODEL_PRESETS
