@@ -1,11 +1,13 @@
 """Synthetic minority over-sampling (SMOTE and its borderline variant).
 
 Growth only applies while the minority class is below the target, so the
-minority rows are bounded by the target: they are collected once (size
-checked) and broadcast as queries.  Exact nearest neighbours are found by
-scanning the reference rows in parallel: each Arrow batch keeps the k best
-candidates per query, and a window over the small candidate table keeps the
-global k best.  No pair of rows is ever emitted as a row.
+rows that seed and anchor synthetic points are bounded by the target and are
+broadcast.  Exact nearest neighbours are found by scanning the reference rows
+in parallel against broadcast queries: each Arrow batch keeps the k best
+candidates per query, and a window over the candidates keeps the global k
+best.  Query sets too large to broadcast (the border test of a large class)
+are split into hash blocks that meet each reference block in one grouped
+task.  No pair of rows is ever emitted as a row.
 """
 
 from __future__ import annotations
@@ -22,58 +24,105 @@ from ashgrid.presets import SEED
 
 # Largest query set broadcast to the neighbour scan (rows x features floats).
 MAX_QUERY_ROWS = 200_000
+# Rows per query block and per reference block when the queries are too many to broadcast.
+BLOCK_ROWS = 20_000
+CANDIDATES_SCHEMA = "query_id long, ref_id long, ref_label int, distance double"
+
+
+def _as_matrix(values: pd.Series) -> np.ndarray:
+    if len(values) == 0:
+        return np.zeros((0, 0))
+    return np.stack(values.map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+
+
+def _k_best(ids_q: np.ndarray, mat_q: np.ndarray, rid: np.ndarray, ref: np.ndarray, rlab: np.ndarray, k: int,
+            exclude_self: bool) -> pd.DataFrame:
+    """The k nearest of ``ref`` for every query, ties to the smaller reference id."""
+    cols = {"query_id": [], "ref_id": [], "ref_label": [], "distance": []}
+    if len(ids_q) and len(rid):
+        chunk = max(1, int(4_000_000 // max(1, ref.size)))
+        for s in range(0, len(ids_q), chunk):
+            q = mat_q[s:s + chunk]
+            d = np.sqrt(((q[:, None, :] - ref[None, :, :]) ** 2).sum(axis=2))
+            if exclude_self:
+                d[ids_q[s:s + chunk, None] == rid[None, :]] = np.inf
+            kk = min(k, d.shape[1])
+            order = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :kk]
+            dist = np.take_along_axis(d, order, axis=1)
+            keep = np.isfinite(dist)
+            cols["query_id"].append(np.repeat(ids_q[s:s + chunk], kk)[keep.ravel()])
+            cols["ref_id"].append(rid[order][keep])
+            cols["ref_label"].append(rlab[order][keep].astype("int32"))
+            cols["distance"].append(dist[keep])
+    if not cols["query_id"]:
+        return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "ref_id": pd.Series(dtype="int64"),
+                             "ref_label": pd.Series(dtype="int32"), "distance": pd.Series(dtype="float64")})
+    return pd.DataFrame({c: np.concatenate(v) for c, v in cols.items()})
 
 
 def nearest_neighbours(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id",
                        features_col: str = "features", label_col: str = "label_code",
-                       exclude_self: bool = True, max_queries: int = MAX_QUERY_ROWS) -> DataFrame:
+                       exclude_self: bool = True, max_queries: int = MAX_QUERY_ROWS,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The k nearest reference rows (Euclidean) of every query row, exactly.
 
     Returns (query_id, ref_id, ref_label, distance, rank) with rank 1..k;
-    ties in distance go to the smaller reference id.
+    ties in distance go to the smaller reference id.  Up to ``max_queries``
+    query rows are broadcast and the reference is scanned in parallel; more
+    queries are split into hash blocks, each block meets every reference
+    block in one grouped task, and only k candidates per query leave a task.
     """
-    spark = queries.sparkSession
     n_q = queries.count()
+    ref = reference.select(id_col, features_col, F.col(label_col).cast("int").alias(label_col))
     if n_q > max_queries:
-        raise ValueError(f"{n_q} query rows exceed the broadcast limit of {max_queries}")
-    # Bounded by the check above: at most max_queries rows of features.
+        cand = _blocked_candidates(queries.select(id_col, features_col), ref, n_q, k, id_col, features_col,
+                                   label_col, exclude_self, block_rows)
+    else:
+        cand = _broadcast_candidates(queries, ref, k, id_col, features_col, label_col, exclude_self)
+    w = Window.partitionBy("query_id").orderBy("distance", "ref_id")
+    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _broadcast_candidates(queries, ref, k, id_col, features_col, label_col, exclude_self) -> DataFrame:
+    # Bounded by the caller's check: at most max_queries rows of features.
     qpdf = queries.select(id_col, features_col).toPandas()
-    qids = qpdf[id_col].to_numpy(dtype=np.int64)
-    qmat = np.stack(qpdf[features_col].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy()) if n_q else np.zeros((0, 0))
-    shared = spark.sparkContext.broadcast((qids, qmat))
+    shared = queries.sparkSession.sparkContext.broadcast(
+        (qpdf[id_col].to_numpy(dtype=np.int64), _as_matrix(qpdf[features_col])))
 
     def scan(batches):
         ids_q, mat_q = shared.value
         for pdf in batches:
             if pdf.empty or len(ids_q) == 0:
                 continue
-            ref = np.stack(pdf[features_col].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-            rid = pdf[id_col].to_numpy(dtype=np.int64)
-            rlab = pdf[label_col].to_numpy()
-            chunk = max(1, int(4_000_000 // max(1, ref.size)))
-            out = []
-            for s in range(0, len(ids_q), chunk):
-                q = mat_q[s:s + chunk]
-                d = np.sqrt(((q[:, None, :] - ref[None, :, :]) ** 2).sum(axis=2))
-                if exclude_self:
-                    d[ids_q[s:s + chunk, None] == rid[None, :]] = np.inf
-                kk = min(k, d.shape[1])
-                # Sort by (distance, reference id) and keep the k best per query.
-                order = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :kk]
-                for qi in range(d.shape[0]):
-                    sel = order[qi]
-                    keep = np.isfinite(d[qi, sel])
-                    sel = sel[keep]
-                    out.append(pd.DataFrame({
-                        "query_id": ids_q[s + qi], "ref_id": rid[sel], "ref_label": rlab[sel].astype("int32"),
-                        "distance": d[qi, sel]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    cand = reference.select(id_col, features_col, F.col(label_col).cast("int").alias(label_col)).mapInPandas(
-        scan, "query_id long, ref_id long, ref_label int, distance double")
-    w = Window.partitionBy("query_id").orderBy("distance", "ref_id")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            yield _k_best(ids_q, mat_q, pdf[id_col].to_numpy(dtype=np.int64), _as_matrix(pdf[features_col]),
+                          pdf[label_col].to_numpy(), k, exclude_self)
+
+    return ref.mapInPandas(scan, CANDIDATES_SCHEMA)
+
+
+def _blocked_candidates(queries, ref, n_q, k, id_col, features_col, label_col, exclude_self,
+                        block_rows) -> DataFrame:
+    n_ref = ref.count()
+    n_qb = max(1, -(-n_q // block_rows))
+    n_rb = max(1, -(-n_ref // block_rows))
+    # Every query row is copied to each reference block and every reference
+    # row to each query block; a (query block, reference block) task holds
+    # about 2 * block_rows rows and returns k candidates per query.
+    q = queries.select(F.pmod(F.xxhash64(id_col), F.lit(n_qb)).cast("int").alias("_qb"),
+                       F.explode(F.sequence(F.lit(0), F.lit(n_rb - 1))).alias("_rb"),
+                       F.lit(0).alias("_side"), F.col(id_col).alias("_id"), F.col(features_col).alias("_f"),
+                       F.lit(None).cast("int").alias("_label"))
+    r = ref.select(F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("_qb"),
+                   F.pmod(F.xxhash64(id_col), F.lit(n_rb)).cast("int").alias("_rb"),
+                   F.lit(1).alias("_side"), F.col(id_col).alias("_id"), F.col(features_col).alias("_f"),
+                   F.col(label_col).alias("_label"))
+
+    def pair(pdf: pd.DataFrame) -> pd.DataFrame:
+        qs, rs = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
+        return _k_best(qs["_id"].to_numpy(dtype=np.int64), _as_matrix(qs["_f"]), rs["_id"].to_numpy(dtype=np.int64),
+                       _as_matrix(rs["_f"]), rs["_label"].to_numpy(), k, exclude_self)
+
+    return q.unionByName(r).groupBy("_qb", "_rb").applyInPandas(pair, CANDIDATES_SCHEMA)
 
 
 def border_rows(matrix: DataFrame, minority_code: int, m_neighbors: int = 10, id_col: str = "id") -> DataFrame:

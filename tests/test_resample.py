@@ -79,3 +79,13 @@ def test_border_rows_match_brute_force(matrix):
             expect.add(int(ids[i]))
     got = {r["id"] for r in border_rows(matrix, 3).collect()}
     assert got == expect
+
+
+def test_blocked_neighbours_equal_broadcast(matrix):
+    q = matrix.where("label_code = 3")
+    cols = ["query_id", "rank", "ref_id", "ref_label", "distance"]
+    broadcast = nearest_neighbours(q, matrix, 4).toPandas()[cols].sort_values(["query_id", "rank"])
+    blocked = nearest_neighbours(q, matrix, 4, max_queries=5, block_rows=7).toPandas()[cols]
+    blocked = blocked.sort_values(["query_id", "rank"])
+    assert len(blocked) == len(broadcast) == 13 * 4
+    assert blocked.reset_index(drop=True).equals(broadcast.reset_index(drop=True))
