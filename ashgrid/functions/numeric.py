@@ -45,3 +45,22 @@ def zero_nonfinite(c) -> Column:
     """NULL, NaN and +-infinity become 0."""
     col = _col(c)
     return F.when(is_nonfinite(col), F.lit(0.0)).otherwise(col)
+
+
+def equal_width_bin(value, lo, hi, bins: int) -> Column:
+    """Bin index 0..bins-1 of ``value`` on ``bins + 1`` equal-spaced edges from lo to hi.
+
+    Edge i is ``lo + i * (hi - lo) / bins``; bins are [left, right) except the
+    last, which includes hi.  The index from the arithmetic is corrected by
+    comparing with its edges, so a value on an edge lands in the bin that the
+    edge opens whatever the rounding.
+    """
+    v, lo, hi = _col(value), _col(lo), _col(hi)
+    step = (hi - lo) / F.lit(bins)
+
+    def edge(i):
+        return lo + i * step
+
+    raw = F.least(F.greatest(F.floor((v - lo) / step), F.lit(0)), F.lit(bins - 1)).cast("int")
+    down = F.when((raw > 0) & (v < edge(raw)), raw - 1).otherwise(raw)
+    return F.when((down < bins - 1) & (v >= edge(down + 1)), down + 1).otherwise(down)

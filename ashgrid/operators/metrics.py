@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from ashgrid.functions.arrays import argmax_first
 from ashgrid.functions.labels import decode_label
+from ashgrid.functions.numeric import equal_width_bin
 from ashgrid.presets import CLASSES, cost_matrix
 
 
@@ -178,8 +179,6 @@ def group_metric_summary(groups: DataFrame, by=("run_id",), key: str = "fire", c
     valid = F.col("kappa").isNotNull()
     kb = F.struct(F.col("kappa"), F.col(key).cast("binary").alias("_k"), F.col(key).alias("_name"))
     worst = F.min(F.when(valid, kb))
-    # For the best, the largest kappa with the smallest name: negate the name order via a second struct.
-    best_key = F.struct(F.col("kappa"), F.lit(0).alias("_z"))
     agg = groups.groupBy(*by).agg(
         F.count_if(valid).cast("bigint").alias("n_valid"),
         F.avg(F.when(valid, F.col("kappa"))).alias("mean_kappa"),
@@ -207,10 +206,9 @@ def score_histogram(groups: DataFrame, by=("run_id",), bins: int = 15) -> DataFr
     by = list(by)
     v = groups.where(F.col("kappa").isNotNull())
     rng = v.groupBy(*by).agg(F.min("kappa").alias("lo"), F.max("kappa").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    raw = F.floor((F.col("kappa") - F.col("lo")) / width).cast("int")
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
-    counts = v.join(rng, by).groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(equal_width_bin("kappa", "lo", "hi", bins))
+    # One row per key: small next to the kappas.
+    counts = v.join(F.broadcast(rng), by).groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select(*by, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     w = (F.col("hi") - F.col("lo")) / bins
     out = grid.join(counts, [*by, "bin"], "left")
@@ -374,3 +372,40 @@ grid AS (SELECT r.run_id, x.tier FROM (SELECT DISTINCT run_id FROM g) r, (VALUES
 SELECT grid.run_id, CAST(grid.tier AS INTEGER) AS tier, CAST(count(t.tier) AS BIGINT) AS n_fires
 FROM grid LEFT JOIN t ON t.run_id = grid.run_id AND t.tier = grid.tier GROUP BY grid.run_id, grid.tier
 """
+
+# Row-normalised confusion cells with 'n (pct%)' text; a class with no points has a NULL share and 0.0%.
+CONFUSION_NORMALIZED_SQL = f"""
+WITH m AS ({CONFUSION_MATRIX_SQL}),
+s AS (SELECT *, CASE WHEN sum(n) OVER (PARTITION BY run_id, label) > 0
+                     THEN n / sum(n) OVER (PARTITION BY run_id, label) END AS share FROM m)
+SELECT run_id, label, prediction, n, CAST(share AS DOUBLE) AS share,
+  printf('%d (%.1f%%)', n, coalesce(share, 0) * 100) AS cell FROM s
+"""
+
+# Summary of the per-fire kappas of each run; extremes' ties go to the first fire name in byte order.
+GROUP_METRIC_SUMMARY_SQL = f"""
+WITH g AS ({PER_GROUP_METRICS_SQL})
+SELECT run_id, CAST(count(kappa) AS BIGINT) AS n_valid, avg(kappa) AS mean_kappa,
+  quantile_cont(kappa, 0.5) AS median_kappa, CASE WHEN count(kappa) >= 2 THEN stddev_samp(kappa) END AS std_kappa,
+  min(kappa) AS min_kappa, max(kappa) AS max_kappa,
+  arg_min(fire, (kappa, fire::BLOB)) FILTER (WHERE kappa IS NOT NULL) AS worst_fire,
+  (list(fire ORDER BY kappa DESC, fire::BLOB) FILTER (WHERE kappa IS NOT NULL))[1] AS best_fire,
+  avg(recall_unburned) AS mean_recall_unburned, avg(recall_low) AS mean_recall_low,
+  avg(recall_moderate) AS mean_recall_moderate, avg(recall_high) AS mean_recall_high
+FROM g GROUP BY run_id
+"""
+
+# 15 equal-width bins of the per-fire kappas per run: a kappa's bin is the last of the 16 edges at or below it.
+SCORE_HISTOGRAM_SQL = f"""
+WITH g AS ({PER_GROUP_METRICS_SQL}),
+v AS (SELECT run_id, kappa FROM g WHERE kappa IS NOT NULL),
+r AS (SELECT run_id, min(kappa) AS lo, max(kappa) AS hi FROM v GROUP BY run_id),
+b AS (SELECT v.run_id, CASE WHEN r.hi = r.lo THEN 0
+        ELSE len(list_filter(range(1, 15), lambda i: r.lo + i * ((r.hi - r.lo) / 15) <= v.kappa)) END AS bin
+      FROM v JOIN r USING (run_id)),
+c AS (SELECT run_id, bin, count(*) AS n FROM b GROUP BY 1, 2)
+SELECT r.run_id, CAST(x.bin AS INTEGER) AS bin, r.lo + x.bin * ((r.hi - r.lo) / 15) AS "left",
+  CASE WHEN x.bin = 14 THEN r.hi ELSE r.lo + (x.bin + 1) * ((r.hi - r.lo) / 15) END AS "right",
+  CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM r CROSS JOIN range(0, 15) x(bin) LEFT JOIN c ON c.run_id = r.run_id AND c.bin = x.bin
+"""

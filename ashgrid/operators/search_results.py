@@ -94,9 +94,10 @@ def score_box_stats(scores: DataFrame) -> DataFrame:
         F.min(F.when(F.col("kappa") >= lo, F.col("kappa"))).alias("whisker_low"),
         F.max(F.when(F.col("kappa") <= hi, F.col("kappa"))).alias("whisker_high"),
         F.avg("kappa").alias("mean"), F.min("kappa").alias("min"), F.max("kappa").alias("max"),
-        F.collect_list("kappa").alias("_all"),
+        # Values outside the fences are exactly those outside the whiskers; only they are gathered.
+        F.collect_list(F.when((F.col("kappa") < lo) | (F.col("kappa") > hi), F.col("kappa"))).alias("_out"),
     )
-    outliers = F.array_sort(F.filter("_all", lambda v: (v < F.col("whisker_low")) | (v > F.col("whisker_high"))))
+    outliers = F.array_sort("_out")
     return agg.select("sweep", "model", "n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
                       outliers.alias("outliers"), "mean", "min", "max")
 
@@ -147,3 +148,20 @@ b AS (SELECT sweep, mean_kappa AS base FROM s WHERE config_label = 'RF_balanced_
 SELECT r.sweep, r.config_label, r.mean_kappa, r.std_kappa, r.rank, r.mean_kappa - b.base AS delta
 FROM r LEFT JOIN b ON b.sweep = r.sweep WHERE r.rank <= 10
 """
+
+# Box-plot statistics of the non-NULL fold kappas per sweep and model, each logged fold counted once.
+SCORE_BOX_STATS_SQL = """
+WITH d AS (SELECT * FROM fold_scores QUALIFY row_number() OVER (PARTITION BY sweep, config_label, fold ORDER BY score_id) = 1),
+v AS (SELECT sweep, model, CAST(kappa AS DOUBLE) AS kappa FROM d WHERE kappa IS NOT NULL),
+q AS (SELECT sweep, model, quantile_cont(kappa, 0.25) AS q1, quantile_cont(kappa, 0.5) AS median,
+        quantile_cont(kappa, 0.75) AS q3 FROM v GROUP BY 1, 2),
+j AS (SELECT v.*, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr FROM v JOIN q USING (sweep, model)),
+w AS (SELECT sweep, model, q1, median, q3, iqr, CAST(count(*) AS BIGINT) AS n,
+        min(kappa) FILTER (WHERE kappa >= q1 - 1.5 * iqr) AS whisker_low,
+        max(kappa) FILTER (WHERE kappa <= q3 + 1.5 * iqr) AS whisker_high,
+        avg(kappa) AS mean, min(kappa) AS min, max(kappa) AS max, list(kappa) AS vals
+      FROM j GROUP BY sweep, model, q1, median, q3, iqr)
+SELECT sweep, model, n, q1, median, q3, iqr, whisker_low, whisker_high,
+  list_sort(list_filter(vals, lambda x: x < whisker_low OR x > whisker_high)) AS outliers, mean, min, max
+FROM w
+"""

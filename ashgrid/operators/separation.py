@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ashgrid.functions.labels import accepted_raw_labels, strict_label
-from ashgrid.functions.numeric import finite_or_null, to_float32
+from ashgrid.functions.numeric import equal_width_bin, finite_or_null, to_float32
 from ashgrid.operators.cleaning import long_form, trimmed_values
 from ashgrid.operators.ranks import running_totals
 
@@ -84,8 +84,8 @@ def class_histogram(values: DataFrame, pair=PAIR, bins: int = BINS) -> DataFrame
     rng = rng.where((F.col("n_a") > 0) & (F.col("n_b") > 0) & (F.col("lo") < F.col("hi")))
     # One row per feature: small, broadcast to the value scan.
     j = values.join(F.broadcast(rng.select("feature", "lo", "hi")), "feature")
-    raw = F.floor((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins).cast("int")
-    counts = j.groupBy("feature", "label", F.least(raw, F.lit(bins - 1)).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    bin_of = equal_width_bin("value", "lo", "hi", bins)
+    counts = j.groupBy("feature", "label", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select("feature", "lo", "hi", "n_a", "n_b",
                       F.explode(F.array(F.lit(a), F.lit(b))).alias("label"))
     grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -228,3 +228,43 @@ SELECT feature, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, ks_stat,
     lambda k: CASE WHEN k % 2 = 1 THEN 1.0 ELSE -1.0 END * exp(-2.0 * k * k * lam * lam))), 0.0), 1.0) END AS ks_p
 FROM p
 """
+
+# Per-class densities on 49 shared bins: a value's bin is the last of the 50 edges lo + i * (hi - lo) / 49
+# at or below it (the top edge closes the last bin).
+CLASS_HISTOGRAM_SQL = f"""
+WITH {_values_cte()},
+rng AS (SELECT feature, min(value) AS lo, max(value) AS hi,
+          count(*) FILTER (WHERE label = 'moderate') AS n_a, count(*) FILTER (WHERE label = 'high') AS n_b
+        FROM v GROUP BY feature),
+ok AS (SELECT * FROM rng WHERE n_a > 0 AND n_b > 0 AND lo < hi),
+binned AS (SELECT v.feature, v.label,
+             len(list_filter(range(1, 49), lambda i: ok.lo + i * ((ok.hi - ok.lo) / 49) <= v.value)) AS bin
+           FROM v JOIN ok USING (feature)),
+c AS (SELECT feature, label, bin, count(*) AS n FROM binned GROUP BY 1, 2, 3),
+g AS (SELECT ok.*, cls.label, b.bin FROM ok, (VALUES ('moderate'), ('high')) cls(label), range(0, 49) b(bin))
+SELECT g.feature, g.label AS class, CAST(g.bin AS INTEGER) AS bin,
+  g.lo + g.bin * ((g.hi - g.lo) / 49) AS "left",
+  CASE WHEN g.bin = 48 THEN g.hi ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / 49) END AS "right",
+  CAST(coalesce(c.n, 0) AS BIGINT) AS count,
+  coalesce(c.n, 0) / (CASE WHEN g.label = 'moderate' THEN g.n_a ELSE g.n_b END * ((g.hi - g.lo) / 49)) AS density
+FROM g LEFT JOIN c ON c.feature = g.feature AND c.label = g.label AND c.bin = g.bin
+"""
+
+# Histogram overlap: sum over the shared bins of the smaller class density times the bin width.
+OVERLAP_COEFFICIENT_SQL = f"""
+WITH h AS ({CLASS_HISTOGRAM_SQL})
+SELECT feature, sum(least(da, db) * w) AS overlap FROM (
+  SELECT feature, bin, max("right" - "left") AS w,
+    max(density) FILTER (WHERE class = 'moderate') AS da, max(density) FILTER (WHERE class = 'high') AS db
+  FROM h GROUP BY feature, bin) GROUP BY feature
+"""
+
+# Jensen-Shannon distance (natural log) of the two density vectors, each plus 1e-10 and renormalised.
+JS_DISTANCE_SQL = f"""
+WITH h AS ({CLASS_HISTOGRAM_SQL}),
+e AS (SELECT feature, bin, max(density) FILTER (WHERE class = 'moderate') + 1e-10 AS da,
+        max(density) FILTER (WHERE class = 'high') + 1e-10 AS db FROM h GROUP BY feature, bin),
+pq AS (SELECT feature, da / sum(da) OVER (PARTITION BY feature) AS p, db / sum(db) OVER (PARTITION BY feature) AS q FROM e)
+SELECT feature, sqrt(greatest(sum(p * ln(p / ((p + q) / 2)) + q * ln(q / ((p + q) / 2))) / 2, 0)) AS js
+FROM pq GROUP BY feature
+"""

@@ -45,6 +45,13 @@ CASES = {
     "ks_two_sample": (jobs.ks_two_sample, separation.KS_TWO_SAMPLE_SQL),
     "dataset_totals": (jobs.dataset_totals, patches.DATASET_TOTALS_SQL),
     "record_shard_validation": (jobs.record_shard_validation, patches.RECORD_SHARD_VALIDATION_SQL),
+    "class_histogram": (jobs.class_histogram, separation.CLASS_HISTOGRAM_SQL),
+    "overlap_coefficient": (jobs.overlap_coefficient, separation.OVERLAP_COEFFICIENT_SQL),
+    "js_distance": (jobs.js_distance, separation.JS_DISTANCE_SQL),
+    "confusion_normalized": (jobs.confusion_normalized, metrics.CONFUSION_NORMALIZED_SQL),
+    "group_metric_summary": (jobs.group_metric_summary, metrics.GROUP_METRIC_SUMMARY_SQL),
+    "score_histogram": (jobs.score_histogram, metrics.SCORE_HISTOGRAM_SQL),
+    "score_box_stats": (jobs.score_box_stats, search_results.SCORE_BOX_STATS_SQL),
 }
 
 
