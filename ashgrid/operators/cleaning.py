@@ -213,3 +213,71 @@ def _impute_median_sql() -> str:
 
 # Interpolated median of the non-missing values and the missing count per covariate.
 IMPUTE_MEDIAN_SQL = _impute_median_sql()
+
+
+def _trim_percentiles_sql() -> str:
+    from ashgrid.presets import POINT_COVARIATES
+
+    cols = ", ".join(f'CAST(CAST("{c}" AS FLOAT) AS DOUBLE) AS "{c}"' for c in POINT_COVARIATES)
+    names = ", ".join(f'"{c}"' for c in POINT_COVARIATES)
+    return f"""
+WITH r AS (SELECT CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label, {cols} FROM burn_points),
+l AS (UNPIVOT (SELECT * FROM r WHERE label IN ('moderate', 'high')) ON {names} INTO NAME feature VALUE value),
+v AS (SELECT feature, value FROM l WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)),
+b AS (SELECT feature, quantile_cont(value, 0.01) AS lower, quantile_cont(value, 0.99) AS upper FROM v GROUP BY feature)
+SELECT feature, 'pooled' AS scope, lower, upper,
+  CAST(count(*) FILTER (WHERE value BETWEEN lower AND upper) AS BIGINT) AS n_kept,
+  CAST(count(*) FILTER (WHERE NOT (value BETWEEN lower AND upper)) AS BIGINT) AS n_dropped
+FROM v JOIN b USING (feature) GROUP BY feature, lower, upper
+"""
+
+
+def _model_matrix_sql() -> str:
+    from ashgrid.operators.samples import LOAD_SAMPLES_SQL
+
+    meds = ", ".join(f'quantile_cont("{c}", 0.5) FILTER (WHERE NOT isnan("{c}")) AS "{c}"' for c in MODEL_FEATURES)
+    cells = []
+    for c in MODEL_FEATURES:
+        filled = f'CAST(CASE WHEN s."{c}" IS NULL OR isnan(s."{c}") THEN m."{c}" ELSE s."{c}" END AS FLOAT)'
+        cells.append(f"CASE WHEN {filled} IS NULL OR isnan({filled}) OR isinf({filled}) THEN CAST(0 AS FLOAT) ELSE {filled} END")
+    return f"""
+WITH s AS ({LOAD_SAMPLES_SQL}),
+m AS (SELECT {meds} FROM s)
+SELECT s.id, s.fire_year, s.label_code, [{", ".join(cells)}] AS features FROM s, m
+"""
+
+
+# Median-filled, zeroed, float model input of the labelled samples, covariates in model order.
+MODEL_MATRIX_SQL = _model_matrix_sql()
+
+# Mean, population std and scale (std, or 1 where it is 0) of each model covariate of the model input.
+STANDARDIZE_SQL = f"""
+WITH mm AS ({MODEL_MATRIX_SQL}),
+names AS (SELECT i - 1 AS position, {list(MODEL_FEATURES)}[i] AS feature FROM range(1, {len(MODEL_FEATURES) + 1}) r(i)),
+s AS (SELECT n.position, n.feature, avg(CAST(mm.features[n.position + 1] AS DOUBLE)) AS mean,
+        stddev_pop(CAST(mm.features[n.position + 1] AS DOUBLE)) AS std FROM mm, names n GROUP BY 1, 2)
+SELECT CAST(position AS INTEGER) AS position, feature, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale FROM s
+"""
+
+# Values of moderate and high points kept between the pooled 1st and 99th percentiles, per covariate.
+TRIM_PERCENTILES_SQL = _trim_percentiles_sql()
+
+
+def _complete_cases_sql() -> str:
+    from ashgrid.presets import POINT_COVARIATES
+
+    missing = [f'("{c}" IS NULL OR isnan("{c}"))' for c in POINT_COVARIATES]
+    complete = " AND ".join(f"NOT {m}" for m in missing)
+    counts = ", ".join(f'count(*) FILTER (WHERE {m}) AS "{c}"' for c, m in zip(POINT_COVARIATES, missing))
+    kept = " || ".join(f"CASE WHEN c.\"{c}\" = 0 THEN ['{c}'] ELSE [] END" for c in POINT_COVARIATES)
+    return f"""
+WITH c AS (SELECT count(*) FILTER (WHERE {complete}) AS n_complete, {counts} FROM burn_points),
+r AS (SELECT point_id, {complete} AS is_complete FROM burn_points)
+SELECT r.point_id, CASE WHEN c.n_complete >= 500 THEN 'rows' ELSE 'columns' END AS mode,
+  CASE WHEN c.n_complete >= 500 THEN {list(POINT_COVARIATES)} ELSE CAST({kept} AS VARCHAR[]) END AS kept_features
+FROM r, c WHERE c.n_complete < 500 OR r.is_complete
+"""
+
+
+# Complete rows when there are at least 500 of them, else every row with only the complete covariates.
+COMPLETE_CASES_SQL = _complete_cases_sql()

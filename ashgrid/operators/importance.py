@@ -203,3 +203,17 @@ JOIN_DISPLAY_NAMES_SQL = """
 SELECT f.feature, coalesce(n.display_name, f.feature) AS display_name, n.unit
 FROM (SELECT DISTINCT feature FROM importance_scores) f LEFT JOIN feature_names n ON n.feature = f.feature
 """
+
+
+def _imputation_needs_sql() -> str:
+    from ashgrid.operators.profile import MISSING_PROFILE_SQL
+
+    return f"""WITH {_CONSENSUS},
+m AS ({MISSING_PROFILE_SQL})
+SELECT cs.run_id, cs.feature, cs.rank, m.missing_count, m.missing_pct
+FROM cs JOIN m ON m."column" = cs.feature WHERE cs.rank <= 30 AND m.missing_count > 0
+"""
+
+
+# The 30 best-ranked features of each run that have missing values in the main points.
+IMPUTATION_NEEDS_SQL = _imputation_needs_sql()

@@ -241,3 +241,13 @@ BINARY_CONTRAST_SQL = """
 WITH r AS (SELECT point_id, fire_year, CASE WHEN sbs = 'mod' THEN 'moderate' ELSE sbs END AS label FROM burn_points)
 SELECT point_id, fire_year, label, CAST(label = 'high' AS INTEGER) AS target FROM r WHERE label IN ('moderate', 'high')
 """
+
+# Numeric columns of the point table minus the excluded names (lower-cased) and the id, in code-point order.
+DISCOVER_FEATURES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY column_name COLLATE C) - 1 AS INTEGER) AS position, column_name AS feature
+FROM information_schema.columns
+WHERE table_name = 'burn_points' AND column_name <> 'point_id'
+  AND lower(column_name) NOT IN ({", ".join(repr(e) for e in EXCLUDED_FEATURE_NAMES)})
+  AND (data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE', 'REAL')
+       OR data_type LIKE 'DECIMAL%')
+"""

@@ -52,6 +52,12 @@ CASES = {
     "group_metric_summary": (jobs.group_metric_summary, metrics.GROUP_METRIC_SUMMARY_SQL),
     "score_histogram": (jobs.score_histogram, metrics.SCORE_HISTOGRAM_SQL),
     "score_box_stats": (jobs.score_box_stats, search_results.SCORE_BOX_STATS_SQL),
+    "model_matrix": (jobs.model_matrix, cleaning.MODEL_MATRIX_SQL),
+    "standardize": (jobs.standardize, cleaning.STANDARDIZE_SQL),
+    "trim_percentiles": (jobs.trim_percentiles, cleaning.TRIM_PERCENTILES_SQL),
+    "complete_cases": (jobs.complete_cases, cleaning.COMPLETE_CASES_SQL),
+    "discover_features": (jobs.discover_features, samples.DISCOVER_FEATURES_SQL),
+    "imputation_needs": (jobs.imputation_needs, importance.IMPUTATION_NEEDS_SQL),
 }
 
 
