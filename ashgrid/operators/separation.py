@@ -268,3 +268,56 @@ pq AS (SELECT feature, da / sum(da) OVER (PARTITION BY feature) AS p, db / sum(d
 SELECT feature, sqrt(greatest(sum(p * ln(p / ((p + q) / 2)) + q * ln(q / ((p + q) / 2))) / 2, 0)) AS js
 FROM pq GROUP BY feature
 """
+
+# Nine separation statistics per covariate, ranked by KS statistic (ties by name in byte order).
+CLASS_SEPARATION_REPORT_SQL = f"""
+WITH ks AS ({KS_TWO_SAMPLE_SQL}), cd AS ({COHENS_D_SQL}), ov AS ({OVERLAP_COEFFICIENT_SQL}), js AS ({JS_DISTANCE_SQL})
+SELECT ks.feature, ks.ks_stat, ks.ks_p, cd.d AS cohens_d, ov.overlap, js.js AS js_divergence,
+  cd.mean_a AS mod_mean, cd.mean_b AS high_mean, cd.sd_a AS mod_std, cd.sd_b AS high_std,
+  CAST(row_number() OVER (ORDER BY ks.ks_stat DESC, ks.feature COLLATE C) AS INTEGER) AS rank
+FROM ks JOIN cd USING (feature) LEFT JOIN ov USING (feature) LEFT JOIN js USING (feature)
+"""
+
+# One summary row over the separation report.
+SEPARATION_SUMMARY_SQL = f"""
+WITH r AS ({CLASS_SEPARATION_REPORT_SQL})
+SELECT CAST(count(*) AS BIGINT) AS n_features, avg(overlap) AS mean_overlap, avg(ks_stat) AS mean_ks,
+  list(feature ORDER BY ks_stat DESC, feature COLLATE C)[1:3] AS best_features,
+  list(feature ORDER BY ks_stat ASC, feature COLLATE C)[1:3] AS worst_features,
+  avg(overlap) > 0.5 AS poor_separation
+FROM r
+"""
+
+
+def _class_kde_sql() -> str:
+    return f"""
+WITH {_values_cte()},
+b AS (SELECT feature, quantile_cont(value, 0.01) AS lower, quantile_cont(value, 0.99) AS upper FROM v GROUP BY feature),
+t AS (SELECT v.feature, v.label, v.value FROM v JOIN b USING (feature) WHERE v.value BETWEEN b.lower AND b.upper),
+g AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM t GROUP BY feature),
+s AS (SELECT feature, label, count(*) AS n, stddev_samp(value) * pow(count(*), -0.2) AS h FROM t
+      GROUP BY feature, label HAVING count(DISTINCT value) >= 2),
+x AS (SELECT g.feature, p.point, CASE WHEN p.point = 199 THEN g.hi ELSE g.lo + p.point * ((g.hi - g.lo) / 199) END AS x
+      FROM g, range(0, 200) p(point))
+SELECT s.feature, s.label AS class, CAST(x.point AS INTEGER) AS point, x.x,
+  sum(exp(-0.5 * ((x.x - t.value) / s.h) * ((x.x - t.value) / s.h)) / (s.h * sqrt(2 * pi()))) / s.n AS density
+FROM s JOIN x USING (feature) JOIN t ON t.feature = s.feature AND t.label = s.label
+GROUP BY s.feature, s.label, x.point, x.x, s.n
+"""
+
+
+# Gaussian kernel densities of the trimmed values per class on 200 shared grid points.
+CLASS_KDE_SQL = _class_kde_sql()
+
+# Pointwise minimum of the two class densities and its trapezoid area per covariate.
+KDE_OVERLAP_SQL = f"""
+WITH k AS ({CLASS_KDE_SQL}),
+p AS (SELECT feature, point, x, max(density) FILTER (WHERE class = 'moderate') AS density_a,
+        max(density) FILTER (WHERE class = 'high') AS density_b FROM k GROUP BY feature, point, x),
+q AS (SELECT *, least(density_a, density_b) AS shared FROM p WHERE density_a IS NOT NULL AND density_b IS NOT NULL),
+a AS (SELECT feature, sum(seg) AS area FROM (
+        SELECT feature, (shared + lead(shared) OVER w) / 2 * (lead(x) OVER w - x) AS seg FROM q
+        WINDOW w AS (PARTITION BY feature ORDER BY point)) GROUP BY feature)
+SELECT q.feature, CAST(q.point AS INTEGER) AS point, q.x, q.density_a, q.density_b, q.shared, a.area
+FROM q JOIN a USING (feature)
+"""

@@ -58,6 +58,10 @@ CASES = {
     "complete_cases": (jobs.complete_cases, cleaning.COMPLETE_CASES_SQL),
     "discover_features": (jobs.discover_features, samples.DISCOVER_FEATURES_SQL),
     "imputation_needs": (jobs.imputation_needs, importance.IMPUTATION_NEEDS_SQL),
+    "class_separation_report": (jobs.class_separation_report, separation.CLASS_SEPARATION_REPORT_SQL),
+    "separation_summary": (jobs.separation_summary, separation.SEPARATION_SUMMARY_SQL),
+    "class_kde": (jobs.class_kde, separation.CLASS_KDE_SQL),
+    "kde_overlap": (jobs.kde_overlap, separation.KDE_OVERLAP_SQL),
 }
 
 
