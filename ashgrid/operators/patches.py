@@ -31,16 +31,20 @@ def is_index_shard():
     return F.col("shard").startswith("patches_cov_")
 
 
-def record_problems(patches: DataFrame, pixels: int = PATCH_PIXELS) -> DataFrame:
-    """Per record: the names of missing or short required fields (empty when valid)."""
+def problems_of_record(pixels: int = PATCH_PIXELS):
+    """Column: the names of a record's missing or short required fields (empty when valid)."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in ("sbs", "source", "fire_year")]
     for b in PATCH_BANDS:
         checks.append(F.when(F.col(b).isNull(), F.lit(f"missing:{b}")).when(F.size(b) != pixels, F.lit(f"short:{b}")))
     for b in PATCH_INDEX_BANDS:
         checks.append(F.when(is_index_shard() & F.col(b).isNull(), F.lit(f"missing:{b}"))
                       .when(is_index_shard() & (F.size(b) != pixels), F.lit(f"short:{b}")))
-    problems = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return patches.select("record_id", "shard", "record_index", problems.alias("problems"))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def record_problems(patches: DataFrame, pixels: int = PATCH_PIXELS) -> DataFrame:
+    """Per record: the names of missing or short required fields (empty when valid)."""
+    return patches.select("record_id", "shard", "record_index", problems_of_record(pixels).alias("problems"))
 
 
 def quarantined_records(patches: DataFrame) -> DataFrame:
@@ -50,8 +54,8 @@ def quarantined_records(patches: DataFrame) -> DataFrame:
 
 def record_shard_validation(patches: DataFrame) -> DataFrame:
     """Per shard: fire, totals, valid records, class and provenance counts, index-band presence."""
-    p = record_problems(patches).select("record_id", (F.size("problems") == 0).alias("_valid"))
-    j = patches.join(p, "record_id")
+    # Validity is a column of the same scan: the record arrays are never shuffled.
+    j = patches.withColumn("_valid", F.size(problems_of_record()) == 0)
     lab = alias_label("sbs")
     idx_present = _all([F.col(b).isNotNull() for b in PATCH_INDEX_BANDS])
     return j.groupBy("shard").agg(
@@ -139,18 +143,21 @@ def patch_features(patches: DataFrame, pixels: int = PATCH_PIXELS) -> DataFrame:
     return rows.select("record_id", "s.*")
 
 
+def bad_bands_of_tile(bands=MODEL_FEATURES):
+    """Column: the bands of a tile whose length is not h*w (NULL bands are allowed)."""
+    hw = F.col("h") * F.col("w")
+    return F.filter(F.array(*[F.when(F.col(b).isNotNull() & (F.size(b) != hw), F.lit(b)) for b in bands]),
+                    lambda x: x.isNotNull())
+
+
 def tile_problems(tiles: DataFrame, bands=MODEL_FEATURES) -> DataFrame:
     """Per tile: the bands whose length is not h*w (NULL bands are allowed)."""
-    hw = F.col("h") * F.col("w")
-    bad = F.filter(F.array(*[F.when(F.col(b).isNotNull() & (F.size(b) != hw), F.lit(b)) for b in bands]),
-                   lambda x: x.isNotNull())
-    return tiles.select("tile_id", bad.alias("bad_bands"))
+    return tiles.select("tile_id", bad_bands_of_tile(bands).alias("bad_bands"))
 
 
 def pixel_table(tiles: DataFrame, bands=MODEL_FEATURES) -> DataFrame:
     """One row per pixel of every well-formed tile, with its covariates in model order."""
-    ok = tile_problems(tiles, bands).where(F.size("bad_bands") == 0).select("tile_id")
-    t = tiles.join(ok, "tile_id", "left_semi")
+    t = tiles.where(F.size(bad_bands_of_tile(bands)) == 0)
     hw = F.col("h") * F.col("w")
     # A NULL band becomes h*w NULLs so that zipping keeps every pixel.
     padded = [F.coalesce(F.col(b).cast("array<float>"), F.array_repeat(F.lit(None).cast("float"), hw)).alias(f"b{i}")

@@ -134,8 +134,8 @@ def search_forest(matrix: DataFrame, configs: list[dict], cv: int = 5, seed: int
     split = holdout_split(matrix, seed=seed)
     train = materialize(split.where(F.col("part") == "train").drop("part"))
     test = split.where(F.col("part") == "test").drop("part")
-    folds = materialize(stratified_kfold(train, k=cv, seed=seed).select("id", "fold"))
-    data = materialize(train.join(folds, "id"))
+    # The fold is a column of the training rows themselves: no join back to them.
+    data = materialize(stratified_kfold(train, k=cv, seed=seed))
 
     counts = training_counts(data, "fold", list(range(cv)))
     n_features = len(data.select("features").first()[0])
@@ -191,8 +191,7 @@ def learning_curve(matrix: DataFrame, preset: ModelPreset, cv: int = 5, fraction
     """
     spark = matrix.sparkSession
     fractions = fractions or [round(0.1 * i, 1) for i in range(1, 11)]
-    folds = materialize(stratified_kfold(matrix.select("id", "label"), k=cv, seed=seed).select("id", "fold"))
-    data = materialize(matrix.select("id", "label", "label_code", "features").join(folds, "id"))
+    data = materialize(stratified_kfold(matrix.select("id", "label", "label_code", "features"), k=cv, seed=seed))
 
     def one(f):
         tr = data.where(F.col("fold") != f)

@@ -153,8 +153,8 @@ def cross_validate(matrix: DataFrame, preset: ModelPreset, k: int = 10, seed: in
     models' transforms, never the fits.
     """
     base = matrix.select("id", "fire_year", "label", "label_code", "features")
-    assigned = folds if folds is not None else materialize(stratified_kfold(base, k=k, seed=seed).select("id", "fold"))
-    data = materialize(base.join(assigned, "id"))
+    # A shared assignment is joined once; otherwise the fold is computed on the rows themselves.
+    data = materialize(base.join(folds, "id") if folds is not None else stratified_kfold(base, k=k, seed=seed))
     n_features = len(data.select("features").first()[0])
     counts = training_counts(data, "fold", list(range(k)))
 
