@@ -676,6 +676,7 @@ def select_top_features(spark, d):
 def contrast_importance(spark, d):
     bp = _t(spark, d, "burn_points")
     feats = covariate_columns(bp) + ["latitude", "longitude"]
-    rows = samples.binary_contrast(bp).select("point_id", F.col("target").alias("label_code"))
-    data = bp.join(rows, "point_id").withColumnRenamed("point_id", "id")
+    # The target is a column of the same scan; the point rows are not joined back to themselves.
+    rows = samples.binary_contrast(bp, keep=["point_id", *feats])
+    data = rows.select(F.col("point_id").alias("id"), *[F.col(f"`{c}`") for c in feats], F.col("target").alias("label_code"))
     return importance_jobs.contrast_importance(data, feats, budget(STANDALONE_FOREST))

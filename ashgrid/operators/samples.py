@@ -150,11 +150,13 @@ def encode_alphabetical(samples: DataFrame, label_col: str = "label") -> DataFra
     return counts.select("label", (F.row_number().over(w) - 1).cast("int").alias("code"), "n")
 
 
-def binary_contrast(main: DataFrame, negative: str = "moderate", positive: str = "high") -> DataFrame:
+def binary_contrast(main: DataFrame, negative: str = "moderate", positive: str = "high",
+                    keep=("point_id", "fire_year")) -> DataFrame:
+    """Rows of the two classes with label and a 0/1 target (1 for ``positive``), plus the ``keep`` columns."""
     lab = strict_label("sbs", (negative, positive))
     return (
         main.where(F.col("sbs").isin(accepted_raw_labels((negative, positive))))
-        .select("point_id", "fire_year", lab.alias("label"))
+        .select(*[F.col(f"`{c}`") for c in keep], lab.alias("label"))
         .where(F.col("label").isNotNull())
         .withColumn("target", (F.col("label") == F.lit(positive)).cast("int"))
     )
