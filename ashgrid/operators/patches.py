@@ -205,3 +205,41 @@ SELECT shard, regexp_extract(shard, '^patches_(?:cov_)?(.+?)_p[0-9]+_[0-9]+\\.tf
   bool_and({_INDEX_PRESENT}) AS has_patch_indices
 FROM patches GROUP BY shard
 """
+
+_BAND_LIST = ", ".join(PATCH_BANDS)
+
+# One row per valid record and pixel: row, column and the 12 band values at that pixel.
+ASSEMBLE_PATCH_SQL = f"""
+WITH v AS (SELECT record_id, {_BAND_LIST} FROM patches WHERE {_BANDS_OK}),
+p AS (SELECT v.*, unnest(range(0, 1089)) AS i FROM v)
+SELECT record_id, CAST(i AS INTEGER) AS pixel, CAST(i // 33 AS INTEGER) AS "row", CAST(i % 33 AS INTEGER) AS col,
+  [{", ".join(f"{b}[i + 1]" for b in PATCH_BANDS)}] AS bands
+FROM p
+"""
+
+# Per band: count, mean, population std and scale over every pixel of the valid records.
+NORMALIZE_PATCHES_SQL = f"""
+WITH v AS (SELECT record_id, {_BAND_LIST} FROM patches WHERE {_BANDS_OK}),
+u AS (UNPIVOT v ON {_BAND_LIST} INTO NAME band VALUE arr),
+x AS (SELECT band, CAST(unnest(arr) AS DOUBLE) AS x FROM u)
+SELECT band, CAST(count(*) AS BIGINT) AS n, avg(x) AS mean, stddev_pop(x) AS std, stddev_pop(x) + 1e-8 AS scale
+FROM x GROUP BY band
+"""
+
+# Per valid record and band (index bands only when complete): mean, population std, max and centre pixel.
+PATCH_FEATURES_SQL = f"""
+WITH v AS (SELECT record_id, {_BAND_LIST}, {", ".join(PATCH_INDEX_BANDS)} FROM patches WHERE {_BANDS_OK}),
+u AS (UNPIVOT v ON {_BAND_LIST}, {", ".join(PATCH_INDEX_BANDS)} INTO NAME band VALUE arr)
+SELECT record_id, band, list_aggregate(arr, 'avg') AS mean, list_aggregate(arr, 'stddev_pop') AS std,
+  CAST(list_max(arr) AS DOUBLE) AS max, CAST(arr[545] AS DOUBLE) AS centre
+FROM u WHERE len(arr) = 1089
+"""
+
+# One row per pixel of each tile whose non-NULL bands all hold h*w values; a NULL band gives NULL.
+PIXEL_TABLE_SQL = f"""
+WITH t AS (SELECT * FROM raster_tiles WHERE {" AND ".join(f"({b} IS NULL OR len({b}) = h * w)" for b in MODEL_FEATURES)}),
+p AS (SELECT t.*, unnest(range(0, h * w)) AS i FROM t)
+SELECT tile_id, CAST(i AS INTEGER) AS pixel, CAST(i // w AS INTEGER) AS "row", CAST(i % w AS INTEGER) AS col,
+  [{", ".join(f"CAST({b}[i + 1] AS FLOAT)" for b in MODEL_FEATURES)}] AS features
+FROM p
+"""

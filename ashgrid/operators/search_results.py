@@ -165,3 +165,15 @@ SELECT sweep, model, n, q1, median, q3, iqr, whisker_low, whisker_high,
   list_sort(list_filter(vals, lambda x: x < whisker_low OR x > whisker_high)) AS outliers, mean, min, max
 FROM w
 """
+
+# Model -> kappa per sweep, feature set and fold, and a NULL-fold row of each model's mean over its folds.
+FOLD_MODEL_MATRIX_SQL = """
+WITH d AS (SELECT * FROM fold_scores QUALIFY row_number() OVER (PARTITION BY sweep, config_label, fold ORDER BY score_id) = 1),
+c AS (SELECT sweep, feature_set, fold, model, avg(kappa) AS kappa FROM d WHERE kappa IS NOT NULL GROUP BY 1, 2, 3, 4),
+m AS (SELECT sweep, feature_set, model, avg(kappa) AS kappa FROM c GROUP BY 1, 2, 3)
+SELECT sweep, feature_set, CAST(fold AS INTEGER) AS fold, map_from_entries(list((model, kappa) ORDER BY model)) AS kappas
+FROM c GROUP BY 1, 2, 3
+UNION ALL
+SELECT sweep, feature_set, CAST(NULL AS INTEGER) AS fold, map_from_entries(list((model, kappa) ORDER BY model)) AS kappas
+FROM m GROUP BY 1, 2
+"""

@@ -62,6 +62,11 @@ CASES = {
     "separation_summary": (jobs.separation_summary, separation.SEPARATION_SUMMARY_SQL),
     "class_kde": (jobs.class_kde, separation.CLASS_KDE_SQL),
     "kde_overlap": (jobs.kde_overlap, separation.KDE_OVERLAP_SQL),
+    "assemble_patch": (jobs.assemble_patch, patches.ASSEMBLE_PATCH_SQL),
+    "normalize_patches": (jobs.normalize_patches, patches.NORMALIZE_PATCHES_SQL),
+    "patch_features": (jobs.patch_features, patches.PATCH_FEATURES_SQL),
+    "pixel_table": (jobs.pixel_table, patches.PIXEL_TABLE_SQL),
+    "fold_model_matrix": (jobs.fold_model_matrix, search_results.FOLD_MODEL_MATRIX_SQL),
 }
 
 
