@@ -61,14 +61,18 @@ def column_medians(df: DataFrame, features: list[str]) -> DataFrame:
 
     One row per feature: feature, median (NULL if the column has no value), n_filled.
     """
+    # One pass counts the rows and the missing values per feature (one small row); the
+    # largest number of values of any feature then sizes the exact median step.
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(is_missing(_q(c))).alias(c) for c in features]).first()
+    largest = max([counts["_rows"] - counts[c] for c in features], default=0)
     lf = long_form(df, [], features, missing_to_null) if features else None
-    medians = exact_percentiles(lf, ["feature"], "value", [0.5]).select("feature", F.col("value").alias("median"))
-    missing = df.agg(*[F.count_if(is_missing(_q(c))).alias(c) for c in features])
-    missing = missing.unpivot([], features, "feature", "n_filled")
-    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(features)], "_pos int, feature string")
+    medians = exact_percentiles(lf, ["feature"], "value", [0.5], largest=largest).select(
+        "feature", F.col("value").alias("median"))
+    names = df.sparkSession.createDataFrame([(i, c, int(counts[c])) for i, c in enumerate(features)],
+                                            "_pos int, feature string, n_filled bigint")
     return (
-        F.broadcast(names).join(missing, "feature", "left").join(medians, "feature", "left")
-        .select("_pos", "feature", "median", F.col("n_filled").cast("bigint").alias("n_filled"))
+        F.broadcast(names).join(medians, "feature", "left")
+        .select("_pos", "feature", "median", "n_filled")
         .orderBy("_pos").drop("_pos")
     )
 

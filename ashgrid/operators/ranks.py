@@ -81,14 +81,17 @@ def running_totals(dv: DataFrame, keys: list[str], order_col: str, weights: list
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                      bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                      bucket_rows: int = BUCKET_ROWS, largest: int | None = None) -> DataFrame:
     """Percentiles by linear interpolation between order statistics at p*(n-1).
 
     NULL values are ignored (convert NaN to NULL first).  Returns one row per
     key present and probability: keys..., ``p``, ``n``, ``value``.
+    ``largest`` is the most non-NULL values of any key when the caller knows
+    it (or an upper bound); otherwise it is counted.
     """
     present = df.where(F.col(value).isNotNull())
-    largest = present.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest is None:
+        largest = present.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest <= bucket_rows:
         # At most bucket_rows values per key (checked): the exact percentile
         # aggregate holds at most that many (value, count) pairs per key.
