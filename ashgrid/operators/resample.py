@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from ashgrid.functions.hashing import seeded_bigint, seeded_uniform
 from ashgrid.operators.ranks import positions
 from ashgrid.presets import SEED
+from ashgrid.session import checkpoint_dir
 
 # Largest query set broadcast to the neighbour scan (rows x features floats).
 MAX_QUERY_ROWS = 200_000
@@ -150,13 +151,19 @@ def smote(matrix: DataFrame, target: int | None = 700, k: int = 5, seed: int = S
     n_min = minority.count()
     border = None
     if borderline:
-        border = border_rows(base, minority_code, m_neighbors) if n_min else None
+        if n_min:
+            # The border ids feed the flag, the seed choice and a count: search once and keep
+            # the result in the shared checkpoint folder.
+            checkpoint_dir(matrix.sparkSession)
+            border = border_rows(base, minority_code, m_neighbors).checkpoint(eager=True)
 
     def finish(extra: DataFrame | None) -> DataFrame:
         out = base
         if borderline:
             flag = border.withColumn("border", F.lit(True)) if border is not None else None
-            out = out.join(F.broadcast(flag), "id", "left") if flag is not None else out.withColumn("border", F.lit(None))
+            # The border set grows with the minority class: no broadcast hint, the checkpoint's
+            # size decides the join strategy.
+            out = out.join(flag, "id", "left") if flag is not None else out.withColumn("border", F.lit(None))
             out = out.withColumn("border", F.when(F.col("label_code") == minority_code,
                                                   F.coalesce(F.col("border"), F.lit(False))).otherwise(F.lit(False)))
         if extra is not None:
@@ -178,10 +185,12 @@ def smote(matrix: DataFrame, target: int | None = 700, k: int = 5, seed: int = S
         F.floor(seeded_uniform("id", "smote-x", seed) * n_seeds).cast("bigint").alias("_pos"),
         (F.floor(seeded_uniform("id", "smote-nn", seed) * kk) + 1).cast("int").alias("rank"),
         seeded_uniform("id", "smote-gap", seed).alias("_u"))
-    # Seeds, neighbours and minority rows are bounded by the target: broadcast.
-    x = draws.join(F.broadcast(ranked_seeds.select("_pos", F.col("id").alias("query_id"), F.col("features").alias("_x"))), "_pos")
-    xy = x.join(F.broadcast(nn.select("query_id", "rank", "ref_id")), ["query_id", "rank"])
-    xy = xy.join(F.broadcast(minority.select(F.col("id").alias("ref_id"), F.col("features").alias("_y"))), "ref_id")
+    # Seeds, neighbours and minority rows are fewer than the target (growth applies only then):
+    # broadcast while that stays within the broadcast limit, else plain shuffled joins.
+    small = F.broadcast if n_min <= MAX_QUERY_ROWS else (lambda df: df)
+    x = draws.join(small(ranked_seeds.select("_pos", F.col("id").alias("query_id"), F.col("features").alias("_x"))), "_pos")
+    xy = x.join(small(nn.select("query_id", "rank", "ref_id")), ["query_id", "rank"])
+    xy = xy.join(small(minority.select(F.col("id").alias("ref_id"), F.col("features").alias("_y"))), "ref_id")
     synth = F.zip_with("_x", "_y", lambda a, b: (a + F.col("_u") * (b - a)).cast("float"))
     extra = xy.select(F.lit(None).cast("bigint").alias("id"), F.lit(minority_code).cast("int").alias("label_code"),
                       synth.alias("features"), F.lit(True).alias("synthetic"))
