@@ -86,7 +86,8 @@ def score_box_stats(scores: DataFrame) -> DataFrame:
     qs = q.groupBy("sweep", "model").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = d.join(F.broadcast(qs), ["sweep", "model"])
+    # One row per sweep and model; the count of sweeps is open, so the planner picks the join.
+    j = d.join(qs, ["sweep", "model"])
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     agg = j.groupBy("sweep", "model", "q1", "median", "q3", "iqr").agg(
