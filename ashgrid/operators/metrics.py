@@ -18,22 +18,29 @@ from ashgrid.functions.numeric import equal_width_bin
 from ashgrid.presets import CLASSES, cost_matrix
 
 
-def first_logged(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+def first_logged(df: DataFrame, keys: list[str], order_col: str, keep=None) -> DataFrame:
     """One row per key: the row with the smallest ``order_col`` (the first one logged).
 
     A grouped ``min_by`` aggregates partially before the shuffle, so a key
-    logged many times never gathers its copies in one task.
+    logged many times never gathers its copies in one task.  ``keep`` names
+    the columns the caller reads (default: all); only those are scanned and
+    carried through the shuffle.
     """
     if order_col not in df.columns:
         return df.dropDuplicates(keys)
-    rest = [c for c in df.columns if c not in keys]
+    wanted = df.columns if keep is None else [c for c in df.columns if c in set(keep)]
+    rest = [c for c in wanted if c not in keys]
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order_col)).alias("_r"))
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def dedup_predictions(pred: DataFrame, keys=("run_id", "point_id")) -> DataFrame:
-    """One row per (run, point): a retried writer logs a point again; the first log counts."""
-    return first_logged(pred, list(keys), "pred_id")
+def dedup_predictions(pred: DataFrame, keys=("run_id", "point_id"), keep=None) -> DataFrame:
+    """One row per (run, point): a retried writer logs a point again; the first log counts.
+
+    ``keep`` lists the columns needed downstream, so that the probability
+    arrays and timestamps are not shuffled when only labels are counted.
+    """
+    return first_logged(pred, list(keys), "pred_id", keep)
 
 
 def _class_pairs(classes=CLASSES):
@@ -56,13 +63,13 @@ def confusion_cells(pred: DataFrame, by: list[str], label_col: str = "sbs", pred
 
 
 def confusion_matrix(pred: DataFrame, by=("run_id",), classes=CLASSES) -> DataFrame:
-    cells = confusion_cells(dedup_predictions(pred), list(by), classes=classes)
+    cells = confusion_cells(dedup_predictions(pred, keep=[*by, "sbs", "predicted"]), list(by), classes=classes)
     return cells.drop("_ti", "_pi")
 
 
 def confusion_normalized(pred: DataFrame, by=("run_id",), classes=CLASSES) -> DataFrame:
     by = list(by)
-    cells = confusion_cells(dedup_predictions(pred), by, classes=classes)
+    cells = confusion_cells(dedup_predictions(pred, keep=[*by, "sbs", "predicted"]), by, classes=classes)
     row_total = F.sum("n").over(Window.partitionBy(*by, "label"))
     share = F.try_divide(F.col("n").cast("double"), row_total)
     cells = cells.withColumn("share", F.when(row_total > 0, share))
@@ -113,7 +120,7 @@ def class_scores_from_cells(cells: DataFrame, by: list[str]) -> DataFrame:
 
 def pooled_scores(pred: DataFrame, by=("run_id",)) -> DataFrame:
     by = list(by)
-    d = dedup_predictions(pred)
+    d = dedup_predictions(pred, keep=[*by, "model", "sbs", "predicted"])
     cells = confusion_cells(d, by)
     models = d.groupBy(*by).agg(F.min("model").alias("model"))
     s = scores_from_cells(cells, by)
@@ -122,14 +129,14 @@ def pooled_scores(pred: DataFrame, by=("run_id",)) -> DataFrame:
 
 def class_metrics(pred: DataFrame, by=("run_id",)) -> DataFrame:
     by = list(by)
-    cells = confusion_cells(dedup_predictions(pred), by)
+    cells = confusion_cells(dedup_predictions(pred, keep=[*by, "sbs", "predicted"]), by)
     return class_scores_from_cells(cells, by).drop("_ti")
 
 
 def classification_report(pred: DataFrame, by=("run_id",)) -> DataFrame:
     """Per-class rows, then macro avg, weighted avg and accuracy rows per key."""
     by = list(by)
-    cells = confusion_cells(dedup_predictions(pred), by)
+    cells = confusion_cells(dedup_predictions(pred, keep=[*by, "sbs", "predicted"]), by)
     cls = class_scores_from_cells(cells, by)
     overall = scores_from_cells(cells, by)
     tot = F.sum("support")
@@ -162,7 +169,8 @@ def group_metrics_from_cells(cells: DataFrame, by: list[str], classes=CLASSES) -
 def per_group_metrics(pred: DataFrame, group_col: str = "fire_year", by=("run_id",), holdout: bool = False,
                       min_rows: int = 10) -> DataFrame:
     by = list(by)
-    d = dedup_predictions(pred).where(F.col(group_col).isNotNull()).withColumnRenamed(group_col, "fire")
+    d = dedup_predictions(pred, keep=[*by, group_col, "sbs", "predicted"])
+    d = d.where(F.col(group_col).isNotNull()).withColumnRenamed(group_col, "fire")
     cells = confusion_cells(d, [*by, "fire"])
     out = group_metrics_from_cells(cells, [*by, "fire"])
     if holdout:
@@ -234,7 +242,7 @@ def score_tiers(groups: DataFrame, by=("run_id",), bounds=(0.3, 0.5, 0.65), clos
 def error_breakdown(pred: DataFrame, true_class: str = "moderate", by=("run_id",), classes=CLASSES) -> DataFrame:
     """Where the points of one true class go, in percent of that class."""
     by = list(by)
-    d = dedup_predictions(pred).where(F.col("sbs") == true_class)
+    d = dedup_predictions(pred, keep=[*by, "model", "sbs", "predicted"]).where(F.col("sbs") == true_class)
     agg = d.groupBy(*by).agg(
         F.min("model").alias("model"), F.count(F.lit(1)).cast("bigint").alias("n_true"),
         *[F.count_if(F.col("predicted") == k).alias(f"_c_{k}") for k in classes])
@@ -245,7 +253,7 @@ def error_breakdown(pred: DataFrame, true_class: str = "moderate", by=("run_id",
 def cost_weighted_loss(pred: DataFrame, by=("run_id",), classes=CLASSES, eps: float = 1e-7) -> DataFrame:
     """Mean cost-weighted cross-entropy and plain cross-entropy of the logged probabilities."""
     by = list(by)
-    d = dedup_predictions(pred).where(F.col("probability").isNotNull())
+    d = dedup_predictions(pred, keep=[*by, "sbs", "probability"]).where(F.col("probability").isNotNull())
     cm = cost_matrix(classes)
     # Weight row of the true class: 1 on the true class, its costs elsewhere.
     wrows = F.array(*[F.array(*[F.lit(1.0 if i == j else cm[i][j]) for j in range(len(classes))]) for i in range(len(classes))])
