@@ -17,11 +17,11 @@ from ashgrid.presets import COMPOSITE_WEIGHTS
 CONFIG = ["sweep", "config_label"]
 
 
-def dedup_folds(scores: DataFrame) -> DataFrame:
-    """One row per (sweep, configuration, fold): the first one logged."""
+def dedup_folds(scores: DataFrame, keep=None) -> DataFrame:
+    """One row per (sweep, configuration, fold): the first one logged (``keep``: the columns read)."""
     from ashgrid.operators.metrics import first_logged
 
-    return first_logged(scores, ["sweep", "config_label", "fold"], "score_id")
+    return first_logged(scores, ["sweep", "config_label", "fold"], "score_id", keep)
 
 
 def _ordered(values: str):
@@ -32,7 +32,7 @@ def _ordered(values: str):
 
 def fold_summary(scores: DataFrame) -> DataFrame:
     """Mean, population std, extremes and ordered lists of fold kappa and high recall."""
-    d = dedup_folds(scores)
+    d = dedup_folds(scores, keep=["model", "dataset", "feature_set", "kappa", "high_recall", "error"])
     ok = F.col("kappa").isNotNull()
     k = F.when(ok, F.col("kappa"))
     r = F.when(ok, F.col("high_recall"))
@@ -68,7 +68,7 @@ def leaderboard(scores: DataFrame, tiers=(0.50, 0.55, 0.60)) -> DataFrame:
 
 def fold_model_matrix(scores: DataFrame) -> DataFrame:
     """Per sweep, feature set and fold: model -> kappa; plus a NULL-fold row of model means."""
-    d = dedup_folds(scores).where(F.col("kappa").isNotNull())
+    d = dedup_folds(scores, keep=["model", "feature_set", "kappa"]).where(F.col("kappa").isNotNull())
     cell = d.groupBy("sweep", "feature_set", "fold", "model").agg(F.avg("kappa").alias("kappa"))
     folds = cell.groupBy("sweep", "feature_set", "fold").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("model", "kappa")))).alias("kappas"))
@@ -81,7 +81,8 @@ def fold_model_matrix(scores: DataFrame) -> DataFrame:
 
 def score_box_stats(scores: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers, outliers, mean and extremes of fold kappas per sweep and model."""
-    d = dedup_folds(scores).where(F.col("kappa").isNotNull()).select("sweep", "model", F.col("kappa").cast("double"))
+    d = dedup_folds(scores, keep=["model", "kappa"]).where(F.col("kappa").isNotNull()).select(
+        "sweep", "model", F.col("kappa").cast("double"))
     q = exact_percentiles(d, ["sweep", "model"], "kappa", [0.25, 0.5, 0.75])
     qs = q.groupBy("sweep", "model").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
