@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrid.functions.categories import categorize_feature
-from ashgrid.functions.labels import alias_label, label_code
+from ashgrid.functions.labels import alias_label, decode_label, label_code
 from ashgrid.operators import cleaning, importance, metrics, patches, profile, resample, samples, search_results
 from ashgrid.operators import separation, splits
 from ashgrid.operators.learners import scaled_preset
@@ -246,6 +246,11 @@ def dataset_totals(spark, d):
     return patches.dataset_totals(_t(spark, d, "patches"))
 
 
+def shard_quarantine(spark, d):
+    """The invalid patch records, each with the fields that make it invalid."""
+    return patches.quarantined_records(_t(spark, d, "patches"))
+
+
 def assemble_patch(spark, d):
     return patches.assemble_patch(_t(spark, d, "patches"))
 
@@ -400,6 +405,13 @@ def stratified_kfold(spark, d):
     return splits.stratified_kfold(_samples(spark, d).select("id", "label")).select("id", "label", "fold")
 
 
+def fold_class_weights(spark, d):
+    """Balanced class weights of the training part of every stratified ten-fold split."""
+    folds = splits.stratified_kfold(_samples(spark, d).select("id", "label", "label_code"), k=10)
+    return profile.fold_class_weights(folds, "fold", "label_code").select(
+        F.col("fold").cast("int").alias("fold"), decode_label("label_code").alias("label"), "n_class", "weight")
+
+
 def leave_group_out_folds(spark, d):
     return splits.leave_group_out_folds(_samples(spark, d))
 

@@ -243,3 +243,15 @@ SELECT tile_id, CAST(i AS INTEGER) AS pixel, CAST(i // w AS INTEGER) AS "row", C
   [{", ".join(f"CAST({b}[i + 1] AS FLOAT)" for b in MODEL_FEATURES)}] AS features
 FROM p
 """
+
+# Invalid records and their problems: missing metadata, missing or short bands (index bands only in cov shards).
+_PROBLEM_CHECKS = ", ".join(
+    [f"CASE WHEN {c} IS NULL THEN 'missing:{c}' END" for c in ("sbs", "source", "fire_year")]
+    + [f"CASE WHEN {b} IS NULL THEN 'missing:{b}' WHEN len({b}) <> 1089 THEN 'short:{b}' END" for b in PATCH_BANDS]
+    + [f"CASE WHEN starts_with(shard, 'patches_cov_') AND {b} IS NULL THEN 'missing:{b}' "
+       f"WHEN starts_with(shard, 'patches_cov_') AND len({b}) <> 1089 THEN 'short:{b}' END" for b in PATCH_INDEX_BANDS])
+SHARD_QUARANTINE_SQL = f"""
+WITH p AS (SELECT record_id, shard, record_index, list_filter([{_PROBLEM_CHECKS}], lambda x: x IS NOT NULL) AS problems
+           FROM patches)
+SELECT * FROM p WHERE len(problems) > 0
+"""

@@ -104,7 +104,7 @@ def fold_class_weights(samples: DataFrame, fold_col: str, label_col: str = "labe
              .select(fold_col, label_col, (F.col("t") - F.coalesce("c", F.lit(0))).alias("n_class")))
     cells = cells.where(F.col("n_class") > 0)
     w = Window.partitionBy(fold_col)
-    return cells.select(fold_col, label_col,
+    return cells.select(fold_col, label_col, F.col("n_class").cast("bigint").alias("n_class"),
                         (F.sum("n_class").over(w) / (F.count(F.lit(1)).over(w) * F.col("n_class"))).alias("weight"))
 
 

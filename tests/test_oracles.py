@@ -67,6 +67,7 @@ CASES = {
     "patch_features": (jobs.patch_features, patches.PATCH_FEATURES_SQL),
     "pixel_table": (jobs.pixel_table, patches.PIXEL_TABLE_SQL),
     "fold_model_matrix": (jobs.fold_model_matrix, search_results.FOLD_MODEL_MATRIX_SQL),
+    "shard_quarantine": (jobs.shard_quarantine, patches.SHARD_QUARANTINE_SQL),
 }
 
 
