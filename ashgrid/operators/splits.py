@@ -172,3 +172,58 @@ WITH s AS (
 f AS (SELECT DISTINCT fire_year AS fold FROM s WHERE fire_year IS NOT NULL)
 SELECT f.fold, s.id, CASE WHEN s.fire_year = f.fold THEN 'test' ELSE 'train' END AS role FROM f, s
 """
+
+
+# ---------------------------------------------------------------- DuckDB checks
+# Seeded draws are md5 digests, so DuckDB reproduces them exactly.
+
+def _hash_sql(id_col: str, salt: str, seed: int = SEED) -> str:
+    return f"CAST('0x' || substr(md5('{seed}:{salt}:' || CAST({id_col} AS VARCHAR)), 1, 15) AS BIGINT)"
+
+
+def _split_sql(source: str, salt: str, size: float, parts=("train", "test")) -> str:
+    """A query over ``source`` (id, label) adding ``part`` as ``stratified_split`` does."""
+    classes = list(CLASSES)
+    return f"""
+WITH s AS ({source}),
+c AS (SELECT label, count(*) AS n FROM s GROUP BY label),
+t AS (SELECT CAST(ceil({size} * sum(n) - 1e-9) AS BIGINT) AS total, sum(n) AS nn FROM c),
+e AS (SELECT c.label, c.n, t.total, t.total * c.n / t.nn AS ex, floor(t.total * c.n / t.nn) AS fl FROM c, t),
+k AS (SELECT *, row_number() OVER (ORDER BY ex - fl DESC, n DESC, coalesce(list_position({classes}, label), 99), label) AS r,
+        total - sum(fl) OVER () AS rest FROM e),
+q AS (SELECT label, fl + CASE WHEN r <= rest THEN 1 ELSE 0 END AS quota FROM k),
+p AS (SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY {_hash_sql('id', salt)}, id) - 1 AS pos FROM s)
+SELECT p.id, p.label, CASE WHEN p.pos < q.quota THEN '{parts[1]}' ELSE '{parts[0]}' END AS part FROM p JOIN q USING (label)
+"""
+
+
+def _samples_sql() -> str:
+    from ashgrid.operators.samples import LOAD_SAMPLES_SQL
+
+    return f"SELECT id, label FROM ({LOAD_SAMPLES_SQL})"
+
+
+# Positions 0..n-1 of the main points in seeded-hash order (ties by id).
+SEEDED_SHUFFLE_SQL = f"""
+SELECT point_id, CAST(row_number() OVER (ORDER BY {_hash_sql('point_id', 'shuffle')}, point_id) - 1 AS BIGINT) AS position
+FROM burn_points
+"""
+
+# 80/20 stratified split of the labelled samples; the test quota is shared by largest remainder.
+STRATIFIED_SPLIT_SQL = _split_sql(_samples_sql(), "test", 0.2)
+
+# Test part first, then a quarter of the rest as validation, both stratified.
+TRAIN_VAL_TEST_SPLIT_SQL = f"""
+WITH first AS ({STRATIFIED_SPLIT_SQL}),
+second AS ({_split_sql("SELECT id, label FROM first WHERE part = 'train'", "validation", 0.25, ("train", "validation"))})
+SELECT * FROM first WHERE part = 'test' UNION ALL SELECT * FROM second
+"""
+
+# Ten stratified folds: each class in seeded order dealt round-robin from where the previous class stopped.
+STRATIFIED_KFOLD_SQL = f"""
+WITH s AS ({_samples_sql()}),
+c AS (SELECT label, count(*) AS n, coalesce(list_position({list(CLASSES)}, label), 99) AS o FROM s GROUP BY label),
+f AS (SELECT label, coalesce(sum(n) OVER (ORDER BY o, label ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 10 AS start FROM c),
+p AS (SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY {_hash_sql('id', 'kfold')}, id) - 1 AS pos FROM s)
+SELECT p.id, p.label, CAST((f.start + p.pos) % 10 AS INTEGER) AS fold FROM p JOIN f USING (label)
+"""

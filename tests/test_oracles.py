@@ -68,6 +68,10 @@ CASES = {
     "pixel_table": (jobs.pixel_table, patches.PIXEL_TABLE_SQL),
     "fold_model_matrix": (jobs.fold_model_matrix, search_results.FOLD_MODEL_MATRIX_SQL),
     "shard_quarantine": (jobs.shard_quarantine, patches.SHARD_QUARANTINE_SQL),
+    "seeded_shuffle": (jobs.seeded_shuffle, splits.SEEDED_SHUFFLE_SQL),
+    "stratified_split": (jobs.stratified_split, splits.STRATIFIED_SPLIT_SQL),
+    "train_val_test_split": (jobs.train_val_test_split, splits.TRAIN_VAL_TEST_SPLIT_SQL),
+    "stratified_kfold": (jobs.stratified_kfold, splits.STRATIFIED_KFOLD_SQL),
 }
 
 
