@@ -227,3 +227,36 @@ f AS (SELECT label, coalesce(sum(n) OVER (ORDER BY o, label ROWS BETWEEN UNBOUND
 p AS (SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY {_hash_sql('id', 'kfold')}, id) - 1 AS pos FROM s)
 SELECT p.id, p.label, CAST((f.start + p.pos) % 10 AS INTEGER) AS fold FROM p JOIN f USING (label)
 """
+
+# Per fire at most as many unburned rows as high rows (all originals when there is no high row),
+# originals before synthetic rows, each tier in seeded order.
+MATCHED_DOWNSAMPLE_SQL = f"""
+WITH u AS (SELECT point_id AS id, fire_year, sbs, CAST(NULL AS VARCHAR) AS source FROM burn_points
+           UNION ALL SELECT buffer_id AS id, fire_year, sbs, source FROM buffer_points),
+r AS (SELECT id, fire_year, CASE WHEN lower(sbs) = 'mod' THEN 'moderate' ELSE lower(sbs) END AS label,
+        coalesce(source = 'upsampled_buffer', false) AS synthetic FROM u),
+k AS (SELECT * FROM r WHERE label IN ('unburned', 'low', 'moderate', 'high')),
+g AS (SELECT fire_year, count(*) FILTER (WHERE label = 'high') AS h, count(*) FILTER (WHERE label = 'unburned') AS un,
+        count(*) FILTER (WHERE label = 'unburned' AND NOT synthetic) AS o FROM k GROUP BY fire_year),
+q AS (SELECT fire_year, CASE WHEN h > 0 THEN least(h, un) ELSE o END AS quota FROM g),
+m AS (SELECT k.*, row_number() OVER (PARTITION BY fire_year
+        ORDER BY CAST(synthetic AS BIGINT) * 2305843009213693952 + {_hash_sql('id', 'downsample')}, id) - 1 AS pos
+      FROM k WHERE label = 'unburned')
+SELECT id, fire_year, label, synthetic FROM k WHERE label <> 'unburned'
+UNION ALL
+SELECT m.id, m.fire_year, m.label, m.synthetic FROM m JOIN q ON q.fire_year IS NOT DISTINCT FROM m.fire_year
+WHERE m.pos < q.quota
+"""
+
+# Balanced weights n_train / (K * n_class) of the training part of every stratified fold.
+FOLD_CLASS_WEIGHTS_SQL = f"""
+WITH k AS ({STRATIFIED_KFOLD_SQL}),
+per AS (SELECT fold, label, count(*) AS c FROM k GROUP BY 1, 2),
+tot AS (SELECT label, sum(c) AS t FROM per GROUP BY 1),
+cells AS (SELECT f.fold, tot.label, tot.t - coalesce(per.c, 0) AS n_class
+          FROM (SELECT DISTINCT fold FROM per) f CROSS JOIN tot
+          LEFT JOIN per ON per.fold = f.fold AND per.label = tot.label),
+x AS (SELECT * FROM cells WHERE n_class > 0)
+SELECT CAST(fold AS INTEGER) AS fold, label, CAST(n_class AS BIGINT) AS n_class,
+  sum(n_class) OVER (PARTITION BY fold) / (count(*) OVER (PARTITION BY fold) * n_class) AS weight FROM x
+"""

@@ -72,6 +72,8 @@ CASES = {
     "stratified_split": (jobs.stratified_split, splits.STRATIFIED_SPLIT_SQL),
     "train_val_test_split": (jobs.train_val_test_split, splits.TRAIN_VAL_TEST_SPLIT_SQL),
     "stratified_kfold": (jobs.stratified_kfold, splits.STRATIFIED_KFOLD_SQL),
+    "matched_downsample": (jobs.matched_downsample, splits.MATCHED_DOWNSAMPLE_SQL),
+    "fold_class_weights": (jobs.fold_class_weights, splits.FOLD_CLASS_WEIGHTS_SQL),
 }
 
 
