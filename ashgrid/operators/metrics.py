@@ -318,6 +318,22 @@ SELECT run_id, label, precision, recall,
 FROM s
 """
 
+# Per-class rows, then macro, support-weighted and accuracy rows per run; summary supports are the run's points.
+CLASSIFICATION_REPORT_SQL = f"""
+WITH cm AS ({CLASS_METRICS_SQL}),
+d AS (SELECT run_id, point_id, sbs, predicted FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1)),
+a AS (SELECT run_id, count(*) AS n, count(*) FILTER (WHERE sbs = predicted) AS correct FROM d GROUP BY run_id)
+SELECT run_id, label AS "row", precision, recall, f1, support FROM cm
+UNION ALL
+SELECT run_id, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM cm GROUP BY run_id
+UNION ALL
+SELECT run_id, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+  sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM cm GROUP BY run_id
+UNION ALL
+SELECT run_id, 'accuracy', CAST(correct AS DOUBLE) / n, CAST(correct AS DOUBLE) / n, CAST(correct AS DOUBLE) / n,
+  CAST(n AS BIGINT) FROM a
+"""
+
 # DuckDB check of per-fire metrics per run (all fires, holdout off).
 PER_GROUP_METRICS_SQL = """
 WITH d AS (SELECT DISTINCT run_id, point_id, fire_year AS fire, sbs, predicted FROM (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY run_id, point_id ORDER BY pred_id) = 1) WHERE fire_year IS NOT NULL),

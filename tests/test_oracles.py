@@ -74,6 +74,7 @@ CASES = {
     "stratified_kfold": (jobs.stratified_kfold, splits.STRATIFIED_KFOLD_SQL),
     "matched_downsample": (jobs.matched_downsample, splits.MATCHED_DOWNSAMPLE_SQL),
     "fold_class_weights": (jobs.fold_class_weights, splits.FOLD_CLASS_WEIGHTS_SQL),
+    "classification_report": (jobs.classification_report, metrics.CLASSIFICATION_REPORT_SQL),
 }
 
 
