@@ -3,7 +3,7 @@
 import pytest
 
 from ashgrid import jobs
-from ashgrid.operators import cleaning, importance, metrics, patches, profile, samples, search_results, separation, splits
+from ashgrid.operators import cleaning, importance, metrics, patches, profile, resample, samples, search_results, separation, splits
 from tests.helpers import assert_same, duck_frame
 
 CASES = {
@@ -75,6 +75,7 @@ CASES = {
     "matched_downsample": (jobs.matched_downsample, splits.MATCHED_DOWNSAMPLE_SQL),
     "fold_class_weights": (jobs.fold_class_weights, splits.FOLD_CLASS_WEIGHTS_SQL),
     "classification_report": (jobs.classification_report, metrics.CLASSIFICATION_REPORT_SQL),
+    "smote": (jobs.smote, resample.SMOTE_SQL),
 }
 
 
