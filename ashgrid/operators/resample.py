@@ -205,32 +205,47 @@ def _uniform_sql(key: str, salt: str, seed: int = SEED) -> str:
     return f"(CAST('0x' || substr(md5('{seed}:{salt}:' || CAST({key} AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0)"
 
 
-def _smote_sql(target: int = 700, k: int = 5, minority_code: int = 3) -> str:
+def _smote_sql(target: int = 700, k: int = 5, minority_code: int = 3, borderline: bool = False,
+               m_neighbors: int = 10) -> str:
     from ashgrid.operators.cleaning import MODEL_MATRIX_SQL
     from ashgrid.presets import MODEL_FEATURES
 
     dims = len(MODEL_FEATURES)
     seed_hash = f"CAST('0x' || substr(md5('{SEED}:smote-seed:' || CAST(id AS VARCHAR)), 1, 15) AS BIGINT)"
+
+    def dist(a: str, b: str) -> str:
+        return (f"sqrt(list_sum([pow(CAST({a}.features[i] AS DOUBLE) - CAST({b}.features[i] AS DOUBLE), 2) "
+                f"FOR i IN range(1, {dims + 1})]))")
+
+    if borderline:
+        border = f"""
+ad AS (SELECT q.id AS qid, r.label_code AS rlab, row_number() OVER (PARTITION BY q.id ORDER BY {dist('q', 'r')}, r.id) AS rank
+       FROM mi q JOIN base r ON q.id <> r.id),
+bd AS (SELECT qid AS id FROM ad WHERE rank <= {m_neighbors} GROUP BY qid
+       HAVING 2 * count(*) FILTER (WHERE rlab <> {minority_code}) >= count(*)
+          AND count(*) FILTER (WHERE rlab <> {minority_code}) < count(*)),
+sd AS (SELECT * FROM mi WHERE id IN (SELECT id FROM bd)),"""
+        seeds_from, extra_col, base_border = "sd", ", false AS border", f", label_code = {minority_code} AND id IN (SELECT id FROM bd) AS border"
+    else:
+        border, seeds_from, extra_col, base_border = "", "mi", "", ""
     return f"""
 WITH base AS (SELECT id, CAST(label_code AS INTEGER) AS label_code, features FROM ({MODEL_MATRIX_SQL})),
-mi AS (SELECT * FROM base WHERE label_code = {minority_code}),
-n AS (SELECT count(*) AS n_min, least({k}, count(*) - 1) AS kk,
+mi AS (SELECT * FROM base WHERE label_code = {minority_code}),{border}
+n AS (SELECT count(*) AS n_min, least({k}, count(*) - 1) AS kk, (SELECT count(*) FROM {seeds_from}) AS n_seeds,
         CASE WHEN count(*) >= 2 AND count(*) < {target} THEN {target} - count(*) ELSE 0 END AS m FROM mi),
-d AS (SELECT q.id AS qid, r.id AS rid,
-        sqrt(list_sum([pow(CAST(q.features[i] AS DOUBLE) - CAST(r.features[i] AS DOUBLE), 2) FOR i IN range(1, {dims + 1})])) AS dist
-      FROM mi q JOIN mi r ON q.id <> r.id),
+d AS (SELECT q.id AS qid, r.id AS rid, {dist('q', 'r')} AS dist FROM mi q JOIN mi r ON q.id <> r.id),
 nn AS (SELECT qid, rid, row_number() OVER (PARTITION BY qid ORDER BY dist, rid) AS rank FROM d),
-seeds AS (SELECT id, features, row_number() OVER (ORDER BY {seed_hash}, id) - 1 AS pos FROM mi),
-draws AS (SELECT CAST(floor({_uniform_sql('r.id', 'smote-x')} * n.n_min) AS BIGINT) AS pos,
+seeds AS (SELECT id, features, row_number() OVER (ORDER BY {seed_hash}, id) - 1 AS pos FROM {seeds_from}),
+draws AS (SELECT CAST(floor({_uniform_sql('r.id', 'smote-x')} * n.n_seeds) AS BIGINT) AS pos,
             CAST(floor({_uniform_sql('r.id', 'smote-nn')} * n.kk) + 1 AS BIGINT) AS rank,
             {_uniform_sql('r.id', 'smote-gap')} AS u
-          FROM n, range(0, (SELECT m FROM n)) r(id)),
+          FROM n, range(0, (SELECT CASE WHEN n_seeds > 0 THEN m ELSE 0 END FROM n)) r(id)),
 syn AS (SELECT CAST(NULL AS BIGINT) AS id, {minority_code} AS label_code,
           [CAST(s.features[i] + dr.u * (y.features[i] - s.features[i]) AS FLOAT) FOR i IN range(1, {dims + 1})] AS features,
-          true AS synthetic
+          true AS synthetic{extra_col}
         FROM draws dr JOIN seeds s ON s.pos = dr.pos JOIN nn ON nn.qid = s.id AND nn.rank = dr.rank
         JOIN mi y ON y.id = nn.rid)
-SELECT id, label_code, features, false AS synthetic FROM base
+SELECT id, label_code, features, false AS synthetic{base_border} FROM base
 UNION ALL SELECT * FROM syn
 """
 
@@ -238,3 +253,7 @@ UNION ALL SELECT * FROM syn
 # Original rows plus target - n_high synthetic high rows, each x + u * (y - x) with y among the
 # min(5, n_high - 1) exact nearest high rows of x; seeds, neighbour ranks and gaps are md5 draws.
 SMOTE_SQL = _smote_sql()
+
+# As SMOTE, but x is drawn only from high rows whose 10 nearest rows of any class are at least half,
+# but not all, of other classes; border flags those original high rows.
+BORDERLINE_SMOTE_SQL = _smote_sql(borderline=True)

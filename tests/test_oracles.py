@@ -76,6 +76,7 @@ CASES = {
     "fold_class_weights": (jobs.fold_class_weights, splits.FOLD_CLASS_WEIGHTS_SQL),
     "classification_report": (jobs.classification_report, metrics.CLASSIFICATION_REPORT_SQL),
     "smote": (jobs.smote, resample.SMOTE_SQL),
+    "borderline_smote": (jobs.borderline_smote, resample.BORDERLINE_SMOTE_SQL),
 }
 
 
