@@ -45,6 +45,7 @@ PARALLELISM = 8
 
 
 def budget(preset):
+    """The preset with the job-level tree, round and epoch budget applied."""
     return scaled_preset(preset, TREE_FRACTION, ROUND_FRACTION, EPOCH_FRACTION)
 
 
@@ -79,18 +80,22 @@ def _out(spark, job) -> str:
 
 
 def load_samples(spark: SparkSession, d: str) -> DataFrame:
+    """Labelled samples of both point tables on their shared covariates, with origin and label code."""
     return _samples(spark, d)
 
 
 def union_tagged(spark, d):
+    """Both point tables on shared columns, each row tagged original or upsampled."""
     return samples.union_tagged(*_points(spark, d))
 
 
 def normalize_labels(spark, d):
+    """Raw severity labels, their lower-cased aliased form and whether that is a known class."""
     return samples.normalize_labels(*_points(spark, d))
 
 
 def filter_labels(spark, d):
+    """Rows kept per label under the strict (known classes) and the lenient (non-null) rule."""
     bp, bf = _points(spark, d)
     out = _out(spark, "filter_labels")
     rows = bp.select("point_id", "fire_year", "sbs").withColumnRenamed("point_id", "id").unionByName(
@@ -101,27 +106,33 @@ def filter_labels(spark, d):
 
 
 def encode_ordinal(spark, d):
+    """Severity labels of the main points with their ordered codes and the decoded label."""
     return samples.encode_ordinal(_t(spark, d, "burn_points"))
 
 
 def encode_alphabetical(spark, d):
+    """Codes of the observed labels numbered in byte order, with counts."""
     return samples.encode_alphabetical(_samples(spark, d))
 
 
 def binary_contrast(spark, d):
+    """Moderate and high main points with a 0/1 target (1 for high)."""
     return samples.binary_contrast(_t(spark, d, "burn_points"))
 
 
 def discover_features(spark, d):
+    """Numeric feature columns of the main points in code-point order."""
     return samples.discover_features_table(spark, _t(spark, d, "burn_points"))
 
 
 def complete_cases(spark, d):
+    """Rows with every covariate present, or all rows with only the complete covariates."""
     bp = _t(spark, d, "burn_points")
     return cleaning.complete_cases(bp, covariate_columns(bp))
 
 
 def impute_median(spark, d):
+    """Median and fill count per covariate; the filled table is written."""
     bp = _t(spark, d, "burn_points")
     feats = covariate_columns(bp)
     med = cleaning.column_medians(bp, feats)
@@ -131,10 +142,12 @@ def impute_median(spark, d):
 
 
 def model_matrix(spark, d):
+    """The model input: 30 covariates in model order, median-filled, non-finite to 0, as floats."""
     return cleaning.model_matrix(_samples(spark, d)).select("id", "fire_year", "label_code", "features")
 
 
 def standardize(spark, d):
+    """Mean, population std and scale of each model covariate; standardised rows are written."""
     mm = _matrix(spark, d)
     stats = cleaning.standardize_stats(mm)
     cleaning.apply_standardization(mm, stats).write.mode("overwrite").parquet(f"{_out(spark, 'standardize')}/rows")
@@ -142,6 +155,7 @@ def standardize(spark, d):
 
 
 def trim_percentiles(spark, d):
+    """Pooled 1st/99th percentile bounds per covariate and the values kept and dropped."""
     bp = _t(spark, d, "burn_points")
     return cleaning.trim_percentiles(bp, covariate_columns(bp))
 
@@ -150,34 +164,41 @@ def trim_percentiles(spark, d):
 
 
 def class_distribution(spark, d):
+    """Samples per class with percentages, zeros included."""
     return profile.class_distribution(_samples(spark, d))
 
 
 def distribution_shift(spark, d):
+    """Class counts of the main points against main plus supplement."""
     s = _samples(spark, d)
     return profile.distribution_shift(s.where(F.col("origin") == "burn_points"), s)
 
 
 def group_class_crosstab(spark, d):
+    """Samples per fire and class."""
     return profile.group_class_crosstab(_samples(spark, d))
 
 
 def missing_profile(spark, d):
+    """Missing values per covariate, most-missing first."""
     bp = _t(spark, d, "burn_points")
     return profile.missing_profile(bp, covariate_columns(bp))
 
 
 def balanced_weights(spark, d):
+    """Balanced class weights over all samples."""
     return profile.balanced_weights(_samples(spark, d))
 
 
 def imputation_needs(spark, d):
+    """Top-ranked features of each ranking run that have missing values."""
     bp = _t(spark, d, "burn_points")
     cons = importance.consensus_score(_t(spark, d, "importance_scores"))
     return importance.imputation_needs(cons, profile.missing_profile(bp, covariate_columns(bp)), k=30)
 
 
 def join_display_names(spark, d):
+    """Importance rows with display names and units (the name itself when none is defined)."""
     return importance.join_display_names(_t(spark, d, "importance_scores"), _t(spark, d, "feature_names"))
 
 
@@ -190,6 +211,7 @@ def _sep_values(spark, d):
 
 
 def class_separation_report(spark, d):
+    """Nine moderate-against-high separation statistics per covariate, ranked by KS (table and summary written)."""
     report = validation.materialize(separation.class_separation_report(_sep_values(spark, d)))
     out = _out(spark, "class_separation_report")
     write_csv(report, f"{out}/separation", order_by=["rank"])
@@ -198,36 +220,44 @@ def class_separation_report(spark, d):
 
 
 def ks_two_sample(spark, d):
+    """Two-sample KS statistic and asymptotic p-value per covariate, moderate against high."""
     return separation.ks_two_sample(_sep_values(spark, d))
 
 
 def cohens_d(spark, d):
+    """Cohen's d per covariate, moderate against high."""
     return separation.cohens_d(_sep_values(spark, d))
 
 
 def class_histogram(spark, d):
+    """Densities of moderate and high on 49 shared equal-width bins per covariate."""
     return separation.class_histogram(_sep_values(spark, d))
 
 
 def overlap_coefficient(spark, d):
+    """Histogram overlap of moderate and high per covariate."""
     return separation.overlap_coefficient(separation.class_histogram(_sep_values(spark, d)))
 
 
 def js_distance(spark, d):
+    """Jensen-Shannon distance of the moderate and high histograms per covariate."""
     return separation.js_distance(separation.class_histogram(_sep_values(spark, d)))
 
 
 def class_kde(spark, d):
+    """Gaussian kernel densities per class of the trimmed covariates on a 200-point grid."""
     bp = _t(spark, d, "burn_points")
     return separation.class_kde(bp, covariate_columns(bp))
 
 
 def kde_overlap(spark, d):
+    """Pointwise minimum of the two class densities and its area per covariate."""
     bp = _t(spark, d, "burn_points")
     return separation.kde_overlap(separation.class_kde(bp, covariate_columns(bp)))
 
 
 def separation_summary(spark, d):
+    """One row summarising separation over all covariates."""
     return separation.separation_summary(separation.class_separation_report(_sep_values(spark, d)))
 
 
@@ -235,6 +265,7 @@ def separation_summary(spark, d):
 
 
 def record_shard_validation(spark, d):
+    """Per shard: totals, valid records, class and provenance counts; quarantine and totals are written."""
     p = _t(spark, d, "patches")
     out = _out(spark, "record_shard_validation")
     patches.quarantined_records(p).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -243,6 +274,7 @@ def record_shard_validation(spark, d):
 
 
 def dataset_totals(spark, d):
+    """Totals over all patch records: shards, records, fires, class and provenance shares."""
     return patches.dataset_totals(_t(spark, d, "patches"))
 
 
@@ -252,18 +284,22 @@ def shard_quarantine(spark, d):
 
 
 def assemble_patch(spark, d):
+    """Per-pixel rows of the 12 bands of every valid patch record."""
     return patches.assemble_patch(_t(spark, d, "patches"))
 
 
 def normalize_patches(spark, d):
+    """Per-band mean, std and scale over all pixels of the valid patch records."""
     return patches.normalize_patches(_t(spark, d, "patches"))
 
 
 def patch_features(spark, d):
+    """Mean, std, max and centre pixel per valid record and band."""
     return patches.patch_features(_t(spark, d, "patches"))
 
 
 def pixel_table(spark, d):
+    """One row per pixel of every well-formed raster tile with its 30 covariates."""
     return patches.pixel_table(_t(spark, d, "raster_tiles"))
 
 
@@ -275,50 +311,62 @@ def _pred(spark, d):
 
 
 def confusion_matrix(spark, d):
+    """Dense confusion matrix per validation run."""
     return metrics.confusion_matrix(_pred(spark, d))
 
 
 def confusion_normalized(spark, d):
+    """Row-normalised confusion matrix per run with count-and-percent text."""
     return metrics.confusion_normalized(_pred(spark, d))
 
 
 def error_breakdown(spark, d):
+    """Where the true moderate points of each run are predicted, in percent."""
     return metrics.error_breakdown(_pred(spark, d))
 
 
 def pooled_scores(spark, d):
+    """Accuracy and Cohen's kappa per run over all its folds."""
     return metrics.pooled_scores(_pred(spark, d))
 
 
 def class_metrics(spark, d):
+    """Precision, recall, F1 and support per class and run."""
     return metrics.class_metrics(_pred(spark, d))
 
 
 def classification_report(spark, d):
+    """Per-class metrics plus macro, weighted and accuracy rows per run."""
     return metrics.classification_report(_pred(spark, d))
 
 
 def per_group_metrics(spark, d):
+    """Kappa, accuracy, class count and recalls per fire and run."""
     return metrics.per_group_metrics(_pred(spark, d))
 
 
 def group_metric_summary(spark, d):
+    """Summary of the per-fire kappas and recalls of each run."""
     return metrics.group_metric_summary(metrics.per_group_metrics(_pred(spark, d)))
 
 
 def score_histogram(spark, d):
+    """15-bin histogram of the per-fire kappas of each run."""
     return metrics.score_histogram(metrics.per_group_metrics(_pred(spark, d)))
 
 
 def score_tiers(spark, d):
+    """Fires per kappa tier and run, zeros included."""
     return metrics.score_tiers(metrics.per_group_metrics(_pred(spark, d)))
 
 
 def cost_weighted_loss(spark, d):
+    """Mean cost-weighted and plain cross-entropy of the logged probabilities per run."""
     return metrics.cost_weighted_loss(_pred(spark, d))
 
 
 def argmax_class(spark, d):
+    """First-maximum class of each logged probability vector and whether it agrees with the logged class."""
     return metrics.argmax_class(_pred(spark, d))
 
 
@@ -326,22 +374,27 @@ def argmax_class(spark, d):
 
 
 def fold_summary(spark, d):
+    """Fold score statistics and fold-ordered lists per sweep configuration."""
     return search_results.fold_summary(_t(spark, d, "fold_scores"))
 
 
 def leaderboard(spark, d):
+    """Configurations ranked by the kappa and high-recall composite, with tiers."""
     return search_results.leaderboard(_t(spark, d, "fold_scores"))
 
 
 def fold_model_matrix(spark, d):
+    """Model-to-kappa maps per sweep, feature set and fold, plus model means."""
     return search_results.fold_model_matrix(_t(spark, d, "fold_scores"))
 
 
 def score_box_stats(spark, d):
+    """Box-plot statistics of the fold kappas per sweep and model."""
     return search_results.score_box_stats(_t(spark, d, "fold_scores"))
 
 
 def rank_configurations(spark, d):
+    """The ten best configurations per sweep by mean kappa and their change from the baseline."""
     return search_results.rank_configurations(_t(spark, d, "fold_scores"))
 
 
@@ -353,35 +406,43 @@ def _imp(spark, d):
 
 
 def join_importances(spark, d):
+    """Forest, boosted and permutation importances side by side per run and feature."""
     return importance.join_importances(_imp(spark, d))
 
 
 def average_rank(spark, d):
+    """Tie-averaged ranks of each importance method per run."""
     return importance.average_rank(_imp(spark, d))
 
 
 def consensus_score(spark, d):
+    """Consensus ranking of features from the three importance methods per run."""
     return importance.consensus_table(_imp(spark, d))
 
 
 def categorize_features(spark, d):
+    """Category of every named feature."""
     names = _t(spark, d, "feature_names")
     return names.select("feature", categorize_feature("feature").alias("category"))
 
 
 def category_summary(spark, d):
+    """Consensus scores summarised per feature category."""
     return importance.category_summary(importance.consensus_score(_imp(spark, d)))
 
 
 def top_k_per_category(spark, d):
+    """The best features of each category per run."""
     return importance.top_k_per_category(importance.consensus_score(_imp(spark, d)))
 
 
 def nested_feature_sets(spark, d):
+    """Nested recommended feature sets from the consensus ranking."""
     return importance.nested_feature_sets(importance.consensus_score(_imp(spark, d)))
 
 
 def write_feature_list(spark, d):
+    """The 50 best features per run; the list is written one name per line."""
     top = importance.top_feature_list(importance.consensus_score(_imp(spark, d)), 50)
     out = _out(spark, "write_feature_list")
     # One text file per run, lines in rank order.
@@ -394,14 +455,17 @@ def write_feature_list(spark, d):
 
 
 def stratified_split(spark, d):
+    """Seeded stratified 80/20 split of the labelled samples."""
     return splits.stratified_split(_samples(spark, d).select("id", "label")).select("id", "label", "part")
 
 
 def train_val_test_split(spark, d):
+    """Seeded stratified 60/20/20 split of the labelled samples."""
     return splits.train_val_test_split(_samples(spark, d).select("id", "label")).select("id", "label", "part")
 
 
 def stratified_kfold(spark, d):
+    """Seeded stratified ten-fold assignment of the labelled samples."""
     return splits.stratified_kfold(_samples(spark, d).select("id", "label")).select("id", "label", "fold")
 
 
@@ -413,22 +477,27 @@ def fold_class_weights(spark, d):
 
 
 def leave_group_out_folds(spark, d):
+    """Role of every sample in every leave-one-fire-out fold."""
     return splits.leave_group_out_folds(_samples(spark, d))
 
 
 def matched_downsample(spark, d):
+    """Per fire, unburned rows cut to the high count, originals first."""
     return splits.matched_downsample(splits.downsample_input(*_points(spark, d)))
 
 
 def seeded_shuffle(spark, d):
+    """Seeded permutation positions of the main points."""
     return splits.seeded_shuffle(_t(spark, d, "burn_points"))
 
 
 def smote(spark, d):
+    """The model input with the high class grown to 700 rows by SMOTE."""
     return resample.smote(_matrix(spark, d), target=700)
 
 
 def borderline_smote(spark, d):
+    """As smote, seeded only from high rows near the class border."""
     return resample.smote(_matrix(spark, d), target=700, borderline=True)
 
 
@@ -459,14 +528,17 @@ def _lofo(spark, d, job, grow_to=None):
 
 
 def lofo_validation(spark, d):
+    """Leave-one-fire-out validation of the deployed booster (pooled scores, summary and bundle written)."""
     return _lofo(spark, d, "lofo_validation")
 
 
 def smote_lofo_validation(spark, d):
+    """Leave-one-fire-out validation with SMOTE growth inside every training fold."""
     return _lofo(spark, d, "smote_lofo_validation", grow_to=700)
 
 
 def cross_validate(spark, d):
+    """Ten-fold out-of-fold predictions of the standalone forest; fold scores are written."""
     pred, fs = validation.cross_validate(_matrix(spark, d), budget(STANDALONE_FOREST), k=10, parallelism=PARALLELISM)
     out = _out(spark, "cross_validate")
     write_csv(fs, f"{out}/fold_scores", order_by=["fold"])
@@ -477,6 +549,7 @@ def cross_validate(spark, d):
 
 
 def holdout_comparison(spark, d):
+    """Every model preset on one stratified 80/20 split, compared by test kappa and class errors."""
     presets = {name: budget(p) for name, p in MODEL_PRESETS.items()}
     table, cells = validation.holdout_comparison(_matrix(spark, d), presets, parallelism=PARALLELISM)
     table = validation.materialize(table)
@@ -495,6 +568,7 @@ def _feature_sets(spark, d, s):
 
 
 def model_search(spark, d):
+    """Every preset on every feature set by ten-fold CV, ranked by the composite score."""
     s = validation.materialize(_samples(spark, d))
     sets = _feature_sets(spark, d, s)
     medians = cleaning.medians_dict(cleaning.column_medians(s, sets["All"]))
@@ -533,14 +607,17 @@ def _forest_search(spark, d, job, configs):
 
 
 def grid_search(spark, d):
+    """Exhaustive balanced-forest search by five-fold kappa, best refitted and tested."""
     return _forest_search(spark, d, "grid_search", search.grid_configurations(QUICK_FOREST_GRID))
 
 
 def random_search(spark, d):
+    """Fifty seeded balanced-forest configurations by five-fold kappa, best refitted and tested."""
     return _forest_search(spark, d, "random_search", search.sample_configurations(FULL_FOREST_GRID, 50, SEED))
 
 
 def learning_curve(spark, d):
+    """Training and validation kappa of the balanced forest on growing training shares."""
     s = _samples(spark, d)
     bp, bf = _points(spark, d)
     allf = [c for c in covariate_columns(bp) if c in set(bf.columns)]
@@ -549,17 +626,20 @@ def learning_curve(spark, d):
 
 
 def final_model_export(spark, d):
+    """Refit of the deployed model on all samples and its bundle manifest."""
     path = f"{_out(spark, 'final_model_export')}/bundle"
     rows, _ = export.export_final_model(_samples(spark, d), budget(DEPLOYED_PRESET), path)
     return rows
 
 
 def score_points(spark, d):
+    """Class probabilities and predicted class of every point from the exported bundle."""
     model, manifest = export.load_bundle(_bundle(spark, d))
     return export.score_points(model, manifest, export.point_rows(*_points(spark, d)))
 
 
 def score_raster(spark, d):
+    """Per-tile probability grids from the exported bundle; rejected tiles are written."""
     model, manifest = export.load_bundle(_bundle(spark, d))
     scored, rejected = export.score_raster(model, manifest, _t(spark, d, "raster_tiles"))
     write_csv(rejected, f"{_out(spark, 'score_raster')}/rejected")
@@ -583,6 +663,7 @@ def _network_parts(spark, d, features=None):
 
 
 def mlp_training(spark, d):
+    """Per-epoch history and test scores of the class-weighted network with early stopping."""
     parts, feats = _network_parts(spark, d)
     preset = budget(MLP_PRESET)
     res = networks.fit_with_early_stopping(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "validation"),
@@ -603,6 +684,7 @@ def mlp_training(spark, d):
 
 
 def early_stopping_fit(spark, d):
+    """Per-epoch history of the network fit that stops when validation loss stops improving."""
     parts, _ = _network_parts(spark, d, list(MODEL_FEATURES))
     res = networks.fit_with_early_stopping(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "validation"),
                                            budget(MLP_PRESET), cost_weighted=False)
@@ -610,6 +692,7 @@ def early_stopping_fit(spark, d):
 
 
 def multimodal_comparison(spark, d):
+    """Patch-only, covariate-only and fused models on the same ten folds of the patch records."""
     return networks.multimodal_comparison(_t(spark, d, "patches"), budget(MODEL_PRESETS["RF_balanced"]), k=10)
 
 
@@ -632,6 +715,7 @@ RANKING_SCHEMA = ("feature string, category string, rf_importance double, xgb_im
 
 
 def impurity_importance(spark, d):
+    """Impurity importance of a class-balanced forest per covariate."""
     train, _, feats, _ = _ranking_parts(spark, d)
     if not feats:  # the complete-case rule left no complete feature
         return spark.createDataFrame([], IMPORTANCE_SCHEMA)
@@ -639,6 +723,7 @@ def impurity_importance(spark, d):
 
 
 def gain_importance(spark, d):
+    """Gain importance of a boosted model per covariate."""
     train, _, feats, _ = _ranking_parts(spark, d)
     if not feats:
         return spark.createDataFrame([], IMPORTANCE_SCHEMA)
@@ -646,6 +731,7 @@ def gain_importance(spark, d):
 
 
 def permutation_importance(spark, d):
+    """Drop in holdout macro F1 when each feature is shuffled among rows."""
     train, test, feats, labels = _ranking_parts(spark, d)
     if not feats:
         return spark.createDataFrame([], PERMUTATION_SCHEMA)
@@ -656,6 +742,7 @@ def permutation_importance(spark, d):
 
 
 def feature_importance_ranking(spark, d):
+    """Consensus ranking of all covariates from three importance methods; tables and lists are written."""
     from ashgrid.operators.learners import fit_classifier
 
     train, test, feats, labels = _ranking_parts(spark, d)
@@ -679,6 +766,7 @@ def feature_importance_ranking(spark, d):
 
 
 def select_top_features(spark, d):
+    """The 50 best covariates by importance of a preliminary balanced forest."""
     s = _samples(spark, d)
     bp, bf = _points(spark, d)
     allf = [c for c in covariate_columns(bp) if c in set(bf.columns)]
@@ -686,6 +774,7 @@ def select_top_features(spark, d):
 
 
 def contrast_importance(spark, d):
+    """The covariates that best separate moderate from high by forest importance."""
     bp = _t(spark, d, "burn_points")
     feats = covariate_columns(bp) + ["latitude", "longitude"]
     # The target is a column of the same scan; the point rows are not joined back to themselves.
