@@ -66,3 +66,30 @@ def test_leave_one_fire_out_loop_matches_sql(spark, data_root, monkeypatch):
     got = res.per_group.select("fire", "kappa", "accuracy", "n_samples", "n_classes", "recall_unburned", "recall_low",
                                "recall_moderate", "recall_high")
     assert_same(got, duck_frame(con, CENTROID_LOFO_SQL))
+
+
+def _centroid_kfold_sql() -> str:
+    from ashgrid.operators.splits import STRATIFIED_KFOLD_SQL
+
+    return f"""
+WITH mm AS ({MODEL_MATRIX_SQL}),
+k AS ({STRATIFIED_KFOLD_SQL}),
+d AS (SELECT mm.id, mm.label_code, mm.features, k.fold FROM mm JOIN k USING (id)),
+cen AS (SELECT f.fold, d.label_code, avg(CAST(d.features[1] AS DOUBLE)) AS c
+        FROM (SELECT DISTINCT fold FROM d) f JOIN d ON d.fold <> f.fold GROUP BY 1, 2)
+SELECT d.id, CAST(d.fold AS INTEGER) AS fold,
+  ['unburned', 'low', 'moderate', 'high'][arg_min(cen.label_code, (abs(CAST(d.features[1] AS DOUBLE) - cen.c), cen.label_code)) + 1]
+    AS prediction
+FROM d JOIN cen ON cen.fold = d.fold GROUP BY d.id, d.fold
+"""
+
+
+def test_stratified_kfold_loop_matches_sql(spark, data_root, monkeypatch):
+    d = f"{data_root}/sf0.001"
+    monkeypatch.setattr(validation, "fit_classifier", _fit_centroids)
+    pred, scores = validation.cross_validate(jobs._matrix(spark, d), DEPLOYED_PRESET, k=10, parallelism=8)
+    con = duckdb.connect()
+    for t in ("burn_points", "buffer_points"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
+    assert_same(pred.select("id", F.col("fold").cast("int").alias("fold"), "prediction"), duck_frame(con, _centroid_kfold_sql()))
+    assert scores.count() == 10
