@@ -93,3 +93,31 @@ def test_stratified_kfold_loop_matches_sql(spark, data_root, monkeypatch):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
     assert_same(pred.select("id", F.col("fold").cast("int").alias("fold"), "prediction"), duck_frame(con, _centroid_kfold_sql()))
     assert scores.count() == 10
+
+
+def _centroid_holdout_sql() -> str:
+    from ashgrid.operators.splits import STRATIFIED_SPLIT_SQL
+
+    return f"""
+WITH mm AS ({MODEL_MATRIX_SQL}),
+sp AS ({STRATIFIED_SPLIT_SQL}),
+d AS (SELECT mm.id, mm.label_code, mm.features, sp.part FROM mm JOIN sp USING (id)),
+cen AS (SELECT label_code, avg(CAST(features[1] AS DOUBLE)) AS c FROM d WHERE part = 'train' GROUP BY 1),
+p AS (SELECT d.id, d.label_code AS t,
+        arg_min(cen.label_code, (abs(CAST(d.features[1] AS DOUBLE) - cen.c), cen.label_code)) AS p
+      FROM d, cen WHERE d.part = 'test' GROUP BY d.id, d.label_code),
+cls(k, i) AS (VALUES ('unburned', 0), ('low', 1), ('moderate', 2), ('high', 3))
+SELECT 'centroid' AS config, t.k AS label, q.k AS prediction, CAST(count(p.id) AS BIGINT) AS n
+FROM cls t CROSS JOIN cls q LEFT JOIN p ON p.t = t.i AND p.p = q.i GROUP BY 1, 2, 3
+"""
+
+
+def test_holdout_loop_matches_sql(spark, data_root, monkeypatch):
+    d = f"{data_root}/sf0.001"
+    monkeypatch.setattr(validation, "fit_classifier", _fit_centroids)
+    table, cells = validation.holdout_comparison(jobs._matrix(spark, d), {"centroid": DEPLOYED_PRESET}, parallelism=8)
+    con = duckdb.connect()
+    for t in ("burn_points", "buffer_points"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
+    assert_same(cells.select("config", "label", "prediction", "n"), duck_frame(con, _centroid_holdout_sql()))
+    assert table.count() == 1
