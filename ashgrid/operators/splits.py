@@ -219,15 +219,20 @@ second AS ({_split_sql("SELECT id, label FROM first WHERE part = 'train'", "vali
 SELECT * FROM first WHERE part = 'test' UNION ALL SELECT * FROM second
 """
 
-# Ten stratified folds: each class in seeded order dealt round-robin from where the previous class stopped.
-STRATIFIED_KFOLD_SQL = f"""
-WITH s AS ({_samples_sql()}),
+def kfold_sql(source: str, k: int = 10, seed: int = SEED) -> str:
+    """A query over ``source`` (id, label, ...) adding ``fold`` as ``stratified_kfold`` (shuffled) does."""
+    return f"""
+WITH s AS ({source}),
 c AS (SELECT label, count(*) AS n, coalesce(list_position({list(CLASSES)}, label), 99) AS o FROM s GROUP BY label),
-f AS (SELECT label, coalesce(sum(n) OVER (ORDER BY o, label ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 10 AS start FROM c),
-p AS (SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY {_hash_sql('id', 'kfold')}, id) - 1 AS pos FROM s)
-SELECT p.id, p.label, CAST((f.start + p.pos) % 10 AS INTEGER) AS fold FROM p JOIN f USING (label)
+f AS (SELECT label, coalesce(sum(n) OVER (ORDER BY o, label ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % {k} AS start FROM c),
+p AS (SELECT s.*, row_number() OVER (PARTITION BY label ORDER BY {_hash_sql('id', 'kfold', seed)}, id) - 1 AS pos FROM s)
+SELECT p.* EXCLUDE (pos), CAST((f.start + p.pos) % {k} AS INTEGER) AS fold FROM p JOIN f USING (label)
 """
 
+
+# Ten stratified folds: each class in seeded order dealt round-robin from where the previous class stopped.
+STRATIFIED_KFOLD_SQL = kfold_sql(_samples_sql(), 10)
+
 # Per fire at most as many unburned rows as high rows (all originals when there is no high row),
 # originals before synthetic rows, each tier in seeded order.
 MATCHED_DOWNSAMPLE_SQL = f"""

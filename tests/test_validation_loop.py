@@ -121,3 +121,45 @@ def test_holdout_loop_matches_sql(spark, data_root, monkeypatch):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
     assert_same(cells.select("config", "label", "prediction", "n"), duck_frame(con, _centroid_holdout_sql()))
     assert table.count() == 1
+
+
+def _fold_kappas_sql() -> str:
+    """Per fold of the training part: centroid kappa on the held-out fold ('test') and on its own rows ('train')."""
+    from ashgrid.operators.splits import STRATIFIED_SPLIT_SQL, kfold_sql
+
+    train = f"""SELECT mm.id, sp.label, mm.label_code, mm.features FROM ({MODEL_MATRIX_SQL}) mm
+                JOIN ({STRATIFIED_SPLIT_SQL}) sp USING (id) WHERE sp.part = 'train'"""
+    return f"""
+WITH d AS ({kfold_sql(train, 5)}),
+cen AS (SELECT f.fold, d.label_code, avg(CAST(d.features[1] AS DOUBLE)) AS c
+        FROM (SELECT DISTINCT fold FROM d) f JOIN d ON d.fold <> f.fold GROUP BY 1, 2),
+p AS (SELECT cen.fold, CASE WHEN d.fold = cen.fold THEN 'test' ELSE 'train' END AS kind, d.id, d.label_code AS t,
+        arg_min(cen.label_code, (abs(CAST(d.features[1] AS DOUBLE) - cen.c), cen.label_code)) AS p
+      FROM d JOIN cen ON true GROUP BY cen.fold, kind, d.id, d.label_code),
+g AS (SELECT fold, kind, count(*) AS n, count(*) FILTER (WHERE t = p) AS correct FROM p GROUP BY 1, 2),
+r AS (SELECT fold, kind, t AS k, count(*) AS rk FROM p GROUP BY 1, 2, 3),
+c AS (SELECT fold, kind, p AS k, count(*) AS ck FROM p GROUP BY 1, 2, 3),
+pe AS (SELECT fold, kind, sum(CAST(rk AS DOUBLE) * ck) AS rc FROM r JOIN c USING (fold, kind, k) GROUP BY 1, 2),
+s AS (SELECT g.fold, g.kind, CAST(g.correct AS DOUBLE) / g.n AS po, coalesce(pe.rc, 0) / (CAST(g.n AS DOUBLE) * g.n) AS pe
+      FROM g LEFT JOIN pe USING (fold, kind))
+SELECT kind, avg(CASE WHEN pe < 1 THEN (po - pe) / (1 - pe) ELSE 0 END) AS mean_kappa FROM s GROUP BY kind
+"""
+
+
+def test_search_loop_matches_sql(spark, data_root, monkeypatch):
+    from ashgrid.plans import search
+    from ashgrid.presets import QUICK_FOREST_GRID
+
+    d = f"{data_root}/sf0.001"
+    monkeypatch.setattr(search, "fit_classifier", _fit_centroids)
+    configs = search.grid_configurations(QUICK_FOREST_GRID)[:2]
+    out, summary = search.search_forest(jobs._matrix(spark, d), configs, cv=5, parallelism=2)
+    con = duckdb.connect()
+    for t in ("burn_points", "buffer_points"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
+    expected = dict(con.sql(_fold_kappas_sql()).fetchall())
+    rows = out.collect()
+    assert len(rows) == 2
+    for r in rows:
+        assert abs(r["mean_test_score"] - expected["test"]) <= 1e-9
+        assert abs(r["mean_train_score"] - expected["train"]) <= 1e-9
