@@ -163,3 +163,50 @@ def test_search_loop_matches_sql(spark, data_root, monkeypatch):
     for r in rows:
         assert abs(r["mean_test_score"] - expected["test"]) <= 1e-9
         assert abs(r["mean_train_score"] - expected["train"]) <= 1e-9
+
+
+def _learning_curve_sql() -> str:
+    """Nested seeded subsets of every fold's training rows, centroid kappas on them and on the fold, averaged."""
+    from ashgrid.operators.splits import kfold_sql
+
+    source = (f"SELECT id, ['unburned', 'low', 'moderate', 'high'][label_code + 1] AS label, label_code, features "
+              f"FROM ({MODEL_MATRIX_SQL})")
+    fractions = ", ".join(f"({i / 10!r})" for i in range(1, 11))
+    order = "CAST('0x' || substr(md5('42:curve-' || CAST(f.fold AS VARCHAR) || ':' || CAST(d.id AS VARCHAR)), 1, 15) AS BIGINT)"
+    return f"""
+WITH d AS ({kfold_sql(source, 5)}),
+fr AS (SELECT CAST(x AS DOUBLE) AS frac FROM (VALUES {fractions}) v(x)),
+t AS (SELECT f.fold AS cf, d.id, d.label_code, d.features,
+        row_number() OVER (PARTITION BY f.fold ORDER BY {order}, d.id) - 1 AS pos, count(*) OVER (PARTITION BY f.fold) AS n
+      FROM (SELECT DISTINCT fold FROM d) f JOIN d ON d.fold <> f.fold),
+sz AS (SELECT DISTINCT fr.frac, t.cf, greatest(1, CAST(ceil(fr.frac * t.n - 1e-9) AS BIGINT)) AS size FROM t, fr),
+sub AS (SELECT sz.frac, sz.cf, t.id, t.label_code, t.features FROM t JOIN sz ON sz.cf = t.cf WHERE t.pos < sz.size),
+cen AS (SELECT frac, cf, label_code, avg(CAST(features[1] AS DOUBLE)) AS c FROM sub GROUP BY 1, 2, 3),
+ev AS (SELECT frac, cf, 'train' AS kind, id, label_code, features FROM sub
+       UNION ALL SELECT fr.frac, d.fold AS cf, 'val' AS kind, d.id, d.label_code, d.features FROM d, fr),
+p AS (SELECT ev.frac, ev.cf, ev.kind, ev.id, ev.label_code AS t,
+        arg_min(cen.label_code, (abs(CAST(ev.features[1] AS DOUBLE) - cen.c), cen.label_code)) AS p
+      FROM ev JOIN cen ON cen.frac = ev.frac AND cen.cf = ev.cf GROUP BY 1, 2, 3, 4, 5),
+g AS (SELECT frac, cf, kind, count(*) AS n, count(*) FILTER (WHERE t = p) AS correct FROM p GROUP BY 1, 2, 3),
+r AS (SELECT frac, cf, kind, t AS k, count(*) AS rk FROM p GROUP BY 1, 2, 3, 4),
+c AS (SELECT frac, cf, kind, p AS k, count(*) AS ck FROM p GROUP BY 1, 2, 3, 4),
+pe AS (SELECT frac, cf, kind, sum(CAST(rk AS DOUBLE) * ck) AS rc FROM r JOIN c USING (frac, cf, kind, k) GROUP BY 1, 2, 3),
+s AS (SELECT g.frac, g.cf, g.kind, CAST(g.correct AS DOUBLE) / g.n AS po, coalesce(pe.rc, 0) / (CAST(g.n AS DOUBLE) * g.n) AS pe
+      FROM g LEFT JOIN pe USING (frac, cf, kind)),
+k AS (SELECT frac, kind, avg(CASE WHEN pe < 1 THEN (po - pe) / (1 - pe) END) AS kappa FROM s GROUP BY 1, 2)
+SELECT sz.frac AS fraction, avg(sz.size) AS train_size,
+  max(k.kappa) FILTER (WHERE k.kind = 'train') AS train_mean, max(k.kappa) FILTER (WHERE k.kind = 'val') AS val_mean
+FROM sz JOIN k USING (frac) GROUP BY sz.frac
+"""
+
+
+def test_learning_curve_loop_matches_sql(spark, data_root, monkeypatch):
+    from ashgrid.plans import search
+
+    d = f"{data_root}/sf0.001"
+    monkeypatch.setattr(search, "fit_classifier", _fit_centroids)
+    out = search.learning_curve(jobs._matrix(spark, d), DEPLOYED_PRESET, cv=5, parallelism=5)
+    con = duckdb.connect()
+    for t in ("burn_points", "buffer_points"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
+    assert_same(out.select("fraction", "train_size", "train_mean", "val_mean"), duck_frame(con, _learning_curve_sql()))
