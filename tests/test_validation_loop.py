@@ -210,3 +210,32 @@ def test_learning_curve_loop_matches_sql(spark, data_root, monkeypatch):
     for t in ("burn_points", "buffer_points"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
     assert_same(out.select("fraction", "train_size", "train_mean", "val_mean"), duck_frame(con, _learning_curve_sql()))
+
+
+def test_smote_grows_only_training_folds(spark, data_root, monkeypatch):
+    import threading
+    from collections import Counter
+
+    d = f"{data_root}/sf0.001"
+    seen, lock = [], threading.Lock()
+
+    def recording_fit(train, preset, counts=None, **kwargs):
+        with lock:
+            seen.append(tuple(sorted((int(k), int(v)) for k, v in counts.items())))
+        return _fit_centroids(train, preset)
+
+    monkeypatch.setattr(validation, "fit_classifier", recording_fit)
+    mm = jobs.model_matrix(spark, d)
+    res = validation.leave_group_out(mm, DEPLOYED_PRESET, parallelism=8, grow_to=700)
+    rows = mm.select("fire_year", "label_code").toPandas()
+    expected = []
+    for fire in sorted(rows["fire_year"].dropna().unique()):
+        train = rows[rows["fire_year"].isna() | (rows["fire_year"] != fire)]
+        counts = dict(Counter(int(c) for c in train["label_code"]))
+        n_high = counts.get(3, 0)
+        if 2 <= n_high < 700:
+            counts[3] = 700
+        expected.append(tuple(sorted(counts.items())))
+    assert sorted(seen) == sorted(expected)
+    # Held-out rows are scored as they are: one prediction per labelled row with a fire.
+    assert res.predictions.count() == int(rows["fire_year"].notna().sum())
