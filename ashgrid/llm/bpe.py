@@ -12,7 +12,7 @@ import codecs
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import repeat
 
@@ -27,8 +27,9 @@ from ashgrid.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose tokens each worker remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 250_000
 _CHARS_AT_ONCE = 1 << 20
+_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 #: The pattern that byte-level vocabularies split by where their file names none.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -66,6 +67,22 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], suffix: str = "") ->
     return most
 
 
+class Remembered(dict):
+    """Results of a function of short strings; starts anew when it is full."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.find(text)
+        if len(text) <= 64:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[text] = found
+        return found
+
+
 class BytePairCodec:
     """Encoder and decoder of a tokenizer file with a byte-level BPE vocabulary."""
 
@@ -143,19 +160,14 @@ class BytePairCodec:
         return b"".join([known[t] for t in tokens if t in known])
 
     @cached_property
-    def _remembered(self) -> dict:
-        codec = self
-
-        class Words(dict):
-            def __missing__(self, word: str) -> bytes:
-                found = codec.encode_word(word)
-                if len(word) <= 64:
-                    if len(self) >= REMEMBERED_WORDS:
-                        self.clear()
-                    self[word] = found
-                return found
+    def _words(self) -> Remembered:
+        return Remembered(self.encode_word)
 
-        return Words()
+    @cached_property
+    def _chunks(self) -> Remembered:
+        """Runs without white space, each split into words once."""
+        find, word = self._patterns[0].findall, self._words.__getitem__
+        return Remembered(lambda chunk: b"".join(map(word, find(chunk))))
 
     @cached_property
     def _patterns(self):
@@ -181,7 +193,11 @@ class BytePairCodec:
                     piece = unicodedata.normalize("NFC", piece)
                 if self.lower:  # letter by letter: a final sigma has no form of its own
                     piece = piece.replace("Σ", "σ").lower()
-                out.append(b"".join(map(self._remembered.__getitem__, words.findall(piece))))
+                # str.split also splits at four control characters that the pattern keeps.
+                if self.suffix and not _SEPARATORS.search(piece):
+                    out.append(b"".join(map(self._chunks.__getitem__, piece.split())))
+                else:
+                    out.append(b"".join(map(self._words.__getitem__, words.findall(piece))))
                 at = end
         return b"".join(out)
 
