@@ -12,9 +12,9 @@ import codecs
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from ashgrid.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose tokens each worker remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 _CHARS_AT_ONCE = 1 << 20
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 #: The pattern that byte-level vocabularies split by where their file names none.
@@ -68,16 +68,22 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], suffix: str = "") ->
 
 
 class Remembered(dict):
-    """Results of a function of short strings; starts anew when it is full."""
+    """Results of a function of short strings.
+
+    When it is full, results not asked for since it was last full are forgotten.
+    """
 
     def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
-        self.find = find
+        self.find, self.before = find, {}
 
     def __missing__(self, text: str) -> bytes:
-        found = self.find(text)
+        found = self.before.get(text)
+        if found is None:
+            found = self.find(text)
         if len(text) <= 64:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= REMEMBERED_WORDS // 2:
+                self.before = dict(self)
                 self.clear()
             self[text] = found
         return found
@@ -92,8 +98,10 @@ class BytePairCodec:
             raise ValueError(f"not a BPE vocabulary: {model['type']}")
         self.ids: dict[str, int] = model["vocab"]
         merges = [tuple(m.split(" ", 1)) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.ranks = {m: i for i, m in enumerate(merges)}
         self.suffix: str = model.get("end_of_word_suffix") or ""
+        number = self.ids.__getitem__
+        self.ranks = {number(a) << 32 | number(b): i for i, (a, b) in enumerate(merges)}
+        self.results = [number(a + b) for a, b in merges]
         self.lookahead = sufficient_lookahead(merges, self.suffix)
         self.special = {t["content"]: t["id"] for t in definition.get("added_tokens") or ()}
         steps = lambda part, inner: [] if not part else part[inner] if part["type"] == "Sequence" else [part]
@@ -110,54 +118,59 @@ class BytePairCodec:
         with open(path, encoding="utf-8") as f:
             return cls(json.load(f))
 
-    def merged(self, symbols: list[str]) -> list[str]:
+    def merged(self, ids: list[int]) -> list[int]:
         """Tokens of a short run of symbols: merge the earliest listed pair until none is left."""
-        rank, last = self.ranks.get, len(self.ranks)
-        symbols = list(symbols)
-        at = list(map(rank, zip(symbols, symbols[1:]), repeat(last)))
+        rank, results, last = self.ranks.get, self.results, len(self.results)
+        at = [rank(a << 32 | b, last) for a, b in zip(ids, ids[1:])]
         while at and (best := min(at)) < last:
             i = at.index(best)
-            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
-            del at[i]
+            ids[i] = new = results[best]
+            del ids[i + 1], at[i]
             if i < len(at):
-                at[i] = rank((symbols[i], symbols[i + 1]), last)
+                at[i] = rank(new << 32 | ids[i + 1], last)
             if i:
-                at[i - 1] = rank((symbols[i - 1], symbols[i]), last)
-        return symbols
+                at[i - 1] = rank(ids[i - 1] << 32 | new, last)
+        return ids
 
-    def tokens(self, symbols: Iterable[str]) -> Iterator[str]:
+    def tokens(self, symbols: Iterable[int]) -> Iterator[int]:
         """Stream tokens of a run of symbols, each as soon as the lookahead behind it has been read."""
-        held: list[str] = []
+        held: list[int] = []
         block = 4 * self.lookahead + 16
         for symbol in symbols:
             held.append(symbol)
             if len(held) < block:
                 continue
             done = 0
-            for token in self.merged(held):
-                size = len(token) - (len(self.suffix) if self.suffix and token.endswith(self.suffix) else 0)
-                if done + size > len(held) - self.lookahead:
+            for token in self.merged(held[:]):
+                if done + self._sizes[token] > len(held) - self.lookahead:
                     break
                 yield token
-                done += size
+                done += self._sizes[token]
             held = held[done:]
         yield from self.merged(held)
 
+    @cached_property
+    def _sizes(self) -> dict[int, int]:
+        """Symbols of each token."""
+        end = len(self.suffix)
+        return {i: len(t) - (end if end and t.endswith(self.suffix) and len(t) > end else 0) for t, i in self.ids.items()}
+
     @cached_property
     def _symbols(self) -> list[str]:
         return byte_symbols()
 
     @cached_property
-    def _packed(self) -> dict[str, bytes]:
-        return {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
+    def _bytes(self) -> tuple[list[int], list[int]]:
+        """Ids of all bytes inside a word and at its end."""
+        return [self.ids[c] for c in self._symbols], [self.ids[c + self.suffix] for c in self._symbols]
 
     def encode_word(self, word: str) -> bytes:
         """Ids of one word, packed as little-endian unsigned 32-bit integers."""
-        symbols = [self._symbols[b] for b in word.encode()]
-        symbols[-1] += self.suffix
-        known = self._packed
-        tokens = self.merged(symbols) if len(symbols) <= self.lookahead else self.tokens(symbols)
-        return b"".join([known[t] for t in tokens if t in known])
+        inside, end = self._bytes
+        data = word.encode()
+        symbols = [inside[b] for b in data]
+        symbols[-1] = end[data[-1]]
+        return array("I", self.merged(symbols) if len(symbols) <= self.lookahead else self.tokens(symbols)).tobytes()
 
     @cached_property
     def _words(self) -> Remembered:
