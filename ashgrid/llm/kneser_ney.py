@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ashgrid.llm.arrays import map_array, save_array
+from ashgrid.llm.arrays import COUNTS, dealt, gathered, map_array, save_array, summed
 from ashgrid.llm.corpus import packed, stored, text_of
 from ashgrid.session import new_output_dir
 from ashgrid.sources.tables import read_table
@@ -29,7 +29,6 @@ REMEMBERED_WORDS = 250_000
 _BYTES_AT_ONCE = 4_000_000
 #: Stands for the end of a text; no word holds a blank.
 _END = b" "
-_COUNTS = "part int, keys binary, counts binary"
 _CONTEXT = np.dtype([("total", "<f8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
 
 
@@ -53,30 +52,6 @@ def _texts(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
         yield group
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with their counts added up."""
-    if not len(keys):
-        return keys, counts
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def _dealt(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    """Sorted counts cut at the parts' bounds, one row per part."""
-    cuts = np.searchsorted(keys, bounds)
-    parts = [i for i in range(len(bounds) - 1) if cuts[i] < cuts[i + 1]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(parts, pa.int32()), *(pa.array([x[cuts[i]:cuts[i + 1]].tobytes() for i in parts], pa.binary())
-                                       for x in (keys.astype("<u8"), counts.astype("<i8")))], ["part", "keys", "counts"])
-
-
-def _gathered(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys, counts = (b"".join(table[c].to_pylist()) for c in ("keys", "counts"))
-    return table["part"][0].as_py(), *_summed(np.frombuffer(keys, "<u8"), np.frombuffer(counts, "<i8"))
-
-
 def _discounts(times: list[int]) -> np.ndarray:
     """Discounts of counts 0, 1, 2 and more, from how many keys were seen 1, 2, 3 and 4 times."""
     if min(times) <= 0:
@@ -202,15 +177,15 @@ def fit(texts: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> KneserNey:
                 for t in group:
                     seen.update(words_of(t))
             keys = np.fromiter(map(xxh64_intdigest, seen), np.uint64, len(seen))
-            yield _dealt(*_summed(keys, np.fromiter(seen.values(), np.int64, len(seen))), hash_bounds)
+            yield dealt(*summed(keys, np.fromiter(seen.values(), np.int64, len(seen))), hash_bounds)
 
     def keep_words(table):
-        part, keys, counts = _gathered(table)
+        part, keys, counts = gathered(table)
         save_array(folder, f"words-{part}", keys)
         save_array(folder, f"counts-{part}", counts)
         return pa.table({"part": [part], "size": [len(keys)], "tokens": [int(counts.sum())]})
 
-    found = texts.mapInArrow(count_words, _COUNTS).groupBy("part").applyInArrow(
+    found = texts.mapInArrow(count_words, COUNTS).groupBy("part").applyInArrow(
         keep_words, "part long, size long, tokens long").collect()
     sizes = np.zeros(n, np.int64)
     for r in found:
@@ -231,13 +206,13 @@ def fit(texts: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> KneserNey:
                 now, before, _ = shared.value.pairs(group)
                 found.append(np.unique((before.astype(np.uint64) << np.uint64(32)) | now.astype(np.uint64), return_counts=True))
             if found:
-                yield _dealt(*_summed(*(np.concatenate(x) for x in zip(*found))), id_bounds << np.uint64(32))
+                yield dealt(*summed(*(np.concatenate(x) for x in zip(*found))), id_bounds << np.uint64(32))
 
     def times(counts: np.ndarray) -> list[int]:
         return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
     def keep_pairs(table):
-        part, keys, counts = _gathered(table)
+        part, keys, counts = gathered(table)
         save_array(folder, f"pairs-{part}", keys)
         save_array(folder, f"pair_counts-{part}", np.minimum(counts, 2**32 - 1).astype("<u4"))
         first = int(id_bounds[part])
@@ -248,14 +223,14 @@ def fit(texts: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> KneserNey:
         for name, which in (("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
             contexts[name] = np.bincount(at[which], minlength=width)
         save_array(folder, f"contexts-{part}", contexts)
-        follows = _dealt(*np.unique(keys & np.uint64(2**32 - 1), return_counts=True), id_bounds)
+        follows = dealt(*np.unique(keys & np.uint64(2**32 - 1), return_counts=True), id_bounds)
         return pa.Table.from_batches([follows]).append_column("times", pa.array([times(counts)] + [None] * (len(follows) - 1), pa.list_(pa.int64())))
 
-    pairs = stored(texts.mapInArrow(count_pairs, _COUNTS).groupBy("part").applyInArrow(
-        keep_pairs, f"{_COUNTS}, times array<long>"), "kneser-ney-follows")
+    pairs = stored(texts.mapInArrow(count_pairs, COUNTS).groupBy("part").applyInArrow(
+        keep_pairs, f"{COUNTS}, times array<long>"), "kneser-ney-follows")
 
     def keep_follows(table):
-        part, keys, counts = _gathered(table)
+        part, keys, counts = gathered(table)
         first = int(id_bounds[part])
         follows = np.zeros(int(id_bounds[part + 1]) - first, "<i8")
         follows[keys.astype(np.int64) - first] = counts
@@ -282,9 +257,9 @@ def _parts_with(folder: str, name: str, n: int) -> set[int]:
     """Parts for which a task has written the array."""
     from pyarrow.fs import FileType
 
-    from ashgrid.llm.arrays import _open
+    from ashgrid.llm.arrays import open_folder
 
-    files, root = _open(folder)
+    files, root = open_folder(folder)
     found = files.get_file_info([f"{root}/{name}-{p}" for p in range(n)])
     return {p for p, f in enumerate(found) if f.type != FileType.NotFound}
 
