@@ -229,7 +229,8 @@ def read_records(files: DataFrame, id_header: str) -> DataFrame:
                             "url": fields["warc-target-uri"], "date": fields["warc-date"], "payload_digest": digest,
                             "payload_bytes": int(fields["x-payload-length"]), "number": int(number) if number else None}], _READ)
 
-    return files.select("path").repartition("path").mapInArrow(
+    # A task per file: names are so small that they would all be read by one.
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(
         _batched(read), ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'string'}" for f in _READ))
 
 
