@@ -48,7 +48,9 @@ def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
     blocks = blocks.reshape(-1, grams)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:windows], ahead[grams - 1:grams - 1 + windows])
+    least = np.minimum(behind[:windows], ahead[grams - 1:grams - 1 + windows])
+    # Minima crowd near zero; multiplying by an odd number spreads them over all parts and keeps them distinct.
+    return least * np.uint64(0xD6E8FEB86659FD93)
 
 
 def _stretches(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
