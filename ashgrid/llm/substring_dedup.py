@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from ashgrid.sources.tables import read_table
 
 #: Bytes of a string that counts as repeated, and of the grams that file it.
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 #: Bytes of text per part; one task sorts the repeated stretches of one part.
 BYTES_PER_PART = 8_000_000
 _BYTES_AT_ONCE = 2_000_000
@@ -35,11 +36,11 @@ def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """The smallest gram hash of the window that starts at each byte; ``data`` has at least ``length`` bytes."""
     n = len(data) - GRAM + 1
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= hashes >> np.uint64(32)
-    hashes += eight[8:8 + n]
-    hashes *= np.uint64(0xC2B2AE3D27D4EB4F)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = np.zeros(n, np.uint64)
+    for at in range(0, GRAM, 8):
+        hashes += eight[at:at + n]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0x165667B19E3779F9)
     # A sliding minimum from the running minima of blocks, taken from both ends.
     grams, windows = length - GRAM + 1, len(data) - length + 1
@@ -84,6 +85,15 @@ def _stretches(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
             size += len(held[-1])
 
 
+def _distinct(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of one row per key, with the key's smallest ``first`` and largest ``last``."""
+    order = np.argsort(keys, kind="stable")
+    if not len(order):
+        return order, first, last
+    starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+    return order[starts], np.minimum.reduceat(first[order], starts), np.maximum.reduceat(last[order], starts)
+
+
 def _first_ids(stretches: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per stretch, runs of windows with the smallest id that holds each: (stretch, from, to, id)."""
     sizes = np.array([len(s) for s in stretches])
@@ -160,21 +170,34 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, bytes_per_part: int =
                     pieces = [data[a:b] for a, b in zip(at[kept].tolist(), (at + windows + length - 1)[kept].tolist())]
                     hashes = pa.array(np.fromiter(map(xxh64_intdigest, pieces), np.uint64, len(pieces)).view(np.int64))
                     rows = batch.select(["key", "id"]).take(pa.array(row[kept]))
-                    if with_bytes:
-                        yield pa.RecordBatch.from_arrays([pa.array(part[kept]), hashes, pa.array(pieces, pa.binary()), rows.column("id")],
-                                                         ["part", "hash", "piece", "id"])
+                    if with_bytes:  # each distinct stretch once, with the smallest and largest id that hold it
+                        ids = rows.column("id").to_numpy()
+                        one, at_least, at_most = _distinct(hashes.to_numpy(), ids, ids)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(part[kept][one]), hashes.take(pa.array(one)), pa.array(least[kept][one].view(np.int64)),
+                             pa.array([pieces[i] for i in one.tolist()], pa.binary()), pa.array(at_least), pa.array(at_most)],
+                            ["part", "hash", "least", "piece", "first", "last"])
                     else:
                         yield pa.RecordBatch.from_arrays([hashes, *rows.columns, pa.array(start[kept], pa.int64())], ["hash", "key", "id", "start"])
         return find
 
     def sort(table):
-        pieces, ids, hashes = table["piece"].to_pylist(), table["id"].to_numpy(), table["hash"].to_numpy()
-        piece, start, stop, first = _first_ids(pieces, ids, length)
-        return pa.table({"hash": hashes[piece], "first_start": start, "first_stop": stop, "first_id": first})
-
-    distinct = (texts.mapInArrow(shared_stretches(True), "part int, hash long, piece binary, id long")
-                .groupBy("part", "hash", "piece").agg(F.min("id").alias("id")))
-    first = stored(distinct.groupBy("part").applyInArrow(sort, "hash long, first_start long, first_stop long, first_id long"), "substring-owners")
+        one, at_least, at_most = _distinct(*(table[c].to_numpy() for c in ("hash", "first", "last")))
+        table = table.take(pa.array(one))
+        hashes, sizes = table["hash"].to_numpy(), pc.binary_length(table["piece"]).to_numpy()
+        _, group, members = np.unique(table["least"].to_numpy(), return_inverse=True, return_counts=True)
+        # Equal windows have equal least hashes: a stretch alone with its hash shares no window with another stretch.
+        alone = members[group] == 1
+        whole = np.flatnonzero(alone & (at_least < at_most))
+        found = [(hashes[whole], np.zeros(len(whole), np.int64), sizes[whole].astype(np.int64) - length + 1, at_least[whole])]
+        rest = np.flatnonzero(~alone)
+        if len(rest):
+            piece, start, stop, first = _first_ids(table["piece"].take(pa.array(rest)).to_pylist(), at_least[rest], length)
+            found.append((hashes[rest[piece]], start, stop, first))
+        return pa.table(dict(zip(("hash", "first_start", "first_stop", "first_id"), map(np.concatenate, zip(*found)))))
+
+    stretches = texts.mapInArrow(shared_stretches(True), "part int, hash long, least long, piece binary, first long, last long")
+    first = stored(stretches.groupBy("part").applyInArrow(sort, "hash long, first_start long, first_stop long, first_id long"), "substring-owners")
     places = texts.mapInArrow(shared_stretches(False), "hash long, key long, id long, start long")
     return (places.join(first, "hash").where("first_id < id").groupBy("key").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("first_start")).alias("start"), (F.col("start") + F.col("first_stop")).alias("stop"))).alias("spans")))
