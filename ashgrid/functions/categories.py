@@ -18,7 +18,7 @@ def categorize_feature(c, rules=FEATURE_CATEGORY_RULES, default: str = DEFAULT_C
         if kind == "is":
             cond = name.isin(list(patterns))
         elif kind == "starts":
-            cond = reduce(lambda a, b: a | b, [low.startswith(p) for p in patterns])
+            cond = reduce(lambda a, b: a | b, [name.startswith(p) for p in patterns])
         else:
             cond = reduce(lambda a, b: a | b, [low.contains(p) for p in patterns])
         out = F.when(cond, F.lit(category)).otherwise(out)
@@ -31,7 +31,7 @@ def categorize_name(name: str, rules=FEATURE_CATEGORY_RULES, default: str = DEFA
     for category, kind, patterns in rules:
         if kind == "is" and name in patterns:
             return category
-        if kind == "starts" and any(low.startswith(p) for p in patterns):
+        if kind == "starts" and any(name.startswith(p) for p in patterns):
             return category
         if kind == "contains" and any(p in low for p in patterns):
             return category

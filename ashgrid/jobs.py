@@ -5,13 +5,7 @@ whose work includes written results (CSV tables, model bundles, lists) write
 them under a new folder in the session's shared checkpoint folder and log
 the path.
 
-Model size budget: the presets keep the published sizes, but these jobs fit
-forests with ``TREE_FRACTION`` of their trees, boosters with
-``ROUND_FRACTION`` of their rounds and networks with ``EPOCH_FRACTION`` of
-their epochs (never fewer than 2 trees or rounds), so that a whole run of
-every job finishes in minutes on one machine.  Folds, rows, features, depths,
-rates and weights are never reduced.  Call the plan functions with
-``scaled_preset(preset, 1.0)`` to run the full presets.
+Jobs that fit models run their presets whole: every tree, round and epoch.
 """
 
 from __future__ import annotations
@@ -26,7 +20,6 @@ from ashgrid.functions.categories import categorize_feature
 from ashgrid.functions.labels import alias_label, decode_label, label_code
 from ashgrid.operators import cleaning, importance, metrics, patches, profile, resample, samples, search_results
 from ashgrid.operators import separation, splits
-from ashgrid.operators.learners import scaled_preset
 from ashgrid.plans import export, importance_jobs, networks, search, validation
 from ashgrid.presets import (
     DEPLOYED_PRESET, FULL_FOREST_GRID, IMPORTANCE_BOOSTER, IMPORTANCE_FOREST, MLP_PRESET, MODEL_FEATURES,
@@ -38,17 +31,9 @@ from ashgrid.sources.tables import covariate_columns, read_table
 
 log = logging.getLogger("ashgrid.jobs")
 
-TREE_FRACTION = 0.02
-ROUND_FRACTION = 0.002
-EPOCH_FRACTION = 0.1
 PARALLELISM = 8
 
 
-def budget(preset):
-    """The preset with the job-level tree, round and epoch budget applied."""
-    return scaled_preset(preset, TREE_FRACTION, ROUND_FRACTION, EPOCH_FRACTION)
-
-
 def _t(spark, d, name) -> DataFrame:
     return read_table(spark, d, name)
 
@@ -508,21 +493,21 @@ def borderline_smote(spark, d):
 def _bundle(spark: SparkSession, d: str) -> str:
     """Export the deployed model once per session and tables folder."""
     path = f"{_out(spark, 'final_model_export')}/bundle"
-    export.export_final_model(_samples(spark, d), budget(DEPLOYED_PRESET), path)
+    export.export_final_model(_samples(spark, d), DEPLOYED_PRESET, path)
     return path
 
 
 def _lofo(spark, d, job, grow_to=None):
     s = validation.materialize(_samples(spark, d))
     mm = cleaning.model_matrix(s)
-    res = validation.leave_group_out(mm, budget(DEPLOYED_PRESET), parallelism=PARALLELISM, grow_to=grow_to)
+    res = validation.leave_group_out(mm, DEPLOYED_PRESET, parallelism=PARALLELISM, grow_to=grow_to)
     out = _out(spark, job)
     write_csv(res.per_group, f"{out}/per_fire", order_by=["fire"])
     write_csv(res.cells, f"{out}/pooled_confusion")
     write_csv(res.pooled, f"{out}/pooled_scores")
     write_csv(res.summary, f"{out}/summary")
     pooled = res.pooled.first().asDict()
-    export.export_final_model(s, budget(DEPLOYED_PRESET), f"{out}/bundle", grow_to=grow_to, cv_scores=pooled)
+    export.export_final_model(s, DEPLOYED_PRESET, f"{out}/bundle", grow_to=grow_to, cv_scores=pooled)
     return res.per_group.select("fire", "kappa", "accuracy", "n_samples", "n_classes", "recall_unburned", "recall_low",
                                 "recall_moderate", "recall_high")
 
@@ -539,7 +524,7 @@ def smote_lofo_validation(spark, d):
 
 def cross_validate(spark, d):
     """Ten-fold out-of-fold predictions of the standalone forest; fold scores are written."""
-    pred, fs = validation.cross_validate(_matrix(spark, d), budget(STANDALONE_FOREST), k=10, parallelism=PARALLELISM)
+    pred, fs = validation.cross_validate(_matrix(spark, d), STANDALONE_FOREST, k=10, parallelism=PARALLELISM)
     out = _out(spark, "cross_validate")
     write_csv(fs, f"{out}/fold_scores", order_by=["fold"])
     write_csv(fs.agg(F.avg("kappa").alias("mean_kappa"), F.stddev_pop("kappa").alias("std_kappa"),
@@ -550,7 +535,7 @@ def cross_validate(spark, d):
 
 def holdout_comparison(spark, d):
     """Every model preset on one stratified 80/20 split, compared by test kappa and class errors."""
-    presets = {name: budget(p) for name, p in MODEL_PRESETS.items()}
+    presets = dict(MODEL_PRESETS)
     table, cells = validation.holdout_comparison(_matrix(spark, d), presets, parallelism=PARALLELISM)
     table = validation.materialize(table)
     out = _out(spark, "holdout_comparison")
@@ -562,7 +547,7 @@ def holdout_comparison(spark, d):
 def _feature_sets(spark, d, s):
     bp, bf = _points(spark, d)
     allf = [c for c in covariate_columns(bp) if c in set(bf.columns)]
-    top = importance_jobs.select_top_features(s, allf, budget(MODEL_PRESETS["RF_balanced"]), 75)
+    top = importance_jobs.select_top_features(s, allf, MODEL_PRESETS["RF_balanced"], 75)
     ranked = [r["feature"] for r in top.orderBy("rank").collect()]
     return {"Top30": list(MODEL_FEATURES), "Top50": ranked[:50], "Top75": ranked[:75], "All": allf}
 
@@ -572,7 +557,7 @@ def model_search(spark, d):
     s = validation.materialize(_samples(spark, d))
     sets = _feature_sets(spark, d, s)
     medians = cleaning.medians_dict(cleaning.column_medians(s, sets["All"]))
-    presets = {name: budget(p) for name, p in MODEL_PRESETS.items()}
+    presets = dict(MODEL_PRESETS)
     res = validation.materialize(search.model_search(s, presets, sets, k=10, parallelism=PARALLELISM, medians=medians))
     out = _out(spark, "model_search")
     write_csv(res, f"{out}/by_composite", order_by=[F.desc_nulls_last("combined_score"), F.desc_nulls_last("mean_kappa"),
@@ -599,8 +584,7 @@ def _search_samples(spark, d):
 def _forest_search(spark, d, job, configs):
     rows, labels = _search_samples(spark, d)
     mm = cleaning.model_matrix(rows)
-    table, summary = search.search_forest(mm, configs, cv=5, parallelism=PARALLELISM, tree_fraction=TREE_FRACTION,
-                                          classes=labels)
+    table, summary = search.search_forest(mm, configs, cv=5, parallelism=PARALLELISM, classes=labels)
     out = _out(spark, job)
     write_manifest(summary, out, "summary.json")
     return table
@@ -622,13 +606,13 @@ def learning_curve(spark, d):
     bp, bf = _points(spark, d)
     allf = [c for c in covariate_columns(bp) if c in set(bf.columns)]
     mm = cleaning.model_matrix(s, allf)
-    return search.learning_curve(mm, budget(STANDALONE_FOREST), cv=5, parallelism=PARALLELISM)
+    return search.learning_curve(mm, STANDALONE_FOREST, cv=5, parallelism=PARALLELISM)
 
 
 def final_model_export(spark, d):
     """Refit of the deployed model on all samples and its bundle manifest."""
     path = f"{_out(spark, 'final_model_export')}/bundle"
-    rows, _ = export.export_final_model(_samples(spark, d), budget(DEPLOYED_PRESET), path)
+    rows, _ = export.export_final_model(_samples(spark, d), DEPLOYED_PRESET, path)
     return rows
 
 
@@ -665,7 +649,7 @@ def _network_parts(spark, d, features=None):
 def mlp_training(spark, d):
     """Per-epoch history and test scores of the class-weighted network with early stopping."""
     parts, feats = _network_parts(spark, d)
-    preset = budget(MLP_PRESET)
+    preset = MLP_PRESET
     res = networks.fit_with_early_stopping(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "validation"),
                                            preset, cost_weighted=True)
     test = validation.labelled(res.model.predict(parts.where(F.col("part") == "test")))
@@ -687,13 +671,13 @@ def early_stopping_fit(spark, d):
     """Per-epoch history of the network fit that stops when validation loss stops improving."""
     parts, _ = _network_parts(spark, d, list(MODEL_FEATURES))
     res = networks.fit_with_early_stopping(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "validation"),
-                                           budget(MLP_PRESET), cost_weighted=False)
+                                           MLP_PRESET, cost_weighted=False)
     return res.history
 
 
 def multimodal_comparison(spark, d):
     """Patch-only, covariate-only and fused models on the same ten folds of the patch records."""
-    return networks.multimodal_comparison(_t(spark, d, "patches"), budget(MODEL_PRESETS["RF_balanced"]), k=10)
+    return networks.multimodal_comparison(_t(spark, d, "patches"), MODEL_PRESETS["RF_balanced"], k=10)
 
 
 # ------------------------------------------------------------ fitted importance
@@ -719,7 +703,7 @@ def impurity_importance(spark, d):
     train, _, feats, _ = _ranking_parts(spark, d)
     if not feats:  # the complete-case rule left no complete feature
         return spark.createDataFrame([], IMPORTANCE_SCHEMA)
-    return importance_jobs.model_importance(train, feats, budget(IMPORTANCE_FOREST))
+    return importance_jobs.model_importance(train, feats, IMPORTANCE_FOREST)
 
 
 def gain_importance(spark, d):
@@ -727,7 +711,7 @@ def gain_importance(spark, d):
     train, _, feats, _ = _ranking_parts(spark, d)
     if not feats:
         return spark.createDataFrame([], IMPORTANCE_SCHEMA)
-    return importance_jobs.model_importance(train, feats, budget(IMPORTANCE_BOOSTER))
+    return importance_jobs.model_importance(train, feats, IMPORTANCE_BOOSTER)
 
 
 def permutation_importance(spark, d):
@@ -737,7 +721,7 @@ def permutation_importance(spark, d):
         return spark.createDataFrame([], PERMUTATION_SCHEMA)
     from ashgrid.operators.learners import fit_classifier
 
-    model = fit_classifier(train, budget(IMPORTANCE_FOREST), n_classes=len(labels))
+    model = fit_classifier(train, IMPORTANCE_FOREST, n_classes=len(labels))
     return importance_jobs.permutation_importance(model, test, feats, labels, repeats=10)
 
 
@@ -748,9 +732,9 @@ def feature_importance_ranking(spark, d):
     train, test, feats, labels = _ranking_parts(spark, d)
     if not feats:
         return spark.createDataFrame([], RANKING_SCHEMA)
-    forest = fit_classifier(train, budget(IMPORTANCE_FOREST), n_classes=len(labels))
+    forest = fit_classifier(train, IMPORTANCE_FOREST, n_classes=len(labels))
     rf = importance_jobs.importance_table(forest.feature_importances(), feats, spark)
-    gain = importance_jobs.model_importance(train, feats, budget(IMPORTANCE_BOOSTER))
+    gain = importance_jobs.model_importance(train, feats, IMPORTANCE_BOOSTER)
     perm = importance_jobs.permutation_importance(forest, test, feats, labels, repeats=10)
     ranked = validation.materialize(importance_jobs.consensus_ranking(rf, gain, perm))
     out = _out(spark, "feature_importance_ranking")
@@ -770,7 +754,7 @@ def select_top_features(spark, d):
     s = _samples(spark, d)
     bp, bf = _points(spark, d)
     allf = [c for c in covariate_columns(bp) if c in set(bf.columns)]
-    return importance_jobs.select_top_features(s, allf, budget(MODEL_PRESETS["RF_balanced"]), 50)
+    return importance_jobs.select_top_features(s, allf, MODEL_PRESETS["RF_balanced"], 50)
 
 
 def contrast_importance(spark, d):
@@ -780,4 +764,4 @@ def contrast_importance(spark, d):
     # The target is a column of the same scan; the point rows are not joined back to themselves.
     rows = samples.binary_contrast(bp, keep=["point_id", *feats])
     data = rows.select(F.col("point_id").alias("id"), *[F.col(f"`{c}`") for c in feats], F.col("target").alias("label_code"))
-    return importance_jobs.contrast_importance(data, feats, budget(STANDALONE_FOREST))
+    return importance_jobs.contrast_importance(data, feats, STANDALONE_FOREST)

@@ -73,10 +73,11 @@ def consensus_table(scores: DataFrame) -> DataFrame:
 
 
 def category_summary(consensus: DataFrame) -> DataFrame:
+    """Scores by run and feature category, the best category first."""
     agg = consensus.groupBy("run_id", "category").agg(
         F.bround(F.avg("combined_score"), 4).alias("mean_score"), F.bround(F.max("combined_score"), 4).alias("max_score"),
         F.count(F.lit(1)).cast("bigint").alias("n_features"), F.bround(F.avg("rank"), 4).alias("mean_rank"))
-    return agg
+    return agg.orderBy(F.desc("mean_score"), "run_id", "category")
 
 
 def top_k_per_category(consensus: DataFrame, k: int = 5) -> DataFrame:
@@ -140,7 +141,7 @@ def _category_case(col: str) -> str:
         if kind == "is":
             cond = f"{col} IN (" + ", ".join(f"'{p}'" for p in patterns) + ")"
         elif kind == "starts":
-            cond = " OR ".join(f"starts_with(lower({col}), '{p}')" for p in patterns)
+            cond = " OR ".join(f"starts_with({col}, '{p}')" for p in patterns)
         else:
             cond = " OR ".join(f"contains(lower({col}), '{p}')" for p in patterns)
         parts.append(f"WHEN {cond} THEN '{category}'")

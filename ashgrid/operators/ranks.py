@@ -137,6 +137,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
 def positions(df: DataFrame, keys: list[str], order_col: str, tiebreak: tuple[str, ...] = (),
               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``_pos`` (0-based position in order within keys) and ``_n`` (rows of the key)."""
+    if not keys:  # one key for all rows, cut into buckets like any other
+        return positions(df.withColumn("_all", F.lit(0)), ["_all"], order_col, tiebreak, bucket_rows).drop("_all")
     one = df.withColumn("_one", F.lit(1))
     rt = running_totals(one, keys, order_col, ["_one"], bucket_rows, tiebreak)
     return rt.withColumn("_pos", (F.col("cum__one") - 1).cast("bigint")).withColumn(

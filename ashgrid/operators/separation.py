@@ -67,7 +67,8 @@ def ks_two_sample(values: DataFrame, pair=PAIR) -> DataFrame:
     s = rt.where((F.col("tot_ca") > 0) & (F.col("tot_cb") > 0)).groupBy("feature").agg(
         F.first("tot_ca").cast("bigint").alias("n_a"), F.first("tot_cb").cast("bigint").alias("n_b"),
         F.max(gap).alias("ks_stat"))
-    en = F.sqrt(F.col("n_a") * F.col("n_b") / (F.col("n_a") + F.col("n_b")).cast("double"))
+    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")  # their product outgrows a bigint
+    en = F.sqrt(n_a * n_b / (n_a + n_b))
     return s.select("feature", "n_a", "n_b", "ks_stat", kolmogorov_sf(en * F.col("ks_stat")).alias("ks_p"))
 
 

@@ -29,11 +29,11 @@ def largest_remainder_quotas(counts: dict[str, int], total: int, order=CLASSES)
     n = sum(counts.values())
     if n == 0:
         return {k: 0 for k in counts}
-    exact = {k: total * c / n for k, c in counts.items()}
-    quota = {k: math.floor(v) for k, v in exact.items()}
+    # Whole-number remainders: fractions that are equal must compare as equal.
+    quota = {k: total * c // n for k, c in counts.items()}
     rest = total - sum(quota.values())
     rank = {k: i for i, k in enumerate(order)}
-    by_fraction = sorted(counts, key=lambda k: (-(exact[k] - quota[k]), -counts[k], rank.get(k, len(rank)), k))
+    by_fraction = sorted(counts, key=lambda k: (-(total * counts[k] % n), -counts[k], rank.get(k, len(rank)), k))
     for k in by_fraction[:rest]:
         quota[k] += 1
     return quota
@@ -188,8 +188,8 @@ def _split_sql(source: str, salt: str, size: float, parts=("train", "test")) ->
 WITH s AS ({source}),
 c AS (SELECT label, count(*) AS n FROM s GROUP BY label),
 t AS (SELECT CAST(ceil({size} * sum(n) - 1e-9) AS BIGINT) AS total, sum(n) AS nn FROM c),
-e AS (SELECT c.label, c.n, t.total, t.total * c.n / t.nn AS ex, floor(t.total * c.n / t.nn) AS fl FROM c, t),
-k AS (SELECT *, row_number() OVER (ORDER BY ex - fl DESC, n DESC, coalesce(list_position({classes}, label), 99), label) AS r,
+e AS (SELECT c.label, c.n, t.total, t.total::BIGINT * c.n::BIGINT % t.nn::BIGINT AS ex, t.total::BIGINT * c.n::BIGINT // t.nn::BIGINT AS fl FROM c, t),
+k AS (SELECT *, row_number() OVER (ORDER BY ex DESC, n DESC, coalesce(list_position({classes}, label), 99), label) AS r,
         total - sum(fl) OVER () AS rest FROM e),
 q AS (SELECT label, fl + CASE WHEN r <= rest THEN 1 ELSE 0 END AS quota FROM k),
 p AS (SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY {_hash_sql('id', salt)}, id) - 1 AS pos FROM s)
