@@ -42,6 +42,12 @@ def text_counts(text: bytes) -> np.ndarray:
     return counts
 
 
+def damped(counts: np.ndarray) -> np.ndarray:
+    """Logarithms of the counts per thousand trigrams, one row per document."""
+    total = np.maximum(counts[:, :FEATURES].sum(axis=1, keepdims=True), 1)
+    return np.log1p(counts * (1000 / total)).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class LatentNeighbours:
     """Labelled documents in latent space; a few megabytes at most, whatever the corpus."""
@@ -51,21 +57,18 @@ class LatentNeighbours:
     vectors: np.ndarray
     votes: np.ndarray
 
-    @staticmethod
-    def _damped(counts: np.ndarray) -> np.ndarray:
-        rows = np.log1p(counts * (1000 / np.maximum(counts[:, :FEATURES].sum(axis=1, keepdims=True), 1)))
-        return rows.astype(np.float32)
-
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> LatentNeighbours:
-        seen = (counts > 0).sum(axis=0)
-        weights = np.log((1 + len(counts)) / (1 + seen)).astype(np.float32) + 1
-        rows = _unit(cls._damped(counts) * weights)
-        # Right singular vectors, from the eigenvectors of the smaller Gram matrix.
-        values, left = np.linalg.eigh(rows @ rows.T)
-        top = np.argsort(-values)[:dimensions]
-        top = top[values[top] > 1e-6]
-        basis = (rows.T @ left[:, top]) / np.sqrt(values[top])
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> LatentNeighbours:
+        """Learn from damped counts, one row per document; ``rows`` is overwritten."""
+        weights = np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + 1
+        rows *= weights
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        # The leading right singular vectors, by subspace iteration: no square matrix of documents or features.
+        some = np.random.default_rng(0).standard_normal((rows.shape[1], min(dimensions + 16, *rows.shape)), np.float32)
+        for _ in range(8):
+            some = np.linalg.qr(rows.T @ (rows @ some))[0]
+        turned, size, _ = np.linalg.svd((rows @ some).T, full_matrices=False)
+        basis = some @ turned[:, :dimensions][:, size[:dimensions] > 1e-3]
         # Both labels weigh the same in total, however rare one is.
         share = np.bincount(labels, minlength=2) / max(len(labels), 1)
         votes = np.where(labels == 1, 0.5 / max(share[1], 1e-9), 0.5 / max(share[0], 1e-9))
@@ -74,7 +77,7 @@ class LatentNeighbours:
 
     def score(self, counts: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
         """Share of the neighbours' votes for label 1, weighted by similarity; 0.5 where nothing is similar."""
-        near = _unit((self._damped(counts) * self.weights) @ self.basis) @ self.vectors.T
+        near = _unit((damped(counts) * self.weights) @ self.basis) @ self.vectors.T
         k = min(neighbours, near.shape[1])
         top = np.argpartition(-near, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(near, top, axis=1), 0) ** 8
@@ -96,13 +99,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled)
 
     @F.arrow_udf("binary")
-    def counts(texts: pa.Array) -> pa.Array:
-        return pa.array([text_counts(t.as_buffer().to_pybytes()).astype("<u4").tobytes() for t in texts], pa.binary())
-
-    rows = (docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
-            .select("doc_id", "quality", counts("text").alias("counts")).toPandas().sort_values(["doc_id", "quality", "counts"]))
-    table = np.stack([np.frombuffer(c, "<u4") for c in rows["counts"]]) if len(rows) else np.zeros((1, FEATURES + REPEAT_COLUMNS))
-    return LatentNeighbours.fit(table.astype(np.float32), rows["quality"].to_numpy(int) if len(rows) else np.zeros(1, int))
+    def vector(texts: pa.Array) -> pa.Array:
+        return pa.array([damped(text_counts(t.as_buffer().to_pybytes())[None]).astype("<f2").tobytes() for t in texts], pa.binary())
+
+    found = (docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
+             .select("doc_id", "quality", vector("text").alias("vector")).toPandas().sort_values(["doc_id", "quality", "vector"]))
+    rows = np.zeros((max(len(found), 1), FEATURES + REPEAT_COLUMNS), np.float32)
+    for row, values in zip(rows, found["vector"]):
+        row[:] = np.frombuffer(values, "<f2")
+    return LatentNeighbours.fit(rows, found["quality"].to_numpy(int) if len(found) else np.zeros(1, int))
 
 
 def scored(docs: DataFrame, model: LatentNeighbours, name: str = "score") -> DataFrame:
