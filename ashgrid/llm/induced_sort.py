@@ -11,6 +11,7 @@ row of first-in first-out queues, one per byte.
 from __future__ import annotations
 
 import tempfile
+from itertools import groupby
 
 import numpy as np
 
@@ -28,6 +29,13 @@ def _held(block: np.ndarray) -> np.ndarray:
         return np.memmap(f, block.dtype, "r")
 
 
+def _joined(blocks: list[np.ndarray]) -> list[np.ndarray]:
+    """The same queue in fewer blocks: small neighbours are joined up to about the size that goes to disk."""
+    number = iter((np.cumsum([len(b) for b in blocks]) // DISK_BLOCK).tolist())
+    groups = [list(g) for _, g in groupby(blocks, lambda _: next(number))]
+    return [g[0] if len(g) == 1 else _held(np.concatenate(g)) for g in groups]
+
+
 def _small(text: np.ndarray) -> np.ndarray:
     """Whether each suffix sorts before the next one; equal bytes do as the suffix after them does."""
     n = len(text)
@@ -53,13 +61,16 @@ def _induced(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, symbols: in
 
     ends = np.searchsorted(text[seeds], np.arange(symbols + 1))
     for c in range(symbols):
+        large[c] = _joined(large[c])
         for block in large[c]:  # grows while runs of one byte are handed on
             hand_on(block, large, False)
         hand_on(seeds[ends[c]:ends[c + 1]], large, False)
     lesser[text[-1]].append(np.array([len(text) - 1], seeds.dtype))
     for c in reversed(range(symbols)):
+        lesser[c] = _joined(lesser[c])
         for block in lesser[c]:
             hand_on(block, lesser, True)
+        large[c] = _joined(large[c])
         for block in reversed(large[c]):
             hand_on(block[::-1], lesser, True)
     return np.concatenate([b for c in range(symbols) for b in (*large[c], *(x[::-1] for x in reversed(lesser[c])))])

@@ -138,8 +138,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, bytes_per_part: int =
         for batch in batches:
             ids, seen = batch.column("id").to_numpy(), []
             for _, row, _, _, _, least in _stretches(batch, length):
-                pairs = np.unique(np.rec.fromarrays([least, ids[row]], names="hash,id"))
-                seen.append(np.array(pairs["hash"]))
+                order = np.argsort(least, kind="stable")
+                hashes, of = least[order], ids[row[order]]
+                # Once per document; rows of one id that take turns count more often, which only keeps a hash in play.
+                seen.append(hashes[np.r_[True, (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1])]])
             if seen:
                 yield dealt(*np.unique(np.concatenate(seen), return_counts=True), bounds)
 
