@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without passages of three lines that came before; documents of which nothing is left go."""
+    """Texts without passages that came before; documents of which nothing is left go."""
     rows = line_dedup.drop_repeated_lines(docs)
     return rows.where((F.col("n_removed") == 0) | (F.trim("text") != "")).select(*docs.columns)
 

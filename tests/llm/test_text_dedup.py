@@ -17,6 +17,14 @@ def test_lines_of_repeated_windows_go(odd_docs):
     assert line_dedup.drop_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_short_texts_and_long_lines_go(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    texts = ["one line", "one line", "two\nlines", "two\nlines", "two\nlines\nand more", f"a\nb\n{long}\nc", f"d\n{long}", f"{long}", "a\nx\nc", " ", " "]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    left = [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert left == [texts[0], "", texts[2], "", texts[4], texts[5], "d", "", *texts[8:]]
+
+
 def test_suffixes_sort_like_bytes():
     draw = random.Random(5)
     for _ in range(150):
