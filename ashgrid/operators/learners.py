@@ -26,12 +26,12 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier, RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrid.functions.arrays import argmax_first
 from ashgrid.presets import CLASSES, SEED, ModelPreset
-from ashgrid.session import checkpoint_dir
+from ashgrid.session import checkpoint_dir, new_output_dir
 
 MAX_DEPTH = 30
 
@@ -77,6 +77,24 @@ def _estimator(preset: ModelPreset, weight_col: str | None, seed: int, n_feature
     raise ValueError(preset.kind)
 
 
+def _with_min_split(model: RandomForestClassificationModel, min_split: int, spark: SparkSession) -> RandomForestClassificationModel:
+    """The forest as if nodes of fewer than ``min_split`` rows had never been split.
+
+    MLlib only bounds the rows of a leaf.  A node's split does not depend on what
+    grows below it, so smaller nodes can be turned into leaves afterwards, in the
+    saved form of the model.
+    """
+    path = new_output_dir(spark, "forest")
+    for name in ("grown", "cut"):
+        model.save(f"{path}/{name}")
+    nodes = spark.read.parquet(f"{path}/grown/data")
+    small = F.col("nodeData.rawCount") < min_split
+    child = lambda side: F.when(small, F.lit(-1)).otherwise(F.col(f"nodeData.{side}"))
+    nodes = nodes.withColumn("nodeData", F.col("nodeData").withField("leftChild", child("leftChild")).withField("rightChild", child("rightChild")))
+    nodes.write.mode("overwrite").parquet(f"{path}/cut/data")
+    return RandomForestClassificationModel.load(f"{path}/cut")
+
+
 @dataclass
 class FittedClassifier:
     """A fitted preset: one MLlib model, or one per class for boosting."""
@@ -172,6 +190,8 @@ def fit_classifier(train: DataFrame, preset: ModelPreset, label_col: str = "labe
 
     if preset.kind in ("forest", "randomized_trees"):
         model = _estimator(preset, weight_col, seed, n_features).fit(data)
+        if preset.min_split > 2 * max(1, preset.min_leaf):  # smaller nodes cannot be split anyway
+            model = _with_min_split(model, preset.min_split, spark)
         return FittedClassifier(preset, [model], n_classes, present)
 
     if preset.kind == "boosted":
