@@ -315,6 +315,11 @@ def pooled_scores(spark, d):
     return metrics.pooled_scores(_pred(spark, d))
 
 
+def run_pair_comparison(spark, d):
+    """Every two validation runs compared on the points that both predicted."""
+    return metrics.run_pair_comparison(_t(spark, d, "predictions"))
+
+
 def class_metrics(spark, d):
     """Precision, recall, F1 and support per class and run."""
     return metrics.class_metrics(_pred(spark, d))

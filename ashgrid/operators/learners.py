@@ -1,13 +1,11 @@
-"""MLlib learners behind the model presets.
+"""Learners behind the model presets.
 
-Every fit is a distributed MLlib job; the driver only holds fitted models.
+Every fit is a distributed job; the driver only holds fitted models.
 
 * forest            RandomForestClassifier, optional balanced weights.
 * randomized_trees  RandomForestClassifier without bootstrap and with coarse
                     split candidates (MLlib has no random-threshold trees).
-* boosted           one binary GBTClassifier per class (MLlib boosting is
-                    binary), probabilities normalised over the classes; the
-                    K fits run concurrently.
+* boosted           softmax gradient boosting of ``operators/boosting.py``.
 * mlp               MultilayerPerceptronClassifier; MLlib has no sample
                     weights for it, so classes are balanced by replication.
 
@@ -18,18 +16,17 @@ optional weight column carries class weights.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import (
-    GBTClassificationModel, GBTClassifier, MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier, RandomForestClassificationModel, RandomForestClassifier,
+    MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier, RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrid.functions.arrays import argmax_first
+from ashgrid.operators.boosting import BoostedTrees, fit_boosted_trees
 from ashgrid.presets import CLASSES, SEED, ModelPreset
 from ashgrid.session import checkpoint_dir, new_output_dir
 
@@ -97,7 +94,7 @@ def _with_min_split(model: RandomForestClassificationModel, min_split: int, spar
 
 @dataclass
 class FittedClassifier:
-    """A fitted preset: one MLlib model, or one per class for boosting."""
+    """A fitted preset."""
 
     preset: ModelPreset
     models: list
@@ -106,53 +103,34 @@ class FittedClassifier:
 
     def predict(self, df: DataFrame, features_col: str = "features") -> DataFrame:
         """Adds ``probability`` (array<double>, class order) and ``prediction_code`` (first maximum)."""
-        v = with_vector(df, features_col)
         if self.preset.kind == "boosted":
-            cols = []
-            for k, m in enumerate(self.models):
-                if m is None:
-                    cols.append(F.lit(0.0))
-                    continue
-                m = m.copy()
-                m.setFeaturesCol("_vec").setProbabilityCol(f"_p{k}").setRawPredictionCol(f"_r{k}").setPredictionCol(f"_y{k}")
-                v = m.transform(v)
-                cols.append(vector_to_array(F.col(f"_p{k}"))[1])
-            raw = F.array(*cols)
-            total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
-            prob = F.transform(raw, lambda x: F.when(total > 0, x / total).otherwise(F.lit(1.0 / self.n_classes)))
-            drop = [c for k in range(self.n_classes) for c in (f"_p{k}", f"_r{k}", f"_y{k}") if c in v.columns]
-            out = v.withColumn("probability", prob).drop(*drop)
-        else:
-            m = self.models[0].copy()
-            m.setFeaturesCol("_vec").setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
-            out = m.transform(v)
-            out = out.withColumn("probability", vector_to_array(F.col("_prob"))).drop("_prob", "_raw", "_pred")
+            out = df.withColumn("probability", self.models[0].probability(df.sparkSession, features_col))
+            return out.withColumn("prediction_code", argmax_first("probability"))
+        m = self.models[0].copy()
+        m.setFeaturesCol("_vec").setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
+        out = m.transform(with_vector(df, features_col))
+        out = out.withColumn("probability", vector_to_array(F.col("_prob"))).drop("_prob", "_raw", "_pred")
         return out.drop("_vec").withColumn("prediction_code", argmax_first("probability"))
 
     def feature_importances(self) -> list[float]:
-        """Impurity (forest) or mean gain share (boosting) per feature, summing to 1."""
-        vecs = [m.featureImportances.toArray() for m in self.models if m is not None and hasattr(m, "featureImportances")]
-        if not vecs:
-            return []
-        n = len(vecs[0])
-        mean = [sum(v[i] for v in vecs) / len(vecs) for i in range(n)]
-        s = sum(mean)
-        return [x / s if s > 0 else 0.0 for x in mean]
+        """Impurity (forest) or gain share (boosting) per feature, summing to 1; none for networks."""
+        model = self.models[0]
+        if self.preset.kind == "boosted":
+            return model.importances()
+        return list(model.featureImportances.toArray()) if hasattr(model, "featureImportances") else []
 
     def save(self, path: str) -> None:
-        for k, m in enumerate(self.models):
-            if m is not None:
-                m.write().overwrite().save(f"{path}/model_{k}")
+        if self.preset.kind == "boosted":
+            self.models[0].save(SparkSession.active(), f"{path}/trees")
+        else:
+            self.models[0].write().overwrite().save(f"{path}/model_0")
 
     @staticmethod
     def load(path: str, preset: ModelPreset, present: list, n_classes: int = len(CLASSES)) -> "FittedClassifier":
-        loader = {"forest": RandomForestClassificationModel, "randomized_trees": RandomForestClassificationModel,
-                  "boosted": GBTClassificationModel, "mlp": MultilayerPerceptronClassificationModel}[preset.kind]
         if preset.kind == "boosted":
-            models = [loader.load(f"{path}/model_{k}") if k in present else None for k in range(n_classes)]
-        else:
-            models = [loader.load(f"{path}/model_0")]
-        return FittedClassifier(preset, models, n_classes, present)
+            return FittedClassifier(preset, [BoostedTrees.load(SparkSession.active(), f"{path}/trees")], n_classes, present)
+        loader = MultilayerPerceptronClassificationModel if preset.kind == "mlp" else RandomForestClassificationModel
+        return FittedClassifier(preset, [loader.load(f"{path}/model_0")], n_classes, present)
 
 
 def class_counts(df: DataFrame, label_col: str = "label_code") -> dict[int, int]:
@@ -160,12 +138,15 @@ def class_counts(df: DataFrame, label_col: str = "label_code") -> dict[int, int]
     return {int(r[0]): int(r[1]) for r in df.groupBy(label_col).count().collect() if r[0] is not None}
 
 
+def balanced_weights(counts: dict[int, int], n_classes: int = len(CLASSES)) -> list[float]:
+    """n / (K * n_class) with K the classes present; 0 for absent classes."""
+    n, k = sum(counts.values()), len([c for c in counts.values() if c > 0])
+    return [n / (k * counts[c]) if counts.get(c) else 0.0 for c in range(n_classes)]
+
+
 def balanced_weight_expr(counts: dict[int, int], label_col: str = "label_code", n_classes: int = len(CLASSES)):
-    """n / (K * n_class) with K the classes present, as a literal lookup."""
-    n = sum(counts.values())
-    k = len([c for c in counts.values() if c > 0])
-    w = [n / (k * counts[c]) if counts.get(c) else 0.0 for c in range(n_classes)]
-    return F.element_at(F.array(*[F.lit(float(x)) for x in w]), F.col(label_col).cast("int") + 1)
+    """The balanced weight of a row's class, as a literal lookup."""
+    return F.element_at(F.array(*[F.lit(float(x)) for x in balanced_weights(counts, n_classes)]), F.col(label_col).cast("int") + 1)
 
 
 def fit_classifier(train: DataFrame, preset: ModelPreset, label_col: str = "label_code", features_col: str = "features",
@@ -181,6 +162,11 @@ def fit_classifier(train: DataFrame, preset: ModelPreset, label_col: str = "labe
     if counts is None:
         counts = class_counts(train, label_col)
     present = sorted(c for c, v in counts.items() if v > 0)
+    if preset.kind == "boosted":
+        n_features = n_features or len(train.select(features_col).first()[0])
+        weights = balanced_weights(counts, n_classes) if preset.class_weight else [float(c in present) for c in range(n_classes)]
+        rows = train.withColumnsRenamed({label_col: "label_code", features_col: "features"})
+        return FittedClassifier(preset, [fit_boosted_trees(rows, preset, weights, n_features, seed)], n_classes, present)
     data = _label(with_vector(right_sized(train, sum(counts.values())), features_col), label_col, n_classes)
     if weight_col is None and preset.class_weight and preset.kind != "mlp":
         data = data.withColumn("_w", balanced_weight_expr(counts, label_col, n_classes))
@@ -194,24 +180,6 @@ def fit_classifier(train: DataFrame, preset: ModelPreset, label_col: str = "labe
             model = _with_min_split(model, preset.min_split, spark)
         return FittedClassifier(preset, [model], n_classes, present)
 
-    if preset.kind == "boosted":
-        subset = "all" if preset.column_share >= 1 else str(preset.column_share)
-
-        def one(k: int):
-            if k not in present or len(present) < 2:
-                return None
-            binary = data.withColumn("_bin", (F.col("_label") == float(k)).cast("double"))
-            est = GBTClassifier(
-                featuresCol="_vec", labelCol="_bin", maxIter=max(1, preset.trees), maxDepth=_depth(preset),
-                stepSize=preset.rate, subsamplingRate=preset.row_share, featureSubsetStrategy=subset,
-                minInstancesPerNode=max(1, preset.min_leaf), seed=seed + k, checkpointInterval=10,
-                **({"weightCol": weight_col} if weight_col else {}))
-            return est.fit(binary)
-
-        with ThreadPoolExecutor(max_workers=n_classes) as pool:
-            models = list(pool.map(one, range(n_classes)))
-        return FittedClassifier(preset, models, n_classes, present)
-
     if preset.kind == "mlp":
         return fit_mlp(data, preset, counts, n_features, n_classes, seed)
     raise ValueError(f"unknown learner kind {preset.kind}")

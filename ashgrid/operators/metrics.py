@@ -127,6 +127,47 @@ def pooled_scores(pred: DataFrame, by=("run_id",)) -> DataFrame:
     return models.join(s, by).select(*by, "model", "n", "accuracy", "kappa")
 
 
+def run_pair_comparison(pred: DataFrame) -> DataFrame:
+    """Every two runs on the points that both predicted: who is right where, and both kappas.
+
+    Points are matched by ``point_id`` alone.  Counts per pair and class combination
+    come first, so all later steps read a few rows per pair.
+    """
+    rows = dedup_predictions(pred, keep=["run_id", "point_id", "sbs", "predicted"])
+    side = lambda s: rows.select("point_id", *[F.col(c).alias(f"{n}_{s}") for c, n in (("run_id", "run"), ("sbs", "label"), ("predicted", "prediction"))])
+    cells = side("a").join(side("b"), "point_id").where("run_a < run_b").groupBy(
+        "run_a", "run_b", *[f"{n}_{s}" for s in "ab" for n in ("label", "prediction")]).agg(F.count("*").alias("n"))
+    right = {s: F.col(f"label_{s}").eqNullSafe(F.col(f"prediction_{s}")) for s in "ab"}
+    count = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    out = cells.groupBy("run_a", "run_b").agg(
+        F.sum("n").alias("n_common"), count(right["a"] & right["b"]).alias("both_correct"), count(right["a"] & ~right["b"]).alias("only_a_correct"),
+        count(~right["a"] & right["b"]).alias("only_b_correct"), count(~right["a"] & ~right["b"]).alias("both_wrong"),
+        count(F.col("prediction_a") == F.col("prediction_b")).alias("same_class"))
+    for s in "ab":
+        own = cells.select("run_a", "run_b", F.col(f"label_{s}").alias("label"), F.col(f"label_{s}").alias("_ti"), F.col(f"prediction_{s}").alias("_pi"), "n")
+        kappa = scores_from_cells(own, ["run_a", "run_b"]).select("run_a", "run_b", F.col("kappa").alias(f"kappa_{s}"))
+        out = out.join(kappa, ["run_a", "run_b"])
+    return out
+
+
+RUN_PAIR_COMPARISON_SQL = """
+WITH p AS (SELECT run_id, point_id, arg_min(sbs, pred_id) AS t, arg_min(predicted, pred_id) AS p FROM predictions GROUP BY 1, 2),
+j AS (SELECT a.run_id AS run_a, b.run_id AS run_b, a.t AS ta, a.p AS pa, b.t AS tb, b.p AS pb
+      FROM p a JOIN p b ON a.point_id = b.point_id AND a.run_id < b.run_id),
+s AS (SELECT run_a, run_b, 'a' AS side, ta AS t, pa AS p FROM j UNION ALL SELECT run_a, run_b, 'b', tb, pb FROM j),
+m AS (SELECT run_a, run_b, side, c, count(*) FILTER (WHERE t = c) * CAST(count(*) FILTER (WHERE p = c) AS DOUBLE) AS rc, count(*) AS n
+      FROM s, (SELECT unnest(['unburned', 'low', 'moderate', 'high']) AS c) GROUP BY ALL),
+e AS (SELECT run_a, run_b, side, sum(rc) / (any_value(n) * CAST(any_value(n) AS DOUBLE)) AS pe FROM m GROUP BY ALL),
+o AS (SELECT run_a, run_b, side, avg(CAST(t = p AS INTEGER)) AS po FROM s GROUP BY ALL),
+k AS (SELECT run_a, run_b, side, CASE WHEN pe < 1 THEN (po - pe) / (1 - pe) END AS kappa FROM o JOIN e USING (run_a, run_b, side))
+SELECT run_a, run_b, count(*) AS n_common, count(*) FILTER (WHERE ta = pa AND tb = pb) AS both_correct,
+  count(*) FILTER (WHERE ta = pa AND tb <> pb) AS only_a_correct, count(*) FILTER (WHERE ta <> pa AND tb = pb) AS only_b_correct,
+  count(*) FILTER (WHERE ta <> pa AND tb <> pb) AS both_wrong, count(*) FILTER (WHERE pa = pb) AS same_class,
+  any_value(ka.kappa) AS kappa_a, any_value(kb.kappa) AS kappa_b
+FROM j JOIN k ka USING (run_a, run_b) JOIN k kb USING (run_a, run_b) WHERE ka.side = 'a' AND kb.side = 'b' GROUP BY run_a, run_b
+"""
+
+
 def class_metrics(pred: DataFrame, by=("run_id",)) -> DataFrame:
     by = list(by)
     cells = confusion_cells(dedup_predictions(pred, keep=[*by, "sbs", "predicted"]), by)

@@ -76,12 +76,12 @@ def stratified_kfold(samples: DataFrame, k: int = 10, shuffle: bool = True, seed
 
     Shuffled: rows of a class in seeded order are dealt round-robin, starting
     where the previous class stopped, so totals also differ by at most one.
-    Unshuffled: each class in id order is cut into contiguous blocks, larger
-    blocks first.
+    Unshuffled: each class in id order is cut into contiguous blocks of the
+    sizes that dealing it round-robin would give.
     """
     counts = _class_counts(samples, label_col)
+    order = sorted(counts, key=lambda c: (classes.index(c) if c in classes else len(classes), c))
     if shuffle:
-        order = sorted(counts, key=lambda c: (classes.index(c) if c in classes else len(classes), c))
         offset, start = {}, 0
         for c in order:
             offset[c] = start % k
@@ -90,12 +90,14 @@ def stratified_kfold(samples: DataFrame, k: int = 10, shuffle: bool = True, seed
         ranked = positions(_hash_order(samples, id_col, "kfold", seed), [label_col], "_h", (id_col,))
         fold = F.pmod(off + F.col("_pos"), F.lit(k))
         return ranked.withColumn("fold", fold.cast("int")).drop("_h", "_pos", "_n")
+    ends, start = {}, 0
+    for c in order:
+        sizes = [len(range(start + (f - start) % k, start + counts[c], k)) for f in range(k)]
+        ends[c] = [sum(sizes[:f + 1]) for f in range(k)]
+        start += counts[c]
     ranked = positions(samples, [label_col], id_col)
-    q = F.floor(F.col("_n") / k)
-    r = F.col("_n") % k
-    big = r * (q + 1)
-    fold = F.when(F.col("_pos") < big, F.floor(F.col("_pos") / (q + 1))).otherwise(r + F.floor((F.col("_pos") - big) / q))
-    return ranked.withColumn("fold", fold.cast("int")).drop("_pos", "_n")
+    before = F.coalesce(*[F.when(F.col(label_col) == c, F.array(*map(F.lit, e))) for c, e in ends.items()], F.array().cast("array<int>"))
+    return ranked.withColumn("fold", F.size(F.filter(before, lambda end: end <= F.col("_pos")))).drop("_pos", "_n")
 
 
 def group_folds(samples: DataFrame, group_col: str = "fire_year", min_samples: int = 1) -> list[str]:

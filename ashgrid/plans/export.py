@@ -1,6 +1,6 @@
 """Final model, model bundle and batch scoring of points and raster tiles.
 
-A bundle is a folder with the fitted MLlib model(s) and a JSON manifest that
+A bundle is a folder with the fitted model and a JSON manifest that
 records everything needed to replay the training preprocessing: feature
 order, classes, medians, scaling statistics, preset parameters and scores.
 """
@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ashgrid.functions.labels import decode_label
-from ashgrid.functions.numeric import is_nonfinite
 from ashgrid.operators.cleaning import column_medians, medians_dict, model_matrix, standardize_stats
 from ashgrid.operators.learners import FittedClassifier, preset_manifest
-from ashgrid.operators.patches import pixel_table, tile_problems
+from ashgrid.operators.patches import bad_bands_of_tile, tile_problems
 from ashgrid.plans.validation import fit_final
 from ashgrid.presets import CLASSES, MODEL_FEATURES, SEED, ModelPreset
 from ashgrid.sources.sinks import read_manifest, write_manifest
@@ -86,20 +87,26 @@ def point_rows(main: DataFrame, supplement: DataFrame, features=MODEL_FEATURES)
 def score_raster(model: FittedClassifier, manifest: dict, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-tile probability grids in pixel order, and the rejected tiles with a reason.
 
-    Pixels are scored without imputation: NULL, NaN and infinite band values
-    become 0.  The per-tile regrouping holds one tile's pixels, bounded by the
-    tile shape.
+    Takes a boosted model.  Tiles are scored where they are read, all pixels of a tile
+    together.  Pixels are not imputed: NULL, NaN and infinite band values become 0.
     """
     feats = manifest["features"]
-    px = pixel_table(tiles, feats)
-    clean = F.transform("features", lambda x: F.when(is_nonfinite(x), F.lit(0.0).cast("float")).otherwise(x))
-    pred = model.predict(px.withColumn("features", clean).select("tile_id", "pixel", "features"))
-    per_tile = pred.groupBy("tile_id").agg(
-        F.sort_array(F.collect_list(F.struct("pixel", "probability", "prediction_code"))).alias("_px"))
-    shapes = tiles.select("tile_id", "h", "w")
-    out = shapes.join(per_tile, "tile_id").select(
-        "tile_id", "h", "w", F.transform("_px", lambda s: s["probability"]).alias("probability"),
-        F.transform("_px", lambda s: s["prediction_code"].cast("int")).alias("prediction"))
+    trees = tiles.sparkSession.sparkContext.broadcast(model.models[0])
+
+    @F.arrow_udf("struct<probability: array<array<double>>, prediction: array<int>>")
+    def score(sizes: pa.Array, *bands: pa.Array) -> pa.Array:
+        out = []
+        for i, size in enumerate(sizes.to_pylist()):
+            pixels = np.zeros((size, len(bands)), "<f4")
+            for j, band in enumerate(bands):
+                if band[i].is_valid:
+                    pixels[:, j] = band[i].values.to_numpy(zero_copy_only=False)
+            p = trees.value.probabilities(np.where(np.isfinite(pixels), pixels, 0))
+            out.append({"probability": list(p), "prediction": p.argmax(1).astype("<i4")})
+        return pa.array(out, pa.struct([("probability", pa.list_(pa.list_(pa.float64()))), ("prediction", pa.list_(pa.int32()))]))
+
+    bad = bad_bands_of_tile(feats)
+    scored = tiles.where(F.size(bad) == 0).select("tile_id", "h", "w", score(F.col("h") * F.col("w"), *feats).alias("_s")).select("tile_id", "h", "w", "_s.*")
     rejected = tile_problems(tiles, feats).where(F.size("bad_bands") > 0).select(
         "tile_id", F.concat(F.lit("bands not h*w long: "), F.array_join("bad_bands", ", ")).alias("reason"))
-    return out, rejected
+    return scored, rejected

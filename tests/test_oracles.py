@@ -23,6 +23,7 @@ CASES = {
     "leave_group_out_folds": (jobs.leave_group_out_folds, splits.LEAVE_GROUP_OUT_FOLDS_SQL),
     "confusion_matrix": (jobs.confusion_matrix, metrics.CONFUSION_MATRIX_SQL),
     "pooled_scores": (jobs.pooled_scores, metrics.POOLED_SCORES_SQL),
+    "run_pair_comparison": (jobs.run_pair_comparison, metrics.RUN_PAIR_COMPARISON_SQL),
     "class_metrics": (jobs.class_metrics, metrics.CLASS_METRICS_SQL),
     "per_group_metrics": (jobs.per_group_metrics, metrics.PER_GROUP_METRICS_SQL),
     "cost_weighted_loss": (jobs.cost_weighted_loss, metrics.COST_WEIGHTED_LOSS_SQL),

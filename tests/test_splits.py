@@ -41,14 +41,10 @@ def test_kfold_balance(rows, shuffle):
     per = f.groupby(["label", "fold"]).size().unstack(fill_value=0)
     assert (per.max(axis=1) - per.min(axis=1) <= 1).all()
     totals = f.groupby("fold").size()
-    if shuffle:
-        assert totals.max() - totals.min() <= 1
-    else:
+    assert totals.max() - totals.min() <= 1
+    if not shuffle:
         for _, g in f.groupby("label"):
-            g = g.sort_values("id")
-            assert g["fold"].is_monotonic_increasing
-            sizes = g.groupby("fold").size().tolist()
-            assert sizes == sorted(sizes, reverse=True)
+            assert g.sort_values("id")["fold"].is_monotonic_increasing
 
 
 def test_shuffle_is_a_permutation_independent_of_layout(spark):
@@ -91,3 +87,18 @@ def test_leave_group_out_roles(spark):
     assert len(r) == 8
     tests = r[r["role"] == "test"]
     assert sorted(zip(tests["fold"], tests["id"])) == [("a", 1), ("a", 2), ("b", 3)]
+
+
+def test_unshuffled_folds_are_even_in_every_class_and_in_total(spark):
+    from collections import Counter
+
+    from ashgrid.operators.splits import stratified_kfold
+
+    for sizes, k, blocks in (([3, 4], 2, [[2, 1], [2, 2]]), ([3, 3], 2, [[2, 1], [1, 2]]), ([1, 5, 7], 3, [[1, 0, 0], [1, 2, 2], [3, 2, 2]])):
+        labels = ["unburned", "low", "moderate"]
+        rows = [(100 * c + i, labels[c]) for c, n in enumerate(sizes) for i in range(n)]
+        got = stratified_kfold(spark.createDataFrame(rows, "id long, label string"), k=k, shuffle=False).collect()
+        counts = Counter((r.label, r.fold) for r in got)
+        assert [[counts[labels[c], f] for f in range(k)] for c in range(len(sizes))] == blocks
+        in_order = [r.fold for r in sorted(got, key=lambda r: r.id) if r.label == "low"]
+        assert in_order == sorted(in_order)
