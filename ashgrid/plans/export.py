@@ -18,7 +18,7 @@ from ashgrid.functions.labels import decode_label
 from ashgrid.operators.cleaning import column_medians, medians_dict, model_matrix, standardize_stats
 from ashgrid.operators.learners import FittedClassifier, preset_manifest
 from ashgrid.operators.patches import bad_bands_of_tile, tile_problems
-from ashgrid.plans.validation import fit_final
+from ashgrid.plans.validation import fit_final, materialize
 from ashgrid.presets import CLASSES, MODEL_FEATURES, SEED, ModelPreset
 from ashgrid.sources.sinks import read_manifest, write_manifest
 
@@ -30,10 +30,10 @@ def export_final_model(samples: DataFrame, preset: ModelPreset, bundle_dir: str,
     Manifest rows: position, feature, median (over all samples, NULL if none),
     mean and population std of the model input after imputation and zeroing.
     """
-    feats = list(features)
+    feats, samples = list(features), materialize(samples)
     med = column_medians(samples, feats)
     medians = medians_dict(med)
-    mm = model_matrix(samples, feats, medians=medians)
+    mm = materialize(model_matrix(samples, feats, medians=medians))
     stats = standardize_stats(mm, feats)
     model = fit_final(mm, preset, seed=seed, grow_to=grow_to)
     model.save(f"{bundle_dir}/model")
