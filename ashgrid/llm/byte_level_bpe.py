@@ -35,7 +35,7 @@ WORDS_AT_ONCE = 1_000_000
 #: Words that one task merges.
 WORDS_PER_TASK = 100_000
 #: Bytes of text that a worker handles together; a longer text is handled alone.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 16_000_000
 #: Bytes of a word merged together; longer words go through in steps of this size.
 BYTES_PER_STEP = 256
 _BUCKETS = 1 << 15
