@@ -32,8 +32,27 @@ _ROWS_WALKED = 256
 TREES_SCHEMA = "round int, feature binary, threshold binary, value binary, gain binary"
 
 
+class TreeModel:
+    """A model that turns a batch of rows into class probabilities."""
+
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def probability(self, spark: SparkSession, features: str | Column) -> Column:
+        """Class probabilities of rows with an array of covariates."""
+        shared = spark.sparkContext.broadcast(self)
+
+        @F.arrow_udf("array<double>")
+        def score(batch: pa.Array) -> pa.Array:
+            rows = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            p = shared.value.probabilities(rows)
+            return pa.ListArray.from_arrays(pa.array(np.arange(len(p) + 1) * p.shape[1], pa.int32()), pa.array(p.ravel()))
+
+        return score(features)
+
+
 @dataclass
-class BoostedTrees:
+class BoostedTrees(TreeModel):
     """All trees as flat arrays (round, class, node); the children of node i are 2i + 1 and 2i + 2.
 
     A leaf has feature -1.  Rows go right when their value reaches the threshold.
@@ -77,18 +96,6 @@ class BoostedTrees:
         start = np.frombuffer(last["value"])
         return cls(*_stacked(rows, len(start)), np.frombuffer(last["gain"]), start)
 
-    def probability(self, spark: SparkSession, features: str | Column) -> Column:
-        """Class probabilities of rows with an array of covariates."""
-        shared = spark.sparkContext.broadcast(self)
-
-        @F.arrow_udf("array<double>")
-        def score(batch: pa.Array) -> pa.Array:
-            rows = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            p = shared.value.probabilities(rows)
-            return pa.ListArray.from_arrays(pa.array(np.arange(len(p) + 1) * p.shape[1], pa.int32()), pa.array(p.ravel()))
-
-        return score(features)
-
 
 def _stacked(rows: list, classes: int) -> Iterator[np.ndarray]:
     for name, dtype in (("feature", "<i2"), ("threshold", "<f4"), ("value", "<f8")):
@@ -107,13 +114,27 @@ def cut_points(rows: DataFrame, n_features: int) -> list[np.ndarray]:
     return [np.unique(np.array(cuts or [], "<f4")) for cuts in found]
 
 
-def drawn(keys: np.ndarray, salt: int, share: float) -> np.ndarray:
-    """Which keys a draw of ``share`` takes: a hash of key and salt, the same in every task."""
+def hashed(keys: np.ndarray, salt: int) -> np.ndarray:
+    """Evenly spread 64-bit numbers from keys and a salt, the same in every task."""
     with np.errstate(over="ignore"):
         x = keys ^ np.uint64((salt * 0x9E3779B97F4A7C15) % 2**64)
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (x ^ (x >> np.uint64(31))) < np.uint64(min(int(share * 2.0**64), 2**64 - 1))
+    return x ^ (x >> np.uint64(31))
+
+
+def drawn(keys: np.ndarray, salt: int, share: float) -> np.ndarray:
+    """Which keys a draw of ``share`` takes."""
+    return hashed(keys, salt) < np.uint64(min(int(share * 2.0**64), 2**64 - 1))
+
+
+def over_tasks(values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+    """An array of floats combined over all tasks of the barrier stage."""
+    context = BarrierTaskContext.get()
+    if len(context.getTaskInfos()) == 1:
+        return values
+    parts = context.allGather(base64.b64encode(values.tobytes()).decode())
+    return combine.reduce([np.frombuffer(base64.b64decode(p)) for p in parts]).reshape(values.shape)
 
 
 def gradient_sums(cells: np.ndarray, nodes: np.ndarray, gradients: list[np.ndarray], n_nodes: int) -> np.ndarray:
@@ -210,13 +231,6 @@ def fit_boosted_trees(train: DataFrame, preset: ModelPreset, class_weights: list
     weights = np.array(class_weights, float)
     start = np.where(weights > 0, 0.0, -1e9)
 
-    def sum_of_tasks(values: np.ndarray) -> np.ndarray:
-        context = BarrierTaskContext.get()
-        if len(context.getTaskInfos()) == 1:
-            return values
-        parts = context.allGather(base64.b64encode(values.tobytes()).decode())
-        return sum(np.frombuffer(base64.b64decode(p)) for p in parts).reshape(values.shape)
-
     def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, binned, keys = [np.zeros(0, np.int64)], [np.zeros((0, n_features), np.uint8)], [np.zeros(0, np.uint64)]
         for batch in batches:
@@ -229,7 +243,7 @@ def fit_boosted_trees(train: DataFrame, preset: ModelPreset, class_weights: list
         edges = np.zeros((n_features, BINS), "<f4")
         for i, c in enumerate(cuts):
             edges[i, :len(c)] = c
-        for step, (feature, cut, value, gains) in enumerate(grow(np.concatenate(binned), label, weights[label], np.concatenate(keys), start, preset, seed, sum_of_tasks)):
+        for step, (feature, cut, value, gains) in enumerate(grow(np.concatenate(binned), label, weights[label], np.concatenate(keys), start, preset, seed, over_tasks)):
             if first:
                 row = (step, feature.tobytes(), edges[feature, cut].tobytes(), value.tobytes(), gains.tobytes())
                 yield pa.record_batch([pa.array([v]) if i else pa.array([v], pa.int32()) for i, v in enumerate(row)], ["round", "feature", "threshold", "value", "gain"])

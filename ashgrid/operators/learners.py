@@ -2,15 +2,12 @@
 
 Every fit is a distributed job; the driver only holds fitted models.
 
-* forest            RandomForestClassifier, optional balanced weights.
-* randomized_trees  RandomForestClassifier without bootstrap and with coarse
-                    split candidates (MLlib has no random-threshold trees).
-* boosted           softmax gradient boosting of ``operators/boosting.py``.
-* mlp               MultilayerPerceptronClassifier; MLlib has no sample
-                    weights for it, so classes are balanced by replication.
-
-Inputs are rows with ``features`` (array<float>) and ``label_code``; an
-optional weight column carries class weights.
+* forest, randomized_trees  the forests of ``operators/forests.py``.
+* boosted                   softmax gradient boosting of ``operators/boosting.py``.
+* mlp                       MultilayerPerceptronClassifier; MLlib has no sample weights
+                            for it, so classes are balanced by replication.
+
+Inputs are rows with ``features`` (array<float>) and ``label_code``.
 """
 
 from __future__ import annotations
@@ -18,23 +15,18 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import (
-    MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier, RandomForestClassificationModel, RandomForestClassifier,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrid.functions.arrays import argmax_first
 from ashgrid.operators.boosting import BoostedTrees, fit_boosted_trees
+from ashgrid.operators.forests import Forest, fit_forest
 from ashgrid.presets import CLASSES, SEED, ModelPreset
-from ashgrid.session import checkpoint_dir, new_output_dir
-
-MAX_DEPTH = 30
+from ashgrid.session import checkpoint_dir
 
-# Training rows per input partition.  MLlib tree learners run a few jobs per
-# tree level, so tiny partitions only add scheduling work; large inputs keep
-# one partition per this many rows.
+# Training rows per input partition of a network, which runs one job per step.
 ROWS_PER_TASK = 200_000
 
 
@@ -54,44 +46,6 @@ def _label(df: DataFrame, label_col: str, n_classes: int) -> DataFrame:
     return df.select("*", F.col(label_col).cast("double").alias("_label", metadata=meta))
 
 
-def _depth(preset: ModelPreset) -> int:
-    return MAX_DEPTH if preset.depth is None else min(preset.depth, MAX_DEPTH)
-
-
-def _subset(preset: ModelPreset) -> str:
-    f = preset.features_per_split
-    return {"log2": "log2", "sqrt": "sqrt", "all": "all", "auto": "auto"}.get(f, f)
-
-
-def _estimator(preset: ModelPreset, weight_col: str | None, seed: int, n_features: int):
-    if preset.kind in ("forest", "randomized_trees"):
-        randomized = preset.kind == "randomized_trees"
-        return RandomForestClassifier(
-            featuresCol="_vec", labelCol="_label", numTrees=max(1, preset.trees), maxDepth=_depth(preset),
-            minInstancesPerNode=max(1, preset.min_leaf), featureSubsetStrategy=_subset(preset),
-            bootstrap=not randomized, maxBins=16 if randomized else 32, seed=seed,
-            **({"weightCol": weight_col} if weight_col else {}))
-    raise ValueError(preset.kind)
-
-
-def _with_min_split(model: RandomForestClassificationModel, min_split: int, spark: SparkSession) -> RandomForestClassificationModel:
-    """The forest as if nodes of fewer than ``min_split`` rows had never been split.
-
-    MLlib only bounds the rows of a leaf.  A node's split does not depend on what
-    grows below it, so smaller nodes can be turned into leaves afterwards, in the
-    saved form of the model.
-    """
-    path = new_output_dir(spark, "forest")
-    for name in ("grown", "cut"):
-        model.save(f"{path}/{name}")
-    nodes = spark.read.parquet(f"{path}/grown/data")
-    small = F.col("nodeData.rawCount") < min_split
-    child = lambda side: F.when(small, F.lit(-1)).otherwise(F.col(f"nodeData.{side}"))
-    nodes = nodes.withColumn("nodeData", F.col("nodeData").withField("leftChild", child("leftChild")).withField("rightChild", child("rightChild")))
-    nodes.write.mode("overwrite").parquet(f"{path}/cut/data")
-    return RandomForestClassificationModel.load(f"{path}/cut")
-
-
 @dataclass
 class FittedClassifier:
     """A fitted preset."""
@@ -103,7 +57,7 @@ class FittedClassifier:
 
     def predict(self, df: DataFrame, features_col: str = "features") -> DataFrame:
         """Adds ``probability`` (array<double>, class order) and ``prediction_code`` (first maximum)."""
-        if self.preset.kind == "boosted":
+        if self.preset.kind != "mlp":
             out = df.withColumn("probability", self.models[0].probability(df.sparkSession, features_col))
             return out.withColumn("prediction_code", argmax_first("probability"))
         m = self.models[0].copy()
@@ -114,23 +68,20 @@ class FittedClassifier:
 
     def feature_importances(self) -> list[float]:
         """Impurity (forest) or gain share (boosting) per feature, summing to 1; none for networks."""
-        model = self.models[0]
-        if self.preset.kind == "boosted":
-            return model.importances()
-        return list(model.featureImportances.toArray()) if hasattr(model, "featureImportances") else []
+        return self.models[0].importances() if self.preset.kind != "mlp" else []
 
     def save(self, path: str) -> None:
-        if self.preset.kind == "boosted":
+        if self.preset.kind != "mlp":
             self.models[0].save(SparkSession.active(), f"{path}/trees")
         else:
             self.models[0].write().overwrite().save(f"{path}/model_0")
 
     @staticmethod
     def load(path: str, preset: ModelPreset, present: list, n_classes: int = len(CLASSES)) -> "FittedClassifier":
-        if preset.kind == "boosted":
-            return FittedClassifier(preset, [BoostedTrees.load(SparkSession.active(), f"{path}/trees")], n_classes, present)
-        loader = MultilayerPerceptronClassificationModel if preset.kind == "mlp" else RandomForestClassificationModel
-        return FittedClassifier(preset, [loader.load(f"{path}/model_0")], n_classes, present)
+        if preset.kind != "mlp":
+            trees = BoostedTrees if preset.kind == "boosted" else Forest
+            return FittedClassifier(preset, [trees.load(SparkSession.active(), f"{path}/trees")], n_classes, present)
+        return FittedClassifier(preset, [MultilayerPerceptronClassificationModel.load(f"{path}/model_0")], n_classes, present)
 
 
 def class_counts(df: DataFrame, label_col: str = "label_code") -> dict[int, int]:
@@ -144,45 +95,32 @@ def balanced_weights(counts: dict[int, int], n_classes: int = len(CLASSES)) -> l
     return [n / (k * counts[c]) if counts.get(c) else 0.0 for c in range(n_classes)]
 
 
-def balanced_weight_expr(counts: dict[int, int], label_col: str = "label_code", n_classes: int = len(CLASSES)):
-    """The balanced weight of a row's class, as a literal lookup."""
-    return F.element_at(F.array(*[F.lit(float(x)) for x in balanced_weights(counts, n_classes)]), F.col(label_col).cast("int") + 1)
-
-
 def fit_classifier(train: DataFrame, preset: ModelPreset, label_col: str = "label_code", features_col: str = "features",
-                   weight_col: str | None = None, n_classes: int = len(CLASSES), seed: int = SEED,
-                   counts: dict[int, int] | None = None, n_features: int | None = None) -> FittedClassifier:
+                   n_classes: int = len(CLASSES), seed: int = SEED, counts: dict[int, int] | None = None,
+                   n_features: int | None = None) -> FittedClassifier:
     """Fit a preset on rows with an array<float> feature column.
 
-    With ``preset.class_weight`` set and no ``weight_col``, balanced weights
-    are computed from the training rows' class counts.
+    With ``preset.class_weight`` set, balanced weights are computed from the
+    training rows' class counts.
     """
-    spark = train.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(train.sparkSession)
     if counts is None:
         counts = class_counts(train, label_col)
-    present = sorted(c for c, v in counts.items() if v > 0)
-    if preset.kind == "boosted":
-        n_features = n_features or len(train.select(features_col).first()[0])
-        weights = balanced_weights(counts, n_classes) if preset.class_weight else [float(c in present) for c in range(n_classes)]
-        rows = train.withColumnsRenamed({label_col: "label_code", features_col: "features"})
-        return FittedClassifier(preset, [fit_boosted_trees(rows, preset, weights, n_features, seed)], n_classes, present)
-    data = _label(with_vector(right_sized(train, sum(counts.values())), features_col), label_col, n_classes)
-    if weight_col is None and preset.class_weight and preset.kind != "mlp":
-        data = data.withColumn("_w", balanced_weight_expr(counts, label_col, n_classes))
-        weight_col = "_w"
     if n_features is None:
         n_features = len(train.select(features_col).first()[0])
-
-    if preset.kind in ("forest", "randomized_trees"):
-        model = _estimator(preset, weight_col, seed, n_features).fit(data)
-        if preset.min_split > 2 * max(1, preset.min_leaf):  # smaller nodes cannot be split anyway
-            model = _with_min_split(model, preset.min_split, spark)
-        return FittedClassifier(preset, [model], n_classes, present)
-
+    present = sorted(c for c, v in counts.items() if v > 0)
     if preset.kind == "mlp":
+        data = _label(with_vector(right_sized(train, sum(counts.values())), features_col), label_col, n_classes)
         return fit_mlp(data, preset, counts, n_features, n_classes, seed)
-    raise ValueError(f"unknown learner kind {preset.kind}")
+    weights = balanced_weights(counts, n_classes) if preset.class_weight else [float(c in present) for c in range(n_classes)]
+    rows = train.withColumnsRenamed({label_col: "label_code", features_col: "features"})
+    if preset.kind == "boosted":
+        model = fit_boosted_trees(rows, preset, weights, n_features, seed)
+    elif preset.kind in ("forest", "randomized_trees"):
+        model = fit_forest(rows, preset, weights, sum(counts.values()), n_features, seed)
+    else:
+        raise ValueError(f"unknown learner kind {preset.kind}")
+    return FittedClassifier(preset, [model], n_classes, present)
 
 
 def replicate_balanced(data: DataFrame, counts: dict[int, int], label_col: str = "_label") -> DataFrame:

@@ -105,10 +105,10 @@ class ModelPreset:
     """A named learner configuration.
 
     kind: "forest" (bootstrap forest), "randomized_trees" (no bootstrap,
-    coarse random thresholds), "boosted" (one-vs-rest gradient boosting),
+    random thresholds), "boosted" (softmax gradient boosting),
     "mlp" (feed-forward network).
     class_weight: None, "balanced" or "balanced_subsample".
-    depth None means unlimited (capped at MLlib's maximum of 30).
+    depth None means as deep as the rows allow, up to 30 levels.
     """
 
     name: str

@@ -1,4 +1,4 @@
-"""MLlib learners: probabilities in class order, better than the majority class, reloadable."""
+"""Learners: probabilities in class order, better than the majority class, reloadable."""
 
 from dataclasses import replace
 
@@ -34,15 +34,6 @@ def test_fit_predict(data, name):
     assert abs(sum(imp) - 1) < 1e-9 and imp[0] == max(imp)
 
 
-def test_small_nodes_are_not_split(data, spark, tmp_path):
-    preset = replace(scaled_preset(MODEL_PRESETS["RF_balanced"], 0.02), min_split=40)
-    model = fit_classifier(data, preset)
-    model.save(str(tmp_path))
-    split = spark.read.parquet(f"{tmp_path}/model_0/data").where("nodeData.leftChild >= 0").select("nodeData.rawCount").collect()
-    assert split and min(r.rawCount for r in split) >= 40
-    assert abs(sum(model.feature_importances()) - 1) < 1e-9
-
-
 def test_missing_class_still_gives_four_probabilities(data):
     model = fit_classifier(data.where("label_code != 3"), scaled_preset(MODEL_PRESETS["RF_balanced"], 0.02))
     p = model.predict(data.limit(5)).first()["probability"]
