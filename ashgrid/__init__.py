@@ -12,7 +12,7 @@ Layout:
   functions/  column expressions (labels, hashing, numeric hygiene, categories)
   sources/    table readers and result writers
   operators/  DataFrame -> DataFrame building blocks
-  plans/      end-to-end jobs built from the operators and MLlib learners
+  plans/      end-to-end jobs built from the operators and learners
   streaming/  the batch scorer applied to streaming inputs
   jobs.py     one function per named job, taking (spark, tables_dir)
 """

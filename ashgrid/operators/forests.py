@@ -113,8 +113,8 @@ def covariates_tried(preset: ModelPreset, width: int) -> int:
 
 def _weighted_purity(counts: np.ndarray) -> np.ndarray:
     """Sum of squared class weights over their total: grows as nodes get purer."""
-    total = counts.sum(-1)
-    return np.divide((counts**2).sum(-1), total, out=np.zeros_like(total), where=total > 0)
+    total = counts @ np.ones(counts.shape[-1])
+    return np.divide(np.einsum("...k,...k->...", counts, counts), total, out=np.zeros_like(total), where=total > 0)
 
 
 @dataclass
@@ -158,7 +158,7 @@ def _best_splits(level: Level, nodes: np.ndarray, tries: int, values: np.ndarray
         lefts = combined(np.bincount(cell.ravel(), np.repeat(times, tries), n * tries * BINS * classes), np.add)
         lefts, cut = lefts.reshape(n, tries, BINS, classes).cumsum(2)[:, :, :-1], edges[candidates]
     total, weights = level.total[nodes], level.weights[nodes]
-    size, rows, least = lefts.sum(3), total.sum(1)[:, None, None], max(1, preset.min_leaf)
+    size, rows, least = lefts @ np.ones(classes), total.sum(1)[:, None, None], max(1, preset.min_leaf)
     valid = (size >= least) & (rows - size >= least)
     if in_order:
         valid &= (np.arange(tries) == valid.any(2).argmax(1)[:, None])[:, :, None]
