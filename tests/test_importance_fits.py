@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from ashgrid.operators import forests
 from ashgrid.operators.learners import fit_classifier
 from ashgrid.plans import importance_jobs
 from ashgrid.presets import CLASSES, IMPORTANCE_BOOSTER, IMPORTANCE_FOREST
@@ -27,6 +28,16 @@ def test_the_deciding_covariate_comes_first(rows, preset):
     assert got["constant"].importance == 0 and abs(sum(r.importance for r in got.values()) - 1) < 1e-9
 
 
+def test_importances_need_no_nodes_on_the_driver(rows, monkeypatch):
+    # With fewer rows held, ten batches of trees are grown by eight tasks.
+    whole = fit_classifier(rows, FOREST).feature_importances()
+    monkeypatch.setattr(forests, "ROWS_HELD", 2 * 200)
+    several = fit_classifier(rows, FOREST).feature_importances()
+    monkeypatch.setattr(forests.Forest, "of_batches", lambda *_: pytest.fail("the driver gathers all nodes"))
+    got = {r.feature: r.importance for r in importance_jobs.model_importance(rows, NAMES, FOREST).collect()}
+    assert np.allclose([got[n] for n in NAMES], several) and np.allclose(several, whole, atol=0.1)
+
+
 def test_only_shuffling_the_deciding_covariate_hurts(rows):
     model = fit_classifier(rows, replace(FOREST, features_per_split="all"))
     got = {r.feature: r for r in importance_jobs.permutation_importance(model, rows, NAMES, list(CLASSES), repeats=2).collect()}
