@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ashgrid.operators.resample import border_rows, nearest_neighbours, smote
+from ashgrid.operators.resample import _Cells, _k_best, border_rows, nearest_neighbours, smote
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +89,21 @@ def test_blocked_neighbours_equal_broadcast(matrix):
     blocked = blocked.sort_values(["query_id", "rank"])
     assert len(blocked) == len(broadcast) == 13 * 4
     assert blocked.reset_index(drop=True).equals(broadcast.reset_index(drop=True))
+
+
+def test_queries_meet_only_boxes_that_can_hold_their_nearest():
+    x = np.random.default_rng(3).normal(size=(4000, 3)) * [9, 5, 0.1]
+    x[:300] = x[0]  # copies that no cut can part
+    cells, ids = _Cells(x[::4], 64), np.arange(len(x))
+    home, reached = cells.home(x), []
+    for i in range(0, len(x), 40):
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        d[i] = np.inf
+        nearest = np.lexsort((ids, d))[:10]
+        boxes = cells.within(x[i], d[nearest[-1]])
+        assert home[i] in boxes and set(home[nearest]) <= set(boxes)
+        there = np.flatnonzero(np.isin(home, boxes))
+        got = _k_best(ids[i:i + 1], x[i:i + 1], there, x[there], there, 10, True, d[nearest[-1:]])
+        assert got["ref_id"].tolist() == nearest.tolist() and np.array_equal(got["distance"], d[nearest])
+        reached.append(len(boxes))
+    assert np.mean(reached) < 8
