@@ -90,6 +90,7 @@ def test_partitioning_changes_nothing(points, monkeypatch, preset):
     preset = replace(preset, depth=4)
     whole = fit_classifier(frame, preset).models[0]
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", 60)
+    monkeypatch.setattr(forests, "ROWS_COPIED", 60)
     monkeypatch.setattr(forests, "COUNTS_HELD", 3_000)
     parts = fit_classifier(frame.repartition(5), preset).models[0]
     assert (whole.feature == parts.feature).all() and (whole.threshold == parts.threshold).all()
@@ -100,3 +101,21 @@ def test_one_class_or_one_row(spark):
     one = spark.createDataFrame([(1, 2, [1.0, 2.0])], "id long, label_code int, features array<float>")
     forest = fit_classifier(one, DRAWN.scaled(60)).models[0]
     assert (forest.feature == -1).all() and forest.importances() == [0.0, 0.0]
+
+
+def test_tasks_that_hold_all_rows_wait_for_no_other(points, monkeypatch):
+    _, _, frame = points
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 60)
+    monkeypatch.setattr(forests, "over_tasks", lambda *_: pytest.fail("a task waits for the others"))
+    assert len(fit_classifier(frame, DRAWN).models[0].roots) == 4
+
+
+@pytest.mark.parametrize("classes", [4, 6])
+def test_sorting_small_nodes_finds_the_same_splits(classes):
+    rng = np.random.default_rng(3)
+    bins, y = rng.integers(0, 30, (400, 6)).astype(np.uint8), rng.integers(0, classes, 400)
+    edges, keys = np.tile(np.arange(1, 33, dtype="f4"), (6, 1)), np.arange(400, dtype=np.uint64)
+    grown = [forests.grow(None, bins, edges, y, keys, np.linspace(1, 2, classes), np.arange(5), replace(DRAWN, min_leaf=2), 1, *by)
+             for by in ((), (lambda array, function: array,))]
+    assert (grown[0]["feature"] >= 0).sum() > 100
+    assert all(np.array_equal(grown[0][name], grown[1][name]) for name in grown[0])
