@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ashgrid.operators import forests
+from ashgrid.operators.boosting import TreeModel
 from ashgrid.operators.learners import fit_classifier
 from ashgrid.plans import importance_jobs
 from ashgrid.presets import CLASSES, IMPORTANCE_BOOSTER, IMPORTANCE_FOREST
@@ -42,3 +43,22 @@ def test_only_shuffling_the_deciding_covariate_hurts(rows):
     model = fit_classifier(rows, replace(FOREST, features_per_split="all"))
     got = {r.feature: r for r in importance_jobs.permutation_importance(model, rows, NAMES, list(CLASSES), repeats=2).collect()}
     assert got["decides"].importance_mean > 0.5 and got["constant"].importance_mean == 0
+
+
+def test_swapped_values_predict_as_swapped_rows(rows):
+    forest = fit_classifier(rows, replace(FOREST, features_per_split="all")).models[0]
+    rng = np.random.default_rng(6)
+    x, donors = (rng.normal(2, 2, shape).astype("f4") for shape in ((150, 3), (150, 4, 3)))
+    own, swapped = forest.swapped_predictions(x, donors)
+    plain_own, plain_swapped = TreeModel.swapped_predictions(forest, x, donors)
+    assert (own == plain_own).mean() > 0.98 and (swapped == plain_swapped).mean() > 0.98  # equal sums of shares may round apart
+    assert (swapped != own[:, None, None]).any()
+
+
+def test_permutations_need_no_nodes_on_the_driver(rows, monkeypatch, tmp_path):
+    known = fit_classifier(rows, FOREST)
+    expected = importance_jobs.permutation_importance(known, rows, NAMES, list(CLASSES), repeats=3).collect()
+    monkeypatch.setattr(forests.Forest, "of_batches", lambda *_: pytest.fail("the driver gathers all nodes"))
+    stored = fit_classifier(rows, FOREST, trees_folder=str(tmp_path / "trees"))
+    assert np.allclose(stored.feature_importances(), known.feature_importances())
+    assert importance_jobs.permutation_importance(stored, rows, NAMES, list(CLASSES), repeats=3).collect() == expected
