@@ -66,11 +66,32 @@ def test_partitioning_changes_nothing(points, monkeypatch):
     preset = replace(PRESET, row_share=0.7, column_share=0.6, trees=2)
     whole = boosting.fit_boosted_trees(frame, preset, [1.0, 1.0, 1.0, 0.0], 4, 5)
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr(boosting, "ROWS_ALONE", 30)
     parts = boosting.fit_boosted_trees(frame.repartition(5), preset, [1.0, 1.0, 1.0, 0.0], 4, 5)
     assert (whole.feature == parts.feature).all() and (whole.value == parts.value).all()
     assert parts.probabilities(np.zeros((1, 4), "f4"))[0, 3] == 0  # a class without rows is never predicted
 
 
+@pytest.mark.parametrize("preset", [{}, {"min_leaf": 20, "min_split": 90}, {"column_share": 0.2}])
+def test_keeping_the_rows_of_nodes_together_changes_no_tree(monkeypatch, preset):
+    rng = np.random.default_rng(5)
+    bins, labels, keys = rng.integers(0, boosting.BINS, (3_000, 7)).astype(np.uint8), rng.integers(0, 3, 3_000), np.arange(3_000, dtype=np.uint64)
+    preset = replace(DEPLOYED_PRESET, trees=6, depth=4, rate=0.3, **preset)
+    monkeypatch.setattr(boosting, "ROWS_BY_THREES", 400)
+    monkeypatch.setattr(boosting, "ROWS_CACHED", 1_000)
+    rows = bins, labels, np.array([1.0, 2.0, 0.5])[labels], keys, np.zeros(3), preset, 1
+    for level, node in zip(boosting.grow(*rows, lambda sums: sums), boosting.grow_by_node(*rows), strict=True):
+        assert np.array_equal(level[0], node[0]) and all(np.allclose(a, b) for a, b in zip(level, node))
+
+
+def test_a_task_that_holds_all_rows_waits_for_no_other(points, monkeypatch):
+    _, frame = points
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr(boosting, "ROWS_BY_NODE", 30)
+    monkeypatch.setattr(boosting, "over_tasks", lambda *_: pytest.fail("a task waits for the others"))
+    assert len(boosting.fit_boosted_trees(frame, PRESET, [1.0] * 3, 4, 1).feature) == PRESET.trees
+
+
 def test_small_nodes_stay_whole(points):
     _, frame = points
     trees = boosting.fit_boosted_trees(frame, replace(PRESET, min_split=91), [1.0] * 3, 4, 1)
